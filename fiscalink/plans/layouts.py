@@ -32,7 +32,7 @@ from fiscalink.operators.hierarchy import (
 from fiscalink.operators.linkage import LINKED_COLUMNS, link_counties
 from fiscalink.operators.ordered import BLK
 from fiscalink.operators.relational import join_keys, union_all_by_name
-from fiscalink.sources.tables import Tables
+from fiscalink.sources.tables import Tables, layout_years
 
 COUNTY_INPUT = [
     "year",
@@ -237,3 +237,38 @@ def cleaned_county_names(t: Tables, b_years: Sequence[int], c_years: Sequence[in
 
 def clean_names(df: DataFrame) -> DataFrame:
     return df.withColumn("clean_name", keep_han(F.col("name")))
+
+
+# ---------------------------------------------------------------- all years
+
+
+def all_years_tables(t: Tables, on_alias_conflict: str = "proceed") -> dict[str, DataFrame]:
+    """Province, city and county tables of every ledger year, each layout handled by its
+    own job, aligned by column name and tagged with the layout. One Spark job per table
+    covers all years; ``year`` is the partition column of each."""
+    files = t.ledger_files
+    years = {k: layout_years(files, k) for k in "ABCD"}
+    province, city, county = [], [], []
+
+    def tag(df: DataFrame, layout: str) -> DataFrame:
+        return df.withColumn("layout", F.lit(layout))
+
+    if years["A"]:
+        a = run_a(t, years["A"])
+        province.append(tag(a["province"], "A"))
+        city.append(tag(a["levels"].where(F.col("level") == "city").drop("level"), "A"))
+        county.append(tag(a["levels"].where(F.col("level") == "county").drop("level"), "A"))
+    if years["B"]:
+        lv = levels_b(t, years["B"])
+        province.append(tag(lv.where(F.col("level") == "province").select(*LEDGER_COLUMNS), "B"))
+        city.append(tag(lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS), "B"))
+        county.append(tag(linked_public(run_b(t, years["B"], on_alias_conflict)), "B"))
+    if years["C"]:
+        lv = levels_c(t, years["C"])
+        city.append(tag(lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS), "C"))
+        county.append(tag(linked_public(run_c(t, years["C"], on_alias_conflict)), "C"))
+    if years["D"]:
+        county.append(tag(run_d(t, years["D"])["linked"], "D"))
+    province = [p.withColumn("county_type", F.col("county_type").cast("string")) for p in province]
+    out = {"province": province, "city": city, "county": county}
+    return {k: union_all_by_name(v) for k, v in out.items() if v}
