@@ -57,7 +57,10 @@ LINKED_COLUMNS = [
 ]
 STAGE_COLUMNS = ["year", "province", "prov_code", "city", "county", "code", "id_fiscal", "name", "county_type", "match_stage"]
 KEY = ["year", "province", "prov_code", "_ka", "_kb"]
-_NULL = F.lit(None).cast("string")
+
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def rule_lookup(pools: DataFrame, layout: str) -> DataFrame:
@@ -67,13 +70,13 @@ def rule_lookup(pools: DataFrame, layout: str) -> DataFrame:
     county, city = F.col("county"), F.col("city")
     p2 = name_prefix
     shapes = [
-        (0, "municipal", strip_unit_suffix(county), _NULL),
-        (1, "autonomous", p2(county), _NULL),
-        (2, "banner", county, _NULL),
+        (0, "municipal", strip_unit_suffix(county), _null()),
+        (1, "autonomous", p2(county), _null()),
+        (2, "banner", county, _null()),
         (3, "homonym", county, city),
         (4, "lookalike", county, p2(city)),
         (5, "plain", county, p2(city)),
-        (6, "plain", county, city if layout == "C" else _NULL),
+        (6, "plain", county, city if layout == "C" else _null()),
     ]
     frames = [
         pools.where(F.col("pool") == pool).select(
@@ -97,18 +100,18 @@ def _ledger_key(stage: int, layout: str) -> tuple[Column, Column]:
     name, city, target = F.col("name"), F.col("city"), F.col("target")
     p2 = name_prefix
     if stage == 0:
-        return strip_unit_suffix(target if layout == "C" else name), _NULL
+        return strip_unit_suffix(target if layout == "C" else name), _null()
     if stage == 1:
-        return p2(name), _NULL
+        return p2(name), _null()
     if stage == 2:
-        return name, _NULL
+        return name, _null()
     if stage == 3:
         return name, city
     if stage == 4:
         return name, p2(city)
     if stage == 5:
         return (target if layout == "C" else name), p2(city)
-    return target, (city if layout == "C" else _NULL)
+    return target, (city if layout == "C" else _null())
 
 
 def _stage_key(stage: Column, layout: str) -> tuple[Column, Column]:
@@ -178,7 +181,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
         "line_no",
         "name",
         "county_type",
-        (F.when(six, F.col("city")) if layout == "B" else _NULL).alias("city_fiscal"),
+        (F.when(six, F.col("city")) if layout == "B" else _null()).alias("city_fiscal"),
         "revenue",
         "expenditure",
         F.col("stage").cast("int").alias("match_stage"),
