@@ -61,14 +61,16 @@ def supersede_chain(files: DataFrame) -> DataFrame:
             F.col("status").alias("_p_status"),
         )
         joined = state.join(nxt, F.col("ptr") == F.col("_p"), "left")
-        is_open = F.col("status") == "open"
-        # A pointer that leaves the manifest ends the chain there.
-        target_status = F.coalesce(F.col("_p_status"), F.lit("end"))
+        # An open file takes over the pointer, distance and status of the file it points
+        # at (an end file points at itself with 0 hops). A pointer that leaves the
+        # manifest ends the chain there.
+        jump = (F.col("status") == "open") & F.col("_p").isNotNull()
+        stop = (F.col("status") == "open") & F.col("_p").isNull()
         state = joined.select(
             "file_id",
-            F.when(is_open & (target_status != "end"), F.col("_p_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(is_open & (target_status != "end"), F.col("hops") + F.col("_p_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(is_open, target_status).otherwise(F.col("status")).alias("status"),
+            F.when(jump, F.col("_p_ptr")).otherwise(F.col("ptr")).alias("ptr"),
+            F.when(jump, F.col("hops") + F.col("_p_hops")).otherwise(F.col("hops")).alias("hops"),
+            F.when(jump, F.col("_p_status")).when(stop, F.lit("end")).otherwise(F.col("status")).alias("status"),
         ).checkpoint()
         if state.where(F.col("status") == "open").limit(1).count() == 0:
             break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 from fiscalink.sources.tables import Tables
@@ -33,10 +34,10 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 4)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(v)
+    if isinstance(v, np.generic):
+        return v.item()
     return v
 
 
