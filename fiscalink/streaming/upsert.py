@@ -45,9 +45,21 @@ def with_file_metadata(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_path: str) -> None:
-    """Merge one batch of raw ledger rows into the current-rows table at ``table_path``."""
+    """Merge one batch of raw ledger rows into the current-rows table at ``table_path``.
+
+    A correction replaces the file it supersedes once the correction has been loaded
+    (in this batch or an earlier one), whichever of the two arrives first."""
     new = with_file_metadata(batch, files)
-    years = [r.year for r in new.select("year").distinct().collect()]
+    batch_files = new.select("file_id").distinct()
+    arrived = batch_files
+    log = _read_table(spark, loaded_files_path(table_path))
+    if log is not None:
+        arrived = arrived.unionByName(log.select("file_id")).distinct()
+    superseded = superseded_file_ids(files.join(arrived, "file_id", "left_semi"))
+    # Years to rewrite: those of the new rows and of files this batch's corrections replace.
+    replaced = superseded_file_ids(files.join(batch_files, "file_id", "left_semi"))
+    touched = new.select("year").union(files.join(replaced, "file_id", "left_semi").select("year"))
+    years = [r.year for r in touched.distinct().collect()]
     if not years:
         return
     merged = new
@@ -55,7 +67,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_p
     if existing is not None:
         old = existing.where(F.col("year").isin(years)).select(*CURRENT_COLUMNS)
         merged = old.unionByName(new)
-    merged = merged.join(superseded_file_ids(files), "file_id", "left_anti")
+    merged = merged.join(superseded, "file_id", "left_anti")
     merged = merged.dropDuplicates(["file_id", "line_no"])
     # Materialise in the shared checkpoint folder before replacing the partitions it was read from.
     merged = merged.checkpoint()
@@ -65,8 +77,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_p
         .partitionBy("year")
         .parquet(table_path)
     )
-    log = new.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("received_at"))
-    log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_files_path(table_path))
+    loaded = new.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("received_at"))
+    loaded.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_files_path(table_path))
 
 
 def upsert_current(spark: SparkSession, ledger: DataFrame, files: DataFrame, table_path: str) -> DataFrame:

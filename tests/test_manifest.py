@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from fiscalink.operators.audit import county_type_issues, ledger_file_reconciliation
 from fiscalink.operators.manifest import current_ledger, supersede_chain
@@ -80,4 +79,4 @@ def test_county_type_issues(spark):
         (" 4 ", 4, "padded"), ("4.0", 4, "fraction_zero"), ("", None, "unparsable"), ("NA", None, "unparsable"),
         ("x", None, "unparsable"), ("3.5", None, "unparsable"),
     ]
-    assert out[0].line_no == 1 and F is not None
+    assert out[0].line_no == 1
