@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from fiscalink.functions.names import MUNI, name_prefix, strip_unit_suffix
 from fiscalink.operators.ordered import BLK
-from fiscalink.operators.relational import join_keys, union_all_by_name
+from fiscalink.operators.relational import broadcast_if_small, join_keys, union_all_by_name
 
 LINKED_COLUMNS = [
     "year",
@@ -130,7 +130,10 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     name, county_type, revenue, expenditure, raw_name, and in layout C ``target`` (the
     corrected name). ``pools``: the codes of those years with their pool.
     Returns the linked rows (LINKED_COLUMNS plus ``raw_name``), ordered by nothing."""
-    lookup = rule_lookup(pools, layout)
+    # The rule lookup is a small dimension used by every rule; materialise it once in the
+    # shared checkpoint folder so the plan neither recomputes the pools per rule nor
+    # guesses their size when choosing broadcast joins.
+    lookup = broadcast_if_small(rule_lookup(pools, layout).checkpoint())
     rows = county_rows if layout == "C" else county_rows.withColumn("target", F.col("name"))
     rows = rows.withColumn("_muni", F.coalesce(F.col("province").rlike(MUNI), F.lit(False)))
 
@@ -156,7 +159,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
 
     if layout == "B":
         # Corrections are looked up only for rows that reach the last rule.
-        corr = aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county"))
+        corr = broadcast_if_small(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")))
         cond = (F.col("stage") == 6) & F.col("name").eqNullSafe(F.col("_a_name"))
         rows = rows.join(corr, cond, "left")
         rows = rows.withColumn(
@@ -166,7 +169,9 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     ka, kb = _stage_key(F.col("stage"), layout)
     rows = rows.withColumns({"_ka": ka, "_kb": kb})
     found = lookup.select(*KEY, "stage", "code", "code_city", "code_county")
-    linked = join_keys(rows, found, ["stage"] + KEY, "left", null_safe=["_ka", "_kb"])
+    # Materialised once: both the linked rows and the keys that rules 1-4 claimed come
+    # from this copy, so the ledger side of the plan runs a single time.
+    linked = join_keys(rows, found, ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]).checkpoint()
 
     six = F.col("stage") == 6
     ledger_rows = linked.select(
@@ -188,7 +193,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
         "raw_name",
     )
 
-    won = rows.where(F.col("stage").between(1, 4)).select("stage", *KEY).distinct()
+    won = linked.where(F.col("stage").between(1, 4)).select("stage", *KEY).distinct()
     unclaimed = join_keys(lookup.where(F.col("stage").between(1, 4)), won, ["stage"] + KEY, "left_anti", null_safe=["_ka", "_kb"])
     code_only = unclaimed.select(
         "year",

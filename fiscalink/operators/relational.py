@@ -40,6 +40,20 @@ def join_keys(
     return out.drop(*tmp.values())
 
 
+# Largest lookup, in rows, that joins ship whole to every task instead of shuffling.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting runs a job, so call this on small, materialised lookups (a checkpoint of a
+    dimension). A larger lookup is left to Spark's size-based join choice, which falls
+    back to a shuffled join."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def group_size(keys: Sequence) -> F.Column:
     """Rows in the row's group (nulls form one group)."""
     return F.count(F.lit(1)).over(Window.partitionBy(*keys))
