@@ -1,20 +1,22 @@
--- Shared preamble: current lines of one year, hierarchy recovered, levels assigned.
--- Placeholders: {year}, {drop_headings} (TRUE for layout B, FALSE for layout C).
+-- Shared preamble: current lines of the chosen years, hierarchy recovered, levels assigned,
+-- and the codes of those years with their pools.
+-- Placeholders: {years} (a parenthesised list or subquery of years),
+-- {layout_b} (TRUE for layout B: headings dropped and a province level; FALSE for layout C).
 cur AS (
-  SELECT * FROM (
-    SELECT l.*, row_number() OVER (PARTITION BY file_id, line_no ORDER BY file_id) AS dup
+  SELECT * EXCLUDE (dup) FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY file_id, line_no) AS dup
     FROM fiscal_ledger l
-    WHERE l.year = {year}
+    WHERE l.year IN {years}
       AND NOT EXISTS (SELECT 1 FROM ledger_files f WHERE f.supersedes = l.file_id)
   ) WHERE dup = 1
 ),
 kept AS (
   SELECT * FROM cur
-  WHERE NOT {drop_headings}
+  WHERE NOT {layout_b}
      OR (name IS NOT NULL AND NOT regexp_matches(name, '上海|北京|天津|重庆|省$|自治区$'))
 ),
 ids AS (
-  SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS id_fiscal,
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY file_id, line_no) AS id_fiscal,
          regexp_replace(name, '[^一-龥]', '', 'g') AS cname
   FROM kept
 ),
@@ -39,8 +41,15 @@ lv AS (
          revenue, expenditure
   FROM filled
 ),
+levels AS (
+  SELECT *,
+    CASE WHEN {layout_b} AND province = city AND ct IS NULL THEN 'province'
+         WHEN ct IN (3, 4) THEN 'county'
+         ELSE 'city' END AS level
+  FROM lv
+),
 codes AS (
-  SELECT DISTINCT code, year, province, prov_code, city, county FROM admin_codes WHERE year = {year}
+  SELECT DISTINCT code, year, province, prov_code, city, county FROM admin_codes WHERE year IN {years}
 ),
 pool0 AS (
   SELECT *, CASE WHEN regexp_matches(province, '北京|上海|天津|重庆') THEN 'municipal'
@@ -51,16 +60,17 @@ pool0 AS (
   FROM codes
 ),
 pool1 AS (
-  SELECT *, CASE WHEN early = 'rest' AND count(*) OVER (PARTITION BY early = 'rest', province, county) > 1
+  SELECT *, CASE WHEN early = 'rest' AND count(*) OVER (PARTITION BY year, early = 'rest', province, county) > 1
                  THEN 'homonym' ELSE early END AS p1
   FROM pool0
 ),
 pools AS (
   SELECT code, year, province, prov_code, city, county,
-         CASE WHEN p1 = 'rest' AND count(*) OVER (PARTITION BY p1 = 'rest', province, substr(city, 1, 2), substr(county, 1, 2)) > 1
+         CASE WHEN p1 = 'rest'
+                   AND count(*) OVER (PARTITION BY year, p1 = 'rest', province, substr(city, 1, 2), substr(county, 1, 2)) > 1
               THEN 'lookalike' WHEN p1 = 'rest' THEN 'plain' ELSE p1 END AS pool
   FROM pool1
 ),
 provs AS (
-  SELECT DISTINCT province, prov_code FROM admin_codes WHERE year = {year}
+  SELECT DISTINCT year, province, prov_code FROM admin_codes WHERE year IN {years}
 )

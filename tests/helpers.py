@@ -38,6 +38,9 @@ def _norm(v):
         return tuple(v)
     if isinstance(v, np.generic):
         return v.item()
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        # Both engines run in UTC; compare wall-clock values.
+        return v.tz_convert("UTC").tz_localize(None)
     return v
 
 

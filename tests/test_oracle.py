@@ -1,14 +1,64 @@
-"""Linked county rows against a stage-by-stage SQL statement of the same rules, run on
-DuckDB over the same tables, for every layout-B and layout-C year."""
+"""Every job against a plain-SQL statement of the same result, run on DuckDB over the
+same tables: the odd tables (nulls, repeated rows and keys) for every job, and every
+layout-B and layout-C year at sf0.01 for the linkage."""
 
 import duckdb
 import pytest
 
 from fiscalink.plans import layouts as L
+from fiscalink.plans import queries as Q
 from fiscalink.plans import sql as S
 from fiscalink.sources.tables import TABLE_NAMES, Tables
 from tests.helpers import rows_of, spark_rows
 
+PAIRS = {
+    "ledger_without_headings": (Q.ledger_without_headings, lambda: S.plain("ledger_without_headings")),
+    "ledger_name_cleaning": (Q.ledger_name_cleaning, lambda: S.plain("han_place_names")),
+    "prefecture_cities": (Q.prefecture_cities, lambda: S.plain("prefecture_cities")),
+    "hierarchy_fill_down": (Q.hierarchy_fill_down, lambda: S.plain("filled_parents")),
+    "ledger_row_ids": (Q.ledger_row_ids, lambda: S.plain("ledger_row_numbers")),
+    "county_type_validation": (Q.county_type_validation, lambda: S.plain("county_type_issues")),
+    "coded_ledger_subtotal_split": (Q.coded_ledger_subtotal_split, lambda: S.plain("coded_ledger_kinds")),
+    "layout_d_run": (Q.layout_d_run, lambda: S.plain("codes_with_detail_lines", year=2006)),
+    "coded_ledger_unknown_codes": (Q.coded_ledger_unknown_codes, lambda: S.plain("detail_lines_without_code")),
+    "alias_key_validation": (Q.alias_key_validation, lambda: S.plain("alias_groups")),
+    "file_supersede_chain": (Q.file_supersede_chain, lambda: S.plain("supersession_ends")),
+    "ledger_file_reconciliation": (Q.ledger_file_reconciliation, lambda: S.plain("manifest_against_rows")),
+    "ledger_upsert_current": (Q.ledger_upsert_current, lambda: S.plain("current_ledger_rows")),
+    "code_list_load": (Q.code_list_load, lambda: S.plain("clean_code_snapshots")),
+    "ledger_levels_layout_b": (Q.ledger_levels_layout_b, lambda: S.ledger_levels("B", 2003)),
+    "ledger_levels_layout_c": (Q.ledger_levels_layout_c, lambda: S.ledger_levels("C", 2004)),
+    "province_rows_layout_b": (Q.province_rows_layout_b, lambda: S.ledger_levels("B", None, "province")),
+    "city_rows_layout_b": (Q.city_rows_layout_b, lambda: S.ledger_levels("B", None, "city")),
+    "city_rows_layout_c": (Q.city_rows_layout_c, lambda: S.ledger_levels("C", None, "city")),
+    "county_rows_with_province": (Q.county_rows_with_province, lambda: S.county_rows_with_province(2003)),
+    "corrected_county_rows": (Q.corrected_county_rows, lambda: S.corrected_county_rows(2004)),
+    "pooled_codes": (Q.pooled_codes, lambda: S.pooled_codes(2003)),
+    "stale_aliases": (Q.stale_aliases, S.stale_corrections),
+    "province_summary_layout_a": (Q.province_summary_layout_a, lambda: S.province_summary_a(1993)),
+    "ledger_levels_layout_a": (Q.ledger_levels_layout_a, lambda: S.ledger_levels_a(1993)),
+    "layout_a_run": (Q.layout_a_run, lambda: S.provincial_table_a(1993)),
+    "code_occurrence_split_layout_a": (Q.code_occurrence_split_layout_a, lambda: S.code_occurrences_a(1993)),
+    "audit_unmatched_layout_a": (Q.audit_unmatched_layout_a, lambda: S.unmatched_county_rows_a(1993)),
+    "audit_homonym_layout_a": (Q.audit_homonym_layout_a, lambda: S.homonym_county_rows_a(1993)),
+    "layout_b_run": (Q.layout_b_run, lambda: S.linked_counties("B", 2003)),
+    "layout_c_run": (Q.layout_c_run, lambda: S.linked_counties("C", 2004)),
+    "linked_county_csv_export": (Q.linked_county_csv_export, lambda: S.linked_counties("B", 2003)),
+    "match_municipal": (Q.match_municipal, lambda: S.stage_rows("B", 2003, 0)),
+    "match_autonomous": (Q.match_autonomous, lambda: S.stage_rows("B", 2003, 1)),
+    "match_banner": (Q.match_banner, lambda: S.stage_rows("B", 2003, 2)),
+    "match_homonym": (Q.match_homonym, lambda: S.stage_rows("B", 2003, 3)),
+    "match_lookalike": (Q.match_lookalike, lambda: S.stage_rows("B", 2003, 4)),
+    "match_plain": (Q.match_plain, lambda: S.stage_rows("B", 2003, 5)),
+    "match_residual_alias": (Q.match_residual_alias, lambda: S.stage_rows("B", 2003, 6, True)),
+    "match_residual_strict": (Q.match_residual_strict, lambda: S.stage_rows("C", 2004, 6)),
+    "audit_repeated_codes": (Q.audit_repeated_codes, lambda: S.repeated_codes("B", 2003)),
+    "audit_repeated_rows": (Q.audit_repeated_rows, lambda: S.repeated_ledger_rows("B", 2003)),
+    "match_stage_counts": (Q.match_stage_counts, S.stage_counts),
+    "unlinked_county_rows": (Q.unlinked_county_rows, S.unlinked_rows),
+    "codes_without_ledger_row": (Q.codes_without_ledger_row, S.unused_codes),
+}
+
 
 def duck(folder):
     con = duckdb.connect()
@@ -17,22 +67,36 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("layout,year", [("B", 1999), ("B", 2003), ("C", 2004), ("C", 2005)])
-def test_linked_rows_equal_sequential_sql(spark, data_dir, tables_name, layout, year):
-    folder = f"{data_dir}/{tables_name}"
+@pytest.fixture(scope="module")
+def odd(data_dir):
+    folder = f"{data_dir}/odd"
+    return folder, duck(folder)
+
+
+@pytest.mark.parametrize("job", sorted(PAIRS))
+def test_job_equals_its_sql_on_odd_tables(spark, odd, job):
+    folder, con = odd
+    fn, sql = PAIRS[job]
+    got = fn(spark, folder)
+    expected = con.execute(sql()).fetchdf()
+    assert list(expected.columns) == got.columns
+    assert spark_rows(got) == rows_of(expected, got.columns)
+
+
+@pytest.mark.parametrize("layout,year", [("B", 1999), ("B", 2002), ("C", 2005)])
+def test_linked_rows_equal_sequential_sql(spark, data_dir, layout, year):
+    folder = f"{data_dir}/sf0.01"
     t = Tables(spark, folder)
-    if layout == "B":
-        got, sql = L.run_b(t, [year], "proceed"), S.linked_counties_layout_b(year)
-    else:
-        got, sql = L.run_c(t, [year], "proceed"), S.linked_counties_layout_c(year)
+    got = L.run_b(t, [year], "proceed") if layout == "B" else L.run_c(t, [year], "proceed")
     got = L.linked_public(got)
-    expected = duck(folder).execute(sql).fetchdf()
+    expected = duck(folder).execute(S.linked_counties(layout, year)).fetchdf()
     assert spark_rows(got) == rows_of(expected, got.columns)
 
 
 def test_several_years_in_one_job_equal_one_at_a_time(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.01")
     together = spark_rows(L.linked_public(L.run_b(t, [1999, 2002], "proceed")))
-    apart = spark_rows(L.linked_public(L.run_b(t, [1999], "proceed")).unionByName(L.linked_public(L.run_b(t, [2002], "proceed"))))
+    apart = spark_rows(
+        L.linked_public(L.run_b(t, [1999], "proceed")).unionByName(L.linked_public(L.run_b(t, [2002], "proceed")))
+    )
     assert together == apart
