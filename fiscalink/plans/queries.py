@@ -8,6 +8,7 @@ year of their layout found in the manifest, in one Spark job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,13 @@ from fiscalink.operators.linkage import LINKED_COLUMNS
 from fiscalink.operators.manifest import current_ledger, supersede_chain
 from fiscalink.operators.ordered import BLK, distinct_lines, order_pass, with_line_blocks
 from fiscalink.plans import layouts as L
+from fiscalink.plans import publish as P
 from fiscalink.session import apply_job_defaults, shared_scratch
 from fiscalink.sources.ledger_csv import OUTPUT_COLUMNS as CSV_COLUMNS
-from fiscalink.sources.ledger_csv import parse_ledger_csv
+from fiscalink.sources.ledger_csv import parse_ledger_csv, parse_ledger_lines, split_parsed_lines
 from fiscalink.sources.sinks import read_csv_export, write_csv_export, write_year_partitioned
 from fiscalink.sources.tables import Tables, layout_years
-from fiscalink.sources.workbooks import read_correction_workbooks
+from fiscalink.sources.workbooks import append_new_corrections, parse_workbooks, split_workbook_rows
 from fiscalink.streaming.upsert import upsert_current
 
 YEAR_A, YEAR_B, YEAR_C, YEAR_D = 1993, 2003, 2004, 2006
@@ -113,25 +115,27 @@ def ledger_levels_layout_c(spark, folder, year: int = YEAR_C) -> DataFrame:
     return L.public_levels(L.levels_c(tables(spark, folder), [year]))
 
 
-def province_rows_layout_b(spark, folder) -> DataFrame:
-    """Province-level rows of every layout-B year."""
+def _publish_level(spark, folder, layout: str, level: str, out: str | None) -> DataFrame:
     t = tables(spark, folder)
-    lv = L.levels_b(t, layout_years(t.ledger_files, "B"))
-    return lv.where(F.col("level") == "province").select(*LEDGER_COLUMNS)
+    root = out or shared_scratch(spark, f"{level}_rows_layout_{layout.lower()}")
+    return P.publish_levels(t, layout, layout_years(t.ledger_files, layout), level, root)
 
 
-def city_rows_layout_b(spark, folder) -> DataFrame:
-    """City-level rows of every layout-B year (missing types set to 9)."""
-    t = tables(spark, folder)
-    lv = L.levels_b(t, layout_years(t.ledger_files, "B"))
-    return lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS)
+def province_rows_layout_b(spark, folder, out: str | None = None) -> DataFrame:
+    """Province-level rows of every layout-B year, written year-partitioned to ``out``."""
+    return _publish_level(spark, folder, "B", "province", out)
 
 
-def city_rows_layout_c(spark, folder) -> DataFrame:
-    """City-level rows of every layout-C year (every type other than 3 or 4)."""
-    t = tables(spark, folder)
-    lv = L.levels_c(t, layout_years(t.ledger_files, "C"))
-    return lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS)
+def city_rows_layout_b(spark, folder, out: str | None = None) -> DataFrame:
+    """City-level rows of every layout-B year (missing types set to 9), written
+    year-partitioned to ``out``."""
+    return _publish_level(spark, folder, "B", "city", out)
+
+
+def city_rows_layout_c(spark, folder, out: str | None = None) -> DataFrame:
+    """City-level rows of every layout-C year (every type other than 3 or 4), written
+    year-partitioned to ``out``."""
+    return _publish_level(spark, folder, "C", "city", out)
 
 
 def province_summary_layout_a(spark, folder, year: int = YEAR_A) -> DataFrame:
@@ -168,11 +172,10 @@ def county_rows_with_province(spark, folder, year: int = YEAR_B) -> DataFrame:
 
 
 def code_list_load(spark, folder, out: str | None = None) -> DataFrame:
-    """Clean yearly code snapshots; written year-partitioned when ``out`` is given."""
+    """Clean yearly code snapshots, written year-partitioned to ``out`` (replacing only the
+    years present) and read back."""
     clean = clean_code_list(tables(spark, folder).admin_codes)
-    if out:
-        write_year_partitioned(clean, out)
-    return clean
+    return P.write_and_read(clean, out or shared_scratch(spark, "admin_codes"))
 
 
 def corrected_county_rows(spark, folder, year: int = YEAR_C) -> DataFrame:
@@ -190,12 +193,18 @@ def alias_key_validation(spark, folder) -> DataFrame:
 # ---------------------------------------------------------------- linkage
 
 
-def layout_b_run(spark, folder, year: int = YEAR_B) -> DataFrame:
-    return L.linked_public(L.run_b(tables(spark, folder), [year], ON_CONFLICT))
+def layout_b_run(spark, folder, year: int = YEAR_B, out: str | None = None) -> DataFrame:
+    """Layout-B job for ``year``: writes province, city and linked county rows and the
+    repeated-codes audit under ``out``; returns the linked county rows."""
+    root = out or shared_scratch(spark, f"layout_b_{year}")
+    return P.publish_layout_b(tables(spark, folder), [year], root, ON_CONFLICT)["county"]
 
 
-def layout_c_run(spark, folder, year: int = YEAR_C) -> DataFrame:
-    return L.linked_public(L.run_c(tables(spark, folder), [year], ON_CONFLICT))
+def layout_c_run(spark, folder, year: int = YEAR_C, out: str | None = None) -> DataFrame:
+    """Layout-C job for ``year``: writes city and linked county rows and the repeated-codes
+    and repeated-rows audits under ``out``; returns the linked county rows."""
+    root = out or shared_scratch(spark, f"layout_c_{year}")
+    return P.publish_layout_c(tables(spark, folder), [year], root, ON_CONFLICT)["county"]
 
 
 def _stage(spark, folder, stage: int, year: int, with_city_fiscal: bool = False) -> DataFrame:
@@ -235,15 +244,17 @@ def match_residual_strict(spark, folder, year: int = YEAR_C) -> DataFrame:
 
 
 def layout_a_run(spark, folder, year: int = YEAR_A, out: str | None = None) -> DataFrame:
-    """Provincial summary table of layout A; written when ``out`` is given."""
-    province = L.run_a(tables(spark, folder), [year])["province"]
-    if out:
-        write_year_partitioned(province, out)
-    return province.drop("year")
+    """Layout-A job for ``year``: writes the provincial summary table under ``out`` and
+    returns it (the city, county and audit tables come back from ``publish_layout_a``)."""
+    root = out or shared_scratch(spark, f"layout_a_{year}")
+    return P.publish_layout_a(tables(spark, folder), [year], root)["province"].drop("year")
 
 
-def layout_d_run(spark, folder, year: int = YEAR_D) -> DataFrame:
-    return L.run_d(tables(spark, folder), [year])["linked"]
+def layout_d_run(spark, folder, year: int = YEAR_D, out: str | None = None) -> DataFrame:
+    """Layout-D job for ``year``: writes the linked table under ``out`` and returns it
+    (summary lines come back apart from ``publish_layout_d``)."""
+    root = out or shared_scratch(spark, f"layout_d_{year}")
+    return P.publish_layout_d(tables(spark, folder), [year], root)["linked"]
 
 
 # ---------------------------------------------------------------- audits
@@ -309,12 +320,17 @@ def file_supersede_chain(spark, folder) -> DataFrame:
 
 
 def raw_ledger_csv_ingest(spark, folder, out: str | None = None) -> DataFrame:
-    """Typed rows of the delivered CSV files; written year-partitioned when ``out`` is given."""
+    """Parse the delivered CSV files: typed rows written year-partitioned to
+    ``out/rows`` and unparsable lines to ``out/quarantine``; returns the stored rows."""
     t = tables(spark, folder)
-    rows, _quarantine = parse_ledger_csv(t.ledger_csv, t.ledger_files)
-    if out:
-        write_year_partitioned(rows, out)
-    return rows.select(*CSV_COLUMNS)
+    root = out or shared_scratch(spark, "ledger_csv")
+    # Both outputs come from one decode of each file.
+    lines = parse_ledger_lines(t.ledger_csv, t.ledger_files).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, quarantine = split_parsed_lines(lines)
+    stored = P.write_and_read(rows, f"{root}/rows")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    lines.unpersist()
+    return stored.select(*CSV_COLUMNS)
 
 
 def raw_ledger_csv_quarantine(spark, folder) -> DataFrame:
@@ -322,8 +338,19 @@ def raw_ledger_csv_quarantine(spark, folder) -> DataFrame:
     return parse_ledger_csv(t.ledger_csv, t.ledger_files)[1]
 
 
-def alias_workbook_ingest(spark, folder) -> DataFrame:
-    return read_correction_workbooks(tables(spark, folder).alias_workbooks)[0]
+def alias_workbook_ingest(spark, folder, out: str | None = None) -> DataFrame:
+    """Read every correction workbook's first sheet: corrections are appended to the
+    alias table ``out/aliases`` (rows of a (path, row_no) already there are not added
+    again, so a rerun adds nothing) and unreadable workbooks go to ``out/quarantine``.
+    Returns this run's corrections."""
+    root = out or shared_scratch(spark, "alias_workbooks")
+    parsed = parse_workbooks(tables(spark, folder).alias_workbooks).persist(StorageLevel.MEMORY_AND_DISK)
+    corrections, quarantine = split_workbook_rows(parsed)
+    result = corrections.checkpoint()
+    append_new_corrections(result, f"{root}/aliases")
+    quarantine.write.mode("append").parquet(f"{root}/quarantine")
+    parsed.unpersist()
+    return result
 
 
 def ledger_upsert_current(spark, folder, table_path: str | None = None) -> DataFrame:

@@ -47,13 +47,9 @@ def _cell(c):
     return F.when((t != "") & (t != "NA"), t)
 
 
-def parse_ledger_csv(raw: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw files into typed ledger rows and quarantined lines.
-
-    ``raw``: file_id, path, content (bytes). ``manifest``: file_id, year, layout,
-    encoding. Returns ``(rows, quarantine)``; rows carry ``year`` for partitioning,
-    quarantine rows carry file_id, line_no (null for whole-file problems), reason, text.
-    """
+def parse_ledger_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every data line of every file: the typed cells, or a quarantine ``reason``
+    (unsupported encoding, bad header, unbalanced quotes, wrong cell count), and ``text``."""
     spark = raw.sparkSession
     # Keep undecodable bytes as replacement characters instead of failing the job.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
@@ -67,22 +63,23 @@ def parse_ledger_csv(raw: DataFrame, manifest: DataFrame) -> tuple[DataFrame, Da
             "_header": F.when(layout_a, F.lit(HEADER_A)).otherwise(F.lit(HEADER_BC)),
         }
     ).drop("content")
+    pieces = F.split(F.col("_text"), "\r?\n")
+    # The header is checked on the file's own text (byte-order mark removed), so no
+    # per-file result has to be joined back to the lines.
+    header = F.regexp_replace(F.element_at(pieces, (F.col("_skip") + 1).cast("int")), "^\ufeff", "")
     lines = files.select(
         "file_id",
         "year",
         "layout",
         "encoding",
         "_skip",
-        "_header",
-        F.posexplode(F.split(F.col("_text"), "\r?\n")).alias("_pos", "text"),
-        F.size(F.split(F.col("_text"), "\r?\n")).alias("_n_lines"),
+        F.coalesce(header == F.col("_header"), F.lit(False)).alias("_header_ok"),
+        F.posexplode(pieces).alias("_pos", "text"),
+        F.size(pieces).alias("_n_lines"),
     )
     # The final newline leaves one empty piece behind.
     lines = lines.where(~((F.col("_pos") == F.col("_n_lines") - 1) & (F.col("text") == "")))
-    header_lines = lines.where(F.col("_pos") == F.col("_skip")).select(
-        "file_id", (F.regexp_replace(F.col("text"), "^﻿", "") == F.col("_header")).alias("_header_ok")
-    )
-    lines = lines.join(header_lines, "file_id", "left").where(F.col("_pos") > F.col("_skip"))
+    lines = lines.where(F.col("_pos") > F.col("_skip"))
     lines = lines.withColumn("line_no", (F.col("_pos") - F.col("_skip")).cast("long"))
 
     unquoted = F.regexp_replace(F.col("text"), QUOTED_FIELD, "")
@@ -96,28 +93,49 @@ def parse_ledger_csv(raw: DataFrame, manifest: DataFrame) -> tuple[DataFrame, Da
         .when(n_cells != expected, F.lit("cell_count"))
     )
     lines = lines.withColumn("reason", reason)
-    quarantine = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "text")
-
-    good = lines.where(F.col("reason").isNull())
+    good = F.col("reason").isNull()
     schema_a = "id1993 string, province string, city string, name string, county_type string, revenue string, expenditure string"
     schema_bc = "province string, city string, name string, county_type string, revenue string, expenditure string"
-    a = good.where(F.col("layout") == "A").select("file_id", "year", "line_no", F.from_csv("text", schema_a).alias("r"))
-    bc = good.where(F.col("layout") != "A").select(
-        "file_id", "year", "line_no", F.from_csv("text", schema_bc).alias("r")
+    # Each good line is parsed once, with the header of its layout.
+    is_a = F.col("layout") == "A"
+    lines = lines.withColumns(
+        {
+            "_a": F.when(good & is_a, F.from_csv(F.col("text"), schema_a)),
+            "_bc": F.when(good & ~is_a, F.from_csv(F.col("text"), schema_bc)),
+        }
     )
-    a = a.select("file_id", "year", "line_no", _cell(F.col("r.id1993")).try_cast("long").alias("source_id"), "r.*")
-    bc = bc.select("file_id", "year", "line_no", F.lit(None).cast("long").alias("source_id"), "r.*")
-    parsed = a.drop("id1993").unionByName(bc)
-    rows = parsed.select(
+
+    def cell(name):
+        return _cell(F.when(is_a, F.col(f"_a.{name}")).otherwise(F.col(f"_bc.{name}")))
+
+    return lines.select(
         "year",
         "file_id",
         "line_no",
-        "source_id",
-        _cell(F.col("province")).alias("province"),
-        _cell(F.col("city")).alias("city"),
-        _cell(F.col("name")).alias("name"),
-        parse_integer(_cell(F.col("county_type"))).alias("county_type"),
-        _cell(F.col("revenue")).try_cast("double").alias("revenue"),
-        _cell(F.col("expenditure")).try_cast("double").alias("expenditure"),
+        F.when(is_a, _cell(F.col("_a.id1993")).try_cast("long")).alias("source_id"),
+        cell("province").alias("province"),
+        cell("city").alias("city"),
+        cell("name").alias("name"),
+        parse_integer(cell("county_type")).alias("county_type"),
+        cell("revenue").try_cast("double").alias("revenue"),
+        cell("expenditure").try_cast("double").alias("expenditure"),
+        "reason",
+        "text",
     )
+
+
+def parse_ledger_csv(raw: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw files into typed ledger rows and quarantined lines.
+
+    ``raw``: file_id, path, content (bytes). ``manifest``: file_id, year, layout,
+    encoding. Returns ``(rows, quarantine)``; rows carry ``year`` for partitioning,
+    quarantine rows carry file_id, line_no, reason and the line's text."""
+    lines = parse_ledger_lines(raw, manifest)
+    return split_parsed_lines(lines)
+
+
+def split_parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined lines of :func:`parse_ledger_lines` output."""
+    rows = lines.where(F.col("reason").isNull()).select("year", *OUTPUT_COLUMNS)
+    quarantine = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "text")
     return rows, quarantine

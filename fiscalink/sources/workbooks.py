@@ -17,6 +17,7 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -112,14 +113,36 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "row_no", "name", "county", "error"]).astype({"row_no": "Int32"})
 
 
-def read_correction_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the first sheet of every workbook, and the workbooks that could not be read.
-
-    ``workbooks``: path, content (bytes). Returns ``(corrections, quarantine)`` where
-    corrections are path, row_no, name, county (trimmed; blank is null; repeats kept)."""
+def parse_workbooks(workbooks: DataFrame) -> DataFrame:
+    """First-sheet rows of every workbook (path, row_no, name, county, error); a workbook
+    that cannot be read gives one row with its ``error``."""
     # Ship the parser with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    parsed = workbooks.select("path", "content").mapInPandas(_parse_batches, ROW_SCHEMA)
+    return workbooks.select("path", "content").mapInPandas(_parse_batches, ROW_SCHEMA)
+
+
+def split_workbook_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     corrections = parsed.where("error IS NULL").drop("error")
     quarantine = parsed.where("error IS NOT NULL").select("path", "error")
     return corrections, quarantine
+
+
+def read_correction_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of the first sheet of every workbook, and the workbooks that could not be read.
+
+    ``workbooks``: path, content (bytes). Returns ``(corrections, quarantine)`` where
+    corrections are path, row_no, name, county (trimmed; blank is null; repeats kept)."""
+    return split_workbook_rows(parse_workbooks(workbooks))
+
+
+def append_new_corrections(corrections: DataFrame, table_path: str) -> None:
+    """Append corrections to the alias table at ``table_path``, skipping (path, row_no)
+    keys the table already holds."""
+    spark = corrections.sparkSession
+    try:
+        existing = spark.read.schema(corrections.schema).parquet(table_path).select("path", "row_no")
+        corrections = corrections.join(existing, ["path", "row_no"], "left_anti")
+    except AnalysisException:
+        pass
+    # Materialised first, so the table is not read while it is appended to.
+    corrections.checkpoint().write.mode("append").parquet(table_path)
