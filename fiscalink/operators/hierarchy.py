@@ -78,10 +78,11 @@ def blocked_current_ledger(
     """Current lines (files nobody supersedes) of ``years``, each (file_id, line_no) once,
     blocked for the order-dependent operators."""
     rows = ledger if years is None else ledger.where(F.col("year").isin(list(years)))
-    # Materialised once: the block summaries and every later branch read this copy,
-    # which keeps its (file_id, _blk) partitioning, instead of rescanning and
-    # reshuffling the ledger per branch.
-    return distinct_lines(with_line_blocks(current_rows(rows, files), block_lines)).checkpoint()
+    # Not materialised: the block summaries and the row windows both read the same
+    # (file_id, _blk) exchange, which Spark computes once and reuses, and every later
+    # window keeps that partitioning. A checkpoint here would write the ledger again and
+    # forget the partitioning, costing a second shuffle.
+    return distinct_lines(with_line_blocks(current_rows(rows, files), block_lines))
 
 
 def _clean_and_fill(df: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from fiscalink.functions.names import MUNI, name_prefix, strip_unit_suffix
 from fiscalink.operators.ordered import BLK
-from fiscalink.operators.relational import broadcast_if_small, join_keys, union_all_by_name
+from fiscalink.operators.relational import broadcast_if_small, is_small, join_keys, union_all_by_name
+from fiscalink.session import checkpointed
 
 LINKED_COLUMNS = [
     "year",
@@ -66,7 +67,8 @@ def _null() -> Column:
 def rule_lookup(pools: DataFrame, layout: str) -> DataFrame:
     """One row per (rule, code): the code's matching key under each rule it serves.
 
-    The plain pool serves rule 5 and, with its own key, rule 6."""
+    The plain pool serves rule 5 and, with its own key, rule 6. Built in one pass over
+    the pools: each code emits the rules of its pool."""
     county, city = F.col("county"), F.col("city")
     p2 = name_prefix
     shapes = [
@@ -78,21 +80,21 @@ def rule_lookup(pools: DataFrame, layout: str) -> DataFrame:
         (5, "plain", county, p2(city)),
         (6, "plain", county, city if layout == "C" else _null()),
     ]
-    frames = [
-        pools.where(F.col("pool") == pool).select(
-            F.lit(stage).alias("stage"),
-            "year",
-            "province",
-            "prov_code",
-            ka.alias("_ka"),
-            kb.alias("_kb"),
-            "code",
-            F.col("city").alias("code_city"),
-            F.col("county").alias("code_county"),
-        )
-        for stage, pool, ka, kb in shapes
-    ]
-    return union_all_by_name(frames)
+    rules = F.array(
+        *[
+            F.when(F.col("pool") == pool, F.struct(F.lit(stage).alias("stage"), ka.alias("_ka"), kb.alias("_kb")))
+            for stage, pool, ka, kb in shapes
+        ]
+    )
+    return pools.select(
+        "year",
+        "province",
+        "prov_code",
+        "code",
+        F.col("city").alias("code_city"),
+        F.col("county").alias("code_county"),
+        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("_r"),
+    ).select("_r.stage", "year", "province", "prov_code", "_r._ka", "_r._kb", "code", "code_city", "code_county")
 
 
 def _ledger_key(stage: int, layout: str) -> tuple[Column, Column]:
@@ -133,13 +135,20 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     # The rule lookup is a small dimension used by every rule; materialise it once in the
     # shared checkpoint folder so the plan neither recomputes the pools per rule nor
     # guesses their size when choosing broadcast joins.
-    lookup = broadcast_if_small(rule_lookup(pools, layout).checkpoint())
+    lookup = checkpointed(rule_lookup(pools, layout))
+    small = is_small(lookup)
+
+    def bounded(df: DataFrame) -> DataFrame:
+        # Anything derived from the lookup is at most its size.
+        return F.broadcast(df) if small else df
+
+    lookup = bounded(lookup)
     rows = county_rows if layout == "C" else county_rows.withColumn("target", F.col("name"))
     rows = rows.withColumn("_muni", F.coalesce(F.col("province").rlike(MUNI), F.lit(False)))
 
     hit_cols = []
     for s in range(1, 6):
-        keys = lookup.where(F.col("stage") == s).select(*KEY).distinct().withColumn(f"_hit{s}", F.lit(True))
+        keys = bounded(lookup.where(F.col("stage") == s).select(*KEY).distinct().withColumn(f"_hit{s}", F.lit(True)))
         ka, kb = _ledger_key(s, layout)
         rows = rows.withColumns({"_ka": ka, "_kb": kb})
         rows = join_keys(rows, keys, KEY, "left", null_safe=["_ka", "_kb"])
@@ -171,7 +180,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     found = lookup.select(*KEY, "stage", "code", "code_city", "code_county")
     # Materialised once: both the linked rows and the keys that rules 1-4 claimed come
     # from this copy, so the ledger side of the plan runs a single time.
-    linked = join_keys(rows, found, ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]).checkpoint()
+    linked = checkpointed(join_keys(rows, bounded(found), ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]))
 
     six = F.col("stage") == 6
     ledger_rows = linked.select(

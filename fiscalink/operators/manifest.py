@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalink.operators.relational import join_keys
+from fiscalink.session import checkpointed
 from fiscalink.sources.tables import current_rows
 
 CURRENT_COLUMNS = [
@@ -52,7 +53,7 @@ def supersede_chain(files: DataFrame) -> DataFrame:
     )
     n = ids.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    state = state.checkpoint()
+    state = checkpointed(state)
     for _ in range(rounds):
         nxt = state.select(
             F.col("file_id").alias("_p"),
@@ -71,7 +72,8 @@ def supersede_chain(files: DataFrame) -> DataFrame:
             F.when(jump, F.col("_p_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(jump, F.col("hops") + F.col("_p_hops")).otherwise(F.col("hops")).alias("hops"),
             F.when(jump, F.col("_p_status")).when(stop, F.lit("end")).otherwise(F.col("status")).alias("status"),
-        ).checkpoint()
+        )
+        state = checkpointed(state)
         if state.where(F.col("status") == "open").limit(1).count() == 0:
             break
     done = F.col("status") == "end"

@@ -44,14 +44,18 @@ def join_keys(
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
     Counting runs a job, so call this on small, materialised lookups (a checkpoint of a
     dimension). A larger lookup is left to Spark's size-based join choice, which falls
     back to a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def group_size(keys: Sequence) -> F.Column:

@@ -21,7 +21,7 @@ from fiscalink.operators.manifest import current_ledger, supersede_chain
 from fiscalink.operators.ordered import BLK, distinct_lines, order_pass, with_line_blocks
 from fiscalink.plans import layouts as L
 from fiscalink.plans import publish as P
-from fiscalink.session import apply_job_defaults, shared_scratch
+from fiscalink.session import apply_job_defaults, checkpointed, shared_scratch
 from fiscalink.sources.ledger_csv import OUTPUT_COLUMNS as CSV_COLUMNS
 from fiscalink.sources.ledger_csv import parse_ledger_csv, parse_ledger_lines, split_parsed_lines
 from fiscalink.sources.sinks import read_csv_export, write_csv_export, write_year_partitioned
@@ -346,7 +346,7 @@ def alias_workbook_ingest(spark, folder, out: str | None = None) -> DataFrame:
     root = out or shared_scratch(spark, "alias_workbooks")
     parsed = parse_workbooks(tables(spark, folder).alias_workbooks).persist(StorageLevel.MEMORY_AND_DISK)
     corrections, quarantine = split_workbook_rows(parsed)
-    result = corrections.checkpoint()
+    result = checkpointed(corrections)
     append_new_corrections(result, f"{root}/aliases")
     quarantine.write.mode("append").parquet(f"{root}/quarantine")
     parsed.unpersist()

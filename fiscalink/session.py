@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; applied only where the session has no value of its own.
 JOB_DEFAULTS = {
@@ -39,3 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, computed once.
+
+    A reliable checkpoint cuts the lineage (a lost executor re-reads the files instead
+    of recomputing the plan). The frame is cached while it is counted and written, so
+    the checkpoint does not run the plan a second time."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

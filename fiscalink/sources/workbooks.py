@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from fiscalink.session import checkpointed
+
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -145,4 +147,4 @@ def append_new_corrections(corrections: DataFrame, table_path: str) -> None:
     except AnalysisException:
         pass
     # Materialised first, so the table is not read while it is appended to.
-    corrections.checkpoint().write.mode("append").parquet(table_path)
+    checkpointed(corrections).write.mode("append").parquet(table_path)

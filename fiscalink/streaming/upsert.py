@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 
 from fiscalink.operators.manifest import CURRENT_COLUMNS
 from fiscalink.operators.relational import join_keys
+from fiscalink.session import checkpointed
 from fiscalink.sources.tables import superseded_file_ids
 
 LOG_SUFFIX = "_loaded_files"
@@ -70,7 +71,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_p
     merged = merged.join(superseded, "file_id", "left_anti")
     merged = merged.dropDuplicates(["file_id", "line_no"])
     # Materialise in the shared checkpoint folder before replacing the partitions it was read from.
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
