@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import AUTONOMOUS, BANNER, MUNI, blank_to_null, name_prefix
@@ -35,7 +35,10 @@ def code_pools(snapshot: DataFrame) -> DataFrame:
     municipal (province names a municipality), then nothing for a missing province or
     county, autonomous (county ends 自治县), banner (ends 旗), homonym ((province,
     county) repeats among codes not yet pooled), lookalike ((province, city prefix,
-    county prefix) repeats among codes still not pooled), plain."""
+    county prefix) repeats among codes still not pooled), plain.
+
+    Repeat counts are map-side-combined aggregates over the candidate codes only,
+    joined back, so no key, however common, is counted in a single task."""
     prov, county, city = F.col("province"), F.col("county"), F.col("city")
     muni = F.coalesce(prov.rlike(MUNI), F.lit(False))
     early = (
@@ -45,21 +48,21 @@ def code_pools(snapshot: DataFrame) -> DataFrame:
         .when(county.rlike(BANNER), F.lit("banner"))
         .otherwise(F.lit("rest"))
     )
-    df = snapshot.withColumn("_early", early)
-    rest = F.coalesce(F.col("_early") == "rest", F.lit(False))
-    n_same = F.sum(F.when(rest, 1)).over(Window.partitionBy("year", "province", "county"))
-    df = df.withColumn("_homonym", rest & (n_same > 1))
-    rest2 = rest & ~F.col("_homonym")
-    df = df.withColumns({"_c2": name_prefix(city), "_k2": name_prefix(county)})
-    n_look = F.sum(F.when(rest2, 1)).over(Window.partitionBy("year", "province", "_c2", "_k2"))
-    pool = (
-        F.when(F.col("_early").isNull(), F.lit(None).cast("string"))
-        .when(~rest, F.col("_early"))
-        .when(F.col("_homonym"), F.lit("homonym"))
-        .when(n_look > 1, F.lit("lookalike"))
-        .otherwise(F.lit("plain"))
-    )
-    return df.withColumn("pool", pool).drop("_early", "_homonym", "_c2", "_k2")
+    df = snapshot.withColumns({"_early": early, "_c2": name_prefix(city), "_k2": name_prefix(county)})
+    is_rest = F.coalesce(F.col("_early") == "rest", F.lit(False))
+    settled = df.where(~is_rest).withColumn("pool", F.col("_early"))
+    rest = df.where(is_rest)
+    same = ["year", "province", "county"]
+    n_same = rest.groupBy(*same).agg(F.count(F.lit(1)).alias("_n_same"))
+    rest = join_keys(rest, n_same, same, "inner", null_safe=False)
+    homonym = rest.where(F.col("_n_same") > 1).withColumn("pool", F.lit("homonym"))
+    rest2 = rest.where(F.col("_n_same") == 1)
+    alike = ["year", "province", "_c2", "_k2"]
+    n_alike = rest2.groupBy(*alike).agg(F.count(F.lit(1)).alias("_n_alike"))
+    rest2 = join_keys(rest2, n_alike, alike, "inner", null_safe=["_c2"])
+    rest2 = rest2.withColumn("pool", F.when(F.col("_n_alike") > 1, F.lit("lookalike")).otherwise(F.lit("plain")))
+    cols = [*snapshot.columns, "pool"]
+    return settled.select(*cols).unionByName(homonym.select(*cols)).unionByName(rest2.select(*cols))
 
 
 def province_lookup(codes: DataFrame, by_year: bool = True) -> DataFrame:
@@ -88,24 +91,26 @@ def canonical_province(rows: DataFrame, codes: DataFrame, by_year: bool = True)
 
 def code_occurrence_split(snapshot_with_repeats: DataFrame) -> DataFrame:
     """Split codes into first and later occurrences of each county name nationwide,
-    in (code, county nulls first) order; flag autonomous and banner names among firsts."""
-    order = [
-        F.col("code").asc(),
-        F.col("county").asc_nulls_first(),
-        F.col("province").asc_nulls_first(),
-        F.col("prov_code").asc(),
-        F.col("city").asc_nulls_first(),
-    ]
-    first = F.row_number().over(Window.partitionBy("county").orderBy(*order)) == 1
-    df = snapshot_with_repeats.withColumn("_first", first)
-    county = F.col("county")
+    in (code, county nulls first) order; flag autonomous and banner names among firsts.
+
+    Exact copies are counted once per distinct row; the smallest row of each county (in
+    that order, then province, prov_code and city) gives one first occurrence and its
+    other copies, like every other row of the county, are later ones. Both steps are
+    aggregates, so a county name shared by many codes, or the missing name, is no hot
+    window partition."""
+    cols = ["code", "province", "prov_code", "city", "county"]
+    order = F.struct("code", "county", "province", "prov_code", "city")
+    rows = snapshot_with_repeats.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = rows.groupBy("county").agg(F.min(order).alias("_first"))
+    rows = join_keys(rows, firsts, ["county"], "left", null_safe=True)
+    is_first = order == F.col("_first")
+    later = F.array_repeat(F.lit("later"), (F.col("_copies") - F.when(is_first, 1).otherwise(0)).cast("int"))
+    labels = F.when(is_first, F.concat(F.array(F.lit("first")), later)).otherwise(later)
+    df = rows.select(*cols, F.explode(labels).alias("occurrence"))
+    first, county = F.col("occurrence") == "first", F.col("county")
     return df.select(
-        "code",
-        "province",
-        "prov_code",
-        "city",
-        "county",
-        F.when(F.col("_first"), F.lit("first")).otherwise(F.lit("later")).alias("occurrence"),
-        (F.col("_first") & F.coalesce(county.contains("自治县"), F.lit(False))).alias("autonomous"),
-        (F.col("_first") & F.coalesce(county.contains("旗"), F.lit(False))).alias("banner"),
+        *cols,
+        "occurrence",
+        (first & F.coalesce(county.contains("自治县"), F.lit(False))).alias("autonomous"),
+        (first & F.coalesce(county.contains("旗"), F.lit(False))).alias("banner"),
     )

@@ -68,9 +68,11 @@ def repeated_rows(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> D
 
     Counts are computed with a map-side-combined aggregate and joined back null-safely,
     so a hot key (for instance the missing code of all unlinked rows) never lands in a
-    single window partition."""
+    single window partition. Counting the groups runs a job."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
-    return join_keys(df, counts, list(keys), "inner", null_safe=True)
+    # One row per repeated key: shipped whole when its row count allows, else a shuffled
+    # join whose hot partition adaptive execution splits.
+    return join_keys(df, broadcast_if_small(counts), list(keys), "inner", null_safe=True)
 
 
 def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:

@@ -31,7 +31,7 @@ from fiscalink.operators.hierarchy import (
 )
 from fiscalink.operators.linkage import LINKED_COLUMNS, link_counties
 from fiscalink.operators.ordered import BLK
-from fiscalink.operators.relational import join_keys, union_all_by_name
+from fiscalink.operators.relational import broadcast_if_small, join_keys, union_all_by_name
 from fiscalink.sources.tables import Tables, layout_years
 
 COUNTY_INPUT = [
@@ -95,7 +95,9 @@ def alias_application(levels: DataFrame, aliases: DataFrame) -> DataFrame:
     """Layout C: typed rows paired with every correction of their cleaned name (nulls
     equal); ``target`` is the correction, else the name; county rows only."""
     typed = levels.where(F.col("county_type").isNotNull()).select(*COUNTY_INPUT)
-    corr = aliases.select("name", F.col("county").alias("_a_county"))
+    # Corrections are a small dimension; shipped whole (after a row-count check) so that
+    # a name shared by many ledger rows, the missing name included, is no hot partition.
+    corr = broadcast_if_small(aliases.select("name", F.col("county").alias("_a_county")))
     paired = join_keys(typed, corr, ["name"], "left", null_safe=True)
     paired = paired.withColumn("target", F.coalesce(F.col("_a_county"), F.col("name"))).drop("_a_county")
     return paired.where(F.col("county_type").isin(3, 4))
