@@ -139,3 +139,19 @@ def split_parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = lines.where(F.col("reason").isNull()).select("year", *OUTPUT_COLUMNS)
     quarantine = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "text")
     return rows, quarantine
+
+
+def read_ledger_csv_files(spark, path: str, manifest: DataFrame) -> DataFrame:
+    """Every data line of the ledger CSV files under ``path``, parsed as
+    :func:`parse_ledger_lines` does, with file id, layout and encoding looked up in the
+    manifest by file name. Files the manifest does not list are skipped.
+
+    Spark's binary-file source reads each file whole, so line order within a file is
+    exact however the cluster splits the folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "path", "content"
+    )
+    ids = manifest.select("file_id", "file_name")
+    raw = files.join(ids, "file_name", "inner").select("file_id", "path", "content")
+    return parse_ledger_lines(raw, manifest)

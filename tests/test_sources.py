@@ -115,3 +115,22 @@ def test_csv_export_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     text = "".join(r.value for r in spark.read.text(path).collect())
     assert "county_type" in text and "4.0" not in text and ",NA," in text
+
+
+def test_csv_files_on_disk_read_in_order(spark, scratch):
+    # Made-up GB2312 ledger file written to disk, plus a file the manifest does not list.
+    lines = ["province,city,name,county_type,revenue,expenditure"]
+    lines += [f"NA,NA,东湖{i}县,4,{i},{i}" for i in range(1, 2001)]
+    with open(f"{scratch}/ledger2003_a.csv", "wb") as fh:
+        fh.write(("\r\n".join(lines) + "\r\n").encode("gb2312"))
+    with open(f"{scratch}/unlisted.csv", "wb") as fh:
+        fh.write(b"a,b\n1,2\n")
+    from fiscalink.sources.ledger_csv import read_ledger_csv_files, split_parsed_lines
+
+    manifest = spark.createDataFrame(
+        [(5, 2003, "B", "GB2312", "ledger2003_a.csv")], "file_id bigint, year int, layout string, encoding string, file_name string"
+    )
+    rows, quarantine = split_parsed_lines(read_ledger_csv_files(spark, scratch, manifest))
+    got = sorted((r.line_no, r.name, r.revenue) for r in rows.collect())
+    assert got == [(i, f"东湖{i}县", float(i)) for i in range(1, 2001)]
+    assert quarantine.count() == 0
