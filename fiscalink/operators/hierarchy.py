@@ -34,9 +34,8 @@ from fiscalink.operators.ordered import (
     BLK,
     DEFAULT_BLOCK_LINES,
     cyclic_label,
-    distinct_lines,
+    line_blocks,
     order_pass,
-    with_line_blocks,
 )
 from fiscalink.sources.tables import current_rows
 
@@ -75,14 +74,13 @@ def blocked_current_ledger(
     years: Sequence[int] | None,
     block_lines: int = DEFAULT_BLOCK_LINES,
 ) -> DataFrame:
-    """Current lines (files nobody supersedes) of ``years``, each (file_id, line_no) once,
-    blocked for the order-dependent operators."""
+    """Current lines (files nobody supersedes) of ``years``, tagged with their block for
+    the order-dependent operators, which also drop copies of a line."""
     rows = ledger if years is None else ledger.where(F.col("year").isin(list(years)))
-    # Not materialised: the block summaries and the row windows both read the same
-    # (file_id, _blk) exchange, which Spark computes once and reuses, and every later
-    # window keeps that partitioning. A checkpoint here would write the ledger again and
-    # forget the partitioning, costing a second shuffle.
-    return distinct_lines(with_line_blocks(current_rows(rows, files), block_lines))
+    # Tagged only: the order pass aggregates its block summary before shuffling and then
+    # shuffles the lines once by (file_id, _blk), dropping copies in place; every later
+    # window keeps that partitioning.
+    return line_blocks(current_rows(rows, files), block_lines)
 
 
 def _clean_and_fill(df: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ def prepare_layout_a(blocked: DataFrame) -> DataFrame:
 def province_summary_a(prepared: DataFrame) -> DataFrame:
     """Provincial summary rows of layout A, labelled A, B, C, A, ... in file order per year."""
     rows = prepared.where(F.col("_summary"))
-    rows = order_pass(rows, id_col="_pos")
+    rows = order_pass(rows, id_col="_pos", co_locate=False)
     return rows.select(
         "year",
         "file_id",

@@ -5,11 +5,11 @@ A ledger file's meaning lives in its line order, so these operators need an expl
 order, ``(file_id, line_no)``. A plain window ordered over a whole file or year would
 send all of its rows to one task. Instead every file is cut into blocks of
 ``block_lines`` consecutive lines (``_blk``) and rows are hash-partitioned by
-``(file_id, _blk)``; a tiny per-block summary (row count and last non-null values)
-is windowed to give each block its id offset and the values carried in from the
-blocks above it. Every row-level window and aggregate afterwards partitions by a
-superset of ``(file_id, _blk)``, so the ledger is shuffled once, however large a
-single file or province is.
+``(file_id, _blk)``; a tiny per-block summary (distinct line count and last non-null
+values), aggregated before the shuffle, is windowed to give each block its id offset
+and the values carried in from the blocks above it. Every row-level window and
+aggregate afterwards partitions by a superset of ``(file_id, _blk)``, so the ledger
+rows are shuffled once, however large a single file or province is.
 """
 
 from __future__ import annotations
@@ -25,10 +25,21 @@ BLK = "_blk"
 DEFAULT_BLOCK_LINES = 1 << 18
 
 
+def line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Tag each line with its block of ``block_lines`` consecutive lines (no shuffle)."""
+    blk = F.floor((F.col("line_no") - F.lit(1)) / F.lit(block_lines)).cast("long")
+    return df.withColumn(BLK, blk)
+
+
+def co_locate_blocks(df: DataFrame) -> DataFrame:
+    """Hash-partition tagged lines by (file_id, block) and keep each (file_id, line_no)
+    once (copies of a line are identical rows); the de-duplication runs in place."""
+    return df.repartition("file_id", BLK).dropDuplicates(["file_id", BLK, "line_no"])
+
+
 def with_line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Tag each line with its block and co-locate each block in one partition."""
-    blk = F.floor((F.col("line_no") - F.lit(1)) / F.lit(block_lines)).cast("long")
-    return df.withColumn(BLK, blk).repartition("file_id", BLK)
+    return line_blocks(df, block_lines).repartition("file_id", BLK)
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
@@ -43,26 +54,38 @@ def order_pass(
     fill: Sequence[str] = (),
     id_col: str | None = None,
     id_scope: Sequence[str] = ("year",),
+    co_locate: bool = True,
 ) -> DataFrame:
     """Fill columns down and number rows densely, in (file_id, line_no) order.
 
     ``fill``: each column takes the value of the nearest row at or above it in the same
     file whose value is non-null (columns fill independently; leading nulls stay null).
     ``id_col``: 1-based dense row number within each ``id_scope`` group, ordered by
-    file_id then line_no. The input must come from :func:`with_line_blocks`.
+    file_id then line_no. The input carries ``_blk`` (:func:`line_blocks`) and may hold
+    copies of a line; each (file_id, line_no) comes out once.
+
+    The per-block summary (distinct lines, last non-null values) is aggregated before
+    any shuffle: the values are combined map-side, and only (block, line) pairs are
+    shuffled to count distinct lines. The rows themselves are shuffled once, by
+    (file_id, block), and every window here reuses that partitioning. Pass
+    ``co_locate=False`` when the input is already co-located and free of copies (the
+    output of an earlier pass).
     """
     fill = list(fill)
     scope = list(id_scope)
     keys = scope + ["file_id", BLK]
-    aggs: list[Column] = []
+    summary = None
+    if fill:
+        lasts = []
+        for c in fill:
+            last_line = F.when(F.col(c).isNotNull(), F.col("line_no"))
+            lasts.append(F.max_by(F.col(c), last_line).alias(f"_last_{c}"))
+        summary = df.groupBy(*keys).agg(*lasts)
     if id_col:
-        aggs.append(F.count(F.lit(1)).alias("_n"))
-    for c in fill:
-        last_line = F.when(F.col(c).isNotNull(), F.col("line_no"))
-        aggs.append(F.max_by(F.col(c), last_line).alias(f"_last_{c}"))
-    if not aggs:
-        return df
-    summary = df.groupBy(*keys).agg(*aggs)
+        counts = df.groupBy(*keys).agg(F.count_distinct("line_no").alias("_n"))
+        summary = counts if summary is None else summary.join(counts, keys, "full")
+    if summary is None:
+        return df if not co_locate else co_locate_blocks(df)
     carried: list[str] = []
     if fill:
         above = Window.partitionBy("file_id").orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
@@ -73,12 +96,15 @@ def order_pass(
         before = Window.partitionBy(*scope).orderBy("file_id", BLK).rowsBetween(Window.unboundedPreceding, -1)
         summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         carried.append("_offset")
-    out = df.join(summary.select(*keys, *carried), on=keys, how="left")
-    rows = Window.partitionBy(*keys).orderBy("line_no")
-    upto = rows.rowsBetween(Window.unboundedPreceding, 0)
+    rows = co_locate_blocks(df) if co_locate else df
+    # One summary row per block, far smaller than the lines: Spark ships it whole when its
+    # measured size allows (adaptive execution sees the real size), else joins by key.
+    out = rows.join(summary.select(*keys, *carried), on=keys, how="left")
+    ordered = Window.partitionBy(*keys).orderBy("line_no")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     new_cols = {c: F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"_carry_{c}")) for c in fill}
     if id_col:
-        new_cols[id_col] = (F.row_number().over(rows) + F.col("_offset")).cast("long")
+        new_cols[id_col] = (F.row_number().over(ordered) + F.col("_offset")).cast("long")
     return out.withColumns(new_cols).drop(*carried)
 
 

@@ -18,7 +18,7 @@ from fiscalink.operators.codes import clean_code_list, code_occurrence_split, co
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
 from fiscalink.operators.manifest import current_ledger, supersede_chain
-from fiscalink.operators.ordered import BLK, distinct_lines, order_pass, with_line_blocks
+from fiscalink.operators.ordered import BLK, line_blocks, order_pass
 from fiscalink.plans import layouts as L
 from fiscalink.plans import publish as P
 from fiscalink.session import apply_job_defaults, checkpointed, shared_scratch
@@ -57,8 +57,9 @@ def _all_linked(t: Tables) -> DataFrame:
 
 
 def _blocked_all(t: Tables) -> DataFrame:
-    """Every ledger line once (all files, superseded or not), blocked for ordering."""
-    return distinct_lines(with_line_blocks(t.fiscal_ledger))
+    """Every ledger line (all files, superseded or not), tagged with its block; the order
+    pass keeps each line once."""
+    return line_blocks(t.fiscal_ledger)
 
 
 # ---------------------------------------------------------------- cleaning steps
