@@ -134,3 +134,63 @@ def test_csv_files_on_disk_read_in_order(spark, scratch):
     got = sorted((r.line_no, r.name, r.revenue) for r in rows.collect())
     assert got == [(i, f"东湖{i}县", float(i)) for i in range(1, 2001)]
     assert quarantine.count() == 0
+
+
+def _python_parse(content: bytes, layout: str, encoding: str):
+    """A plain-Python reading of one delivered file, line by line, with the csv module."""
+    import csv
+    import math
+
+    text = content.decode("gb2312" if encoding == "GB2312" else "utf-8", errors="replace")
+    lines = text.split("\n")
+    if lines and lines[-1] == "":
+        lines = lines[:-1]
+    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+    skip = 1 if layout == "A" else 0
+    width = 7 if layout == "A" else 6
+    rows, bad = {}, set()
+
+    def cell(v):
+        v = v.strip(" \t\n\r\f\v")
+        return None if v in ("", "NA") else v
+
+    def number(v):
+        try:
+            return float(v) if v is not None else None
+        except ValueError:
+            return None
+
+    for i, line in enumerate(lines[skip + 1 :], start=1):
+        cells = next(csv.reader([line]))
+        if len(cells) != width:
+            bad.add(i)
+            continue
+        cells = [cell(c) for c in cells]
+        source_id = None
+        if layout == "A":
+            source_id = int(number(cells[0])) if number(cells[0]) is not None else None
+            cells = cells[1:]
+        ct = number(cells[3])
+        ct = int(ct) if ct is not None and not math.isnan(ct) and ct == int(ct) else None
+        rows[i] = (source_id, cells[0], cells[1], cells[2], ct, number(cells[4]), number(cells[5]))
+    return rows, bad
+
+
+def test_csv_ingest_equals_python_reading(spark, data_dir):
+    from fiscalink.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.1")
+    rows, quarantine = parse_ledger_csv(t.ledger_csv, t.ledger_files)
+    manifest = {r.file_id: (r.layout, r.encoding) for r in t.ledger_files.collect()}
+    expected, expected_bad = {}, set()
+    for f in t.ledger_csv.collect():
+        layout, encoding = manifest[f.file_id]
+        parsed, bad = _python_parse(bytes(f.content), layout, encoding)
+        expected.update({(f.file_id, i): v for i, v in parsed.items()})
+        expected_bad |= {(f.file_id, i) for i in bad}
+    got = {
+        (r.file_id, r.line_no): (r.source_id, r.province, r.city, r.name, r.county_type, r.revenue, r.expenditure)
+        for r in rows.collect()
+    }
+    assert got == expected
+    assert {(r.file_id, r.line_no) for r in quarantine.collect()} == expected_bad
