@@ -1,4 +1,5 @@
-"""Manifest jobs: supersession chains, current rows and reconciliation."""
+"""Manifest jobs: supersession chains, current rows and reconciliation, on small
+made-up manifests and ledger lines."""
 
 import datetime
 
