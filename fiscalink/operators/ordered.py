@@ -65,8 +65,8 @@ def order_pass(
     copies of a line; each (file_id, line_no) comes out once.
 
     The per-block summary (distinct lines, last non-null values) is aggregated before
-    any shuffle: the values are combined map-side, and only (block, line) pairs are
-    shuffled to count distinct lines. The rows themselves are shuffled once, by
+    any shuffle: only (block, line) pairs with the partial last values, null on most
+    lines, are shuffled to count distinct lines. The rows themselves are shuffled once, by
     (file_id, block), and every window here reuses that partitioning. Pass
     ``co_locate=False`` when the input is already co-located and free of copies (the
     output of an earlier pass).
@@ -74,18 +74,15 @@ def order_pass(
     fill = list(fill)
     scope = list(id_scope)
     keys = scope + ["file_id", BLK]
-    summary = None
-    if fill:
-        lasts = []
-        for c in fill:
-            last_line = F.when(F.col(c).isNotNull(), F.col("line_no"))
-            lasts.append(F.max_by(F.col(c), last_line).alias(f"_last_{c}"))
-        summary = df.groupBy(*keys).agg(*lasts)
+    aggs: list[Column] = []
     if id_col:
-        counts = df.groupBy(*keys).agg(F.count_distinct("line_no").alias("_n"))
-        summary = counts if summary is None else summary.join(counts, keys, "full")
-    if summary is None:
+        aggs.append(F.count_distinct("line_no").alias("_n"))
+    for c in fill:
+        last_line = F.when(F.col(c).isNotNull(), F.col("line_no"))
+        aggs.append(F.max_by(F.col(c), last_line).alias(f"_last_{c}"))
+    if not aggs:
         return df if not co_locate else co_locate_blocks(df)
+    summary = df.groupBy(*keys).agg(*aggs)
     carried: list[str] = []
     if fill:
         above = Window.partitionBy("file_id").orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
