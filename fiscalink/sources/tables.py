@@ -22,9 +22,14 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """The table as a DataFrame; its files are listed and its schema read once per
+        ``Tables`` (the data itself is read by each job that uses it)."""
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
