@@ -146,9 +146,12 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     rows = county_rows if layout == "C" else county_rows.withColumn("target", F.col("name"))
     rows = rows.withColumn("_muni", F.coalesce(F.col("province").rlike(MUNI), F.lit(False)))
 
+    # The distinct keys of rules 1-5, de-duplicated in one pass and stored once; each
+    # rule's probe ships its slice.
+    hit_keys = checkpointed(lookup.where(F.col("stage").between(1, 5)).select("stage", *KEY).distinct())
     hit_cols = []
     for s in range(1, 6):
-        keys = bounded(lookup.where(F.col("stage") == s).select(*KEY).distinct().withColumn(f"_hit{s}", F.lit(True)))
+        keys = bounded(hit_keys.where(F.col("stage") == s).drop("stage").withColumn(f"_hit{s}", F.lit(True)))
         ka, kb = _ledger_key(s, layout)
         rows = rows.withColumns({"_ka": ka, "_kb": kb})
         rows = join_keys(rows, keys, KEY, "left", null_safe=["_ka", "_kb"])
