@@ -274,3 +274,28 @@ def all_years_tables(t: Tables, on_alias_conflict: str = "proceed") -> dict[str,
     province = [p.withColumn("county_type", F.col("county_type").cast("string")) for p in province]
     out = {"province": province, "city": city, "county": county}
     return {k: union_all_by_name(v) for k, v in out.items() if v}
+
+
+# ---------------------------------------------------------------- panel
+
+
+def county_panel(linked_bc: DataFrame, linked_d: DataFrame) -> DataFrame:
+    """One row per (year, code) carried by any linked ledger row: the number of distinct
+    ledger lines linked to the code, how many of them are also linked to another code
+    (their money then counts for each), and the revenue and expenditure they sum to.
+
+    ``linked_bc``: linked county rows of layouts B and C (copies of a ledger row linked to
+    the same code count once); ``linked_d``: the layout-D linked table."""
+    cols = ["year", "code", "file_id", "line_no", "revenue", "expenditure"]
+    bc = linked_bc.where(F.col("id_fiscal").isNotNull() & F.col("code").isNotNull()).select(*cols).distinct()
+    d = linked_d.where(F.col("file_id").isNotNull() & F.col("code").isNotNull()).select(*cols)
+    rows = bc.unionByName(d)
+    line = ["year", "file_id", "line_no"]
+    codes_per_line = rows.groupBy(*line).agg(F.count_distinct("code").alias("_codes"))
+    rows = join_keys(rows, codes_per_line, line, "inner", null_safe=False)
+    return rows.groupBy("year", "code").agg(
+        F.count(F.lit(1)).alias("ledger_rows"),
+        F.count(F.when(F.col("_codes") > 1, 1)).alias("shared_rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("expenditure").alias("expenditure"),
+    )

@@ -392,3 +392,15 @@ def all_years_run(spark, folder, out: str | None = None) -> DataFrame:
     for f in frames[1:]:
         out_df = out_df.unionByName(f)
     return out_df.select("dataset", "year", F.col("count").alias("rows"))
+
+
+def linked_county_panel(spark, folder) -> DataFrame:
+    """Per code and year, across every layout-B, C and D year: linked ledger lines,
+    lines shared with another code, and their revenue and expenditure."""
+    t = tables(spark, folder)
+    d_years = layout_years(t.ledger_files, "D")
+    linked_d = L.run_d(t, d_years)["linked"] if d_years else None
+    linked_bc = _all_linked(t)
+    if linked_d is None:
+        linked_d = linked_bc.select("year", "code", "file_id", "line_no", "revenue", "expenditure").limit(0)
+    return L.county_panel(linked_bc, linked_d)

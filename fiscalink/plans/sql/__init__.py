@@ -205,3 +205,10 @@ def homonym_county_rows_a(year: int) -> str:
         "AND o.province IS NOT DISTINCT FROM p.province AND o.prov_code IS NOT DISTINCT FROM p.prov_code "
         "AND o.city IS NOT DISTINCT FROM p.city AND o.county IS NOT DISTINCT FROM p.name",
     )
+
+
+def county_panel() -> str:
+    d = plain("codes_with_detail_lines", year=0).replace("year = 0", "year IN (SELECT year FROM ledger_files WHERE layout = 'D')")
+    linked_rows = _all_linked()[1:-1]
+    text = _text("county_panel")
+    return text.replace("{linked}", linked_rows).replace("{layout_d}", d)

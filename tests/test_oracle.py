@@ -57,6 +57,7 @@ PAIRS = {
     "match_stage_counts": (Q.match_stage_counts, S.stage_counts),
     "unlinked_county_rows": (Q.unlinked_county_rows, S.unlinked_rows),
     "codes_without_ledger_row": (Q.codes_without_ledger_row, S.unused_codes),
+    "linked_county_panel": (Q.linked_county_panel, S.county_panel),
 }
 
 
