@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import AUTONOMOUS, BANNER, MUNI, blank_to_null, name_prefix
@@ -114,3 +114,24 @@ def code_occurrence_split(snapshot_with_repeats: DataFrame) -> DataFrame:
         (first & F.coalesce(county.contains("自治县"), F.lit(False))).alias("autonomous"),
         (first & F.coalesce(county.contains("旗"), F.lit(False))).alias("banner"),
     )
+
+
+def code_renames(codes: DataFrame) -> DataFrame:
+    """Codes whose county names change from one snapshot of the code to the next.
+
+    Per (code, year): the sorted distinct non-null county names (after trimming, as in
+    :func:`clean_code_list`) and the province. One row per (code, year) whose names
+    differ from the code's previous snapshot year, with both years and both name lists.
+    The names are aggregated first, so the window over a code's snapshots holds at most
+    one row per year."""
+    clean = clean_code_list(codes)
+    snaps = clean.groupBy("code", "year").agg(
+        F.sort_array(F.collect_set("county")).alias("counties"),
+        F.min("province").alias("province"),
+    )
+    history = Window.partitionBy("code").orderBy("year")
+    snaps = snaps.withColumns(
+        {"prev_year": F.lag("year").over(history), "prev_counties": F.lag("counties").over(history)}
+    )
+    changed = F.col("prev_year").isNotNull() & (F.col("prev_counties") != F.col("counties"))
+    return snaps.where(changed).select("code", "province", "prev_year", "year", "prev_counties", "counties")

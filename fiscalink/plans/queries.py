@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fiscalink.functions.names import keep_han
 from fiscalink.operators import audit
+from fiscalink.operators import codes as codes_ops
 from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
@@ -404,3 +405,8 @@ def linked_county_panel(spark, folder) -> DataFrame:
     if linked_d is None:
         linked_d = linked_bc.select("year", "code", "file_id", "line_no", "revenue", "expenditure").limit(0)
     return L.county_panel(linked_bc, linked_d)
+
+
+def code_renames(spark, folder) -> DataFrame:
+    """Codes whose county names change between the code's yearly snapshots."""
+    return codes_ops.code_renames(tables(spark, folder).admin_codes)

@@ -58,6 +58,7 @@ PAIRS = {
     "unlinked_county_rows": (Q.unlinked_county_rows, S.unlinked_rows),
     "codes_without_ledger_row": (Q.codes_without_ledger_row, S.unused_codes),
     "linked_county_panel": (Q.linked_county_panel, S.county_panel),
+    "code_renames": (Q.code_renames, lambda: S.plain("renamed_codes")),
 }
 
 
