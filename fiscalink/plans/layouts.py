@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,23 +108,28 @@ def county_rows_c(levels: DataFrame, aliases: DataFrame, codes: DataFrame) -> Da
     return canonical_province(alias_application(levels, aliases), codes)
 
 
-def run_b(t: Tables, years: Sequence[int], on_alias_conflict: str = "raise") -> DataFrame:
+def run_b(
+    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None
+) -> DataFrame:
     """Layout B: hierarchy, levels, province resolution and the seven rules, with the
-    corrections applied in the last rule. Returns the linked county rows."""
+    corrections applied in the last rule. Returns the linked county rows. ``levels``:
+    the levelled rows of ``years`` when the caller already holds them."""
     aliases = t.name_aliases
     check_aliases(aliases, on_alias_conflict)
     codes = code_snapshot(t.admin_codes, years)
-    rows = county_rows_b(levels_b(t, years), codes)
+    rows = county_rows_b(levels if levels is not None else levels_b(t, years), codes)
     return link_counties(rows, code_pools(codes), aliases, "B")
 
 
-def run_c(t: Tables, years: Sequence[int], on_alias_conflict: str = "raise") -> DataFrame:
+def run_c(
+    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None
+) -> DataFrame:
     """Layout C: as layout B, but corrections are applied first and the last rule
     requires the full city to agree."""
     aliases = t.name_aliases
     check_aliases(aliases, on_alias_conflict)
     codes = code_snapshot(t.admin_codes, years)
-    rows = county_rows_c(levels_c(t, years), aliases, codes)
+    rows = county_rows_c(levels if levels is not None else levels_c(t, years), aliases, codes)
     return link_counties(rows, code_pools(codes), aliases, "C")
 
 
@@ -244,13 +250,16 @@ def clean_names(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- all years
 
 
-def all_years_tables(t: Tables, on_alias_conflict: str = "proceed") -> dict[str, DataFrame]:
+def all_years_tables(t: Tables, on_alias_conflict: str = "proceed") -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """Province, city and county tables of every ledger year, each layout handled by its
     own job, aligned by column name and tagged with the layout. One Spark job per table
-    covers all years; ``year`` is the partition column of each."""
+    covers all years; ``year`` is the partition column of each.
+
+    Also returns the frames persisted for the level and linkage steps to share (the
+    levelled B and C rows); unpersist them once the tables are written."""
     files = t.ledger_files
     years = {k: layout_years(files, k) for k in "ABCD"}
-    province, city, county = [], [], []
+    province, city, county, cached = [], [], [], []
 
     def tag(df: DataFrame, layout: str) -> DataFrame:
         return df.withColumn("layout", F.lit(layout))
@@ -261,19 +270,21 @@ def all_years_tables(t: Tables, on_alias_conflict: str = "proceed") -> dict[str,
         city.append(tag(a["levels"].where(F.col("level") == "city").drop("level"), "A"))
         county.append(tag(a["levels"].where(F.col("level") == "county").drop("level"), "A"))
     if years["B"]:
-        lv = levels_b(t, years["B"])
+        lv = levels_b(t, years["B"]).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(lv)
         province.append(tag(lv.where(F.col("level") == "province").select(*LEDGER_COLUMNS), "B"))
         city.append(tag(lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS), "B"))
-        county.append(tag(linked_public(run_b(t, years["B"], on_alias_conflict)), "B"))
+        county.append(tag(linked_public(run_b(t, years["B"], on_alias_conflict, lv)), "B"))
     if years["C"]:
-        lv = levels_c(t, years["C"])
+        lv = levels_c(t, years["C"]).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(lv)
         city.append(tag(lv.where(F.col("level") == "city").select(*LEDGER_COLUMNS), "C"))
-        county.append(tag(linked_public(run_c(t, years["C"], on_alias_conflict)), "C"))
+        county.append(tag(linked_public(run_c(t, years["C"], on_alias_conflict, lv)), "C"))
     if years["D"]:
         county.append(tag(run_d(t, years["D"])["linked"], "D"))
     province = [p.withColumn("county_type", F.col("county_type").cast("string")) for p in province]
     out = {"province": province, "city": city, "county": county}
-    return {k: union_all_by_name(v) for k, v in out.items() if v}
+    return {k: union_all_by_name(v) for k, v in out.items() if v}, cached
 
 
 # ---------------------------------------------------------------- panel

@@ -382,9 +382,11 @@ def all_years_run(spark, folder, out: str | None = None) -> DataFrame:
     county datasets under ``out``; returns the row count per dataset and year."""
     t = tables(spark, folder)
     root = out or shared_scratch(spark, "fiscal_tables")
-    datasets = L.all_years_tables(t)
+    datasets, cached = L.all_years_tables(t)
     for level, df in datasets.items():
         write_year_partitioned(df, f"{root}/{level}")
+    for df in cached:
+        df.unpersist()
     frames = [
         spark.read.parquet(f"{root}/{level}").groupBy("year").count().withColumn("dataset", F.lit(level))
         for level in datasets

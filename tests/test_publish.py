@@ -73,3 +73,28 @@ def test_csv_ingest_writes_rows_and_quarantine(spark, data_dir, scratch):
     assert n > 0
     assert os.path.isdir(f"{scratch}/quarantine")
     assert rows.select("file_id", "line_no").distinct().count() == n
+
+
+def test_all_years_counts_equal_per_layout_sql(spark, data_dir, scratch):
+    import duckdb
+
+    from fiscalink.plans import sql as S
+    from fiscalink.sources.tables import TABLE_NAMES
+
+    folder = f"{data_dir}/sf0.01"
+    got = {(r.dataset, r.year): r.rows for r in Q.all_years_run(spark, folder, out=scratch).collect()}
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+
+    def counts(sql):
+        return dict(con.execute(f"SELECT year, count(*) FROM ({sql}) GROUP BY year").fetchall())
+
+    for layout in ("B", "C"):
+        for year, n in counts(S.linked_counties(layout)).items():
+            assert got[("county", year)] == n
+    for year, n in counts(S.ledger_levels("B", None, "province")).items():
+        assert got[("province", year)] == n
+    for layout in ("B", "C"):
+        for year, n in counts(S.ledger_levels(layout, None, "city")).items():
+            assert got[("city", year)] == n
