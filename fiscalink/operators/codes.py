@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import AUTONOMOUS, BANNER, MUNI, blank_to_null, name_prefix
-from fiscalink.operators.relational import join_keys
+from fiscalink.operators.relational import broadcast_if_small, join_keys
 
 CODE_COLUMNS = ["code", "year", "province", "prov_code", "city", "county"]
 POOLS = ["municipal", "autonomous", "banner", "homonym", "lookalike", "plain"]
@@ -83,7 +83,9 @@ def canonical_province(rows: DataFrame, codes: DataFrame, by_year: bool = True)
 
     Rows with no such province (or a null one) are dropped; a prefix shared by two
     provinces yields one row per province. ``by_year`` limits the lookup to the row's year."""
-    lookup = province_lookup(codes, by_year)
+    # One row per province (and year): shipped whole after a row-count check, so the
+    # ledger side is never shuffled for it.
+    lookup = broadcast_if_small(province_lookup(codes, by_year))
     keys = (["year"] if by_year else []) + ["_p2"]
     r = rows.withColumn("_p2", name_prefix(F.col("province"))).drop("province")
     return join_keys(r, lookup, keys, "inner", null_safe=False).drop("_p2")

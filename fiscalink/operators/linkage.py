@@ -163,7 +163,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     rows = rows.withColumn("stage", first_hit.otherwise(F.lit(6)))
     # A row id can have several copies (a province prefix shared by two provinces, or
     # several corrections in layout C); a rule that matches any copy claims the id.
-    per_id = Window.partitionBy("file_id", BLK, "id_fiscal")
+    per_id = Window.partitionBy("year", "file_id", BLK, "id_fiscal")
     winner = F.min(F.when(~F.col("_muni"), F.col("stage"))).over(per_id)
     rows = rows.withColumn("_win", winner)
     rows = rows.where(F.col("_muni") | (F.col("stage") == F.col("_win")))

@@ -5,7 +5,7 @@ A ledger file's meaning lives in its line order, so these operators need an expl
 order, ``(file_id, line_no)``. A plain window ordered over a whole file or year would
 send all of its rows to one task. Instead every file is cut into blocks of
 ``block_lines`` consecutive lines (``_blk``) and rows are hash-partitioned by
-``(file_id, _blk)``; a tiny per-block summary (distinct line count and last non-null
+``(file_id, _blk)`` (with the year when ids are numbered per year); a tiny per-block summary (distinct line count and last non-null
 values), aggregated before the shuffle, is windowed to give each block its id offset
 and the values carried in from the blocks above it. Every row-level window and
 aggregate afterwards partitions by a superset of ``(file_id, _blk)``, so the ledger
@@ -31,10 +31,12 @@ def line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFr
     return df.withColumn(BLK, blk)
 
 
-def co_locate_blocks(df: DataFrame) -> DataFrame:
-    """Hash-partition tagged lines by (file_id, block) and keep each (file_id, line_no)
+def co_locate_blocks(df: DataFrame, keys: Sequence[str] = ("file_id", BLK)) -> DataFrame:
+    """Hash-partition tagged lines by ``keys`` (file_id, block and optionally columns
+    that are constant within a file, such as year) and keep each (file_id, line_no)
     once (copies of a line are identical rows); the de-duplication runs in place."""
-    return df.repartition("file_id", BLK).dropDuplicates(["file_id", BLK, "line_no"])
+    keys = list(keys)
+    return df.repartition(*keys).dropDuplicates([*keys, "line_no"])
 
 
 def with_line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -81,7 +83,7 @@ def order_pass(
         last_line = F.when(F.col(c).isNotNull(), F.col("line_no"))
         aggs.append(F.max_by(F.col(c), last_line).alias(f"_last_{c}"))
     if not aggs:
-        return df if not co_locate else co_locate_blocks(df)
+        return df if not co_locate else co_locate_blocks(df, keys)
     summary = df.groupBy(*keys).agg(*aggs)
     carried: list[str] = []
     if fill:
@@ -93,9 +95,10 @@ def order_pass(
         before = Window.partitionBy(*scope).orderBy("file_id", BLK).rowsBetween(Window.unboundedPreceding, -1)
         summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         carried.append("_offset")
-    rows = co_locate_blocks(df) if co_locate else df
-    # One summary row per block, far smaller than the lines: Spark ships it whole when its
-    # measured size allows (adaptive execution sees the real size), else joins by key.
+    # Rows are partitioned by exactly the summary's key, so whichever join Spark picks
+    # (the summary shipped whole when its measured size allows, else a join by key) and
+    # every window below reuse this one shuffle of the lines.
+    rows = co_locate_blocks(df, keys) if co_locate else df
     out = rows.join(summary.select(*keys, *carried), on=keys, how="left")
     ordered = Window.partitionBy(*keys).orderBy("line_no")
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
