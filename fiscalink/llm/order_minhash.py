@@ -162,10 +162,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """(doc_id, class_id) for every row: class_id is the smallest id of the documents that a
     chain of similar texts connects, the row's own id if there is no other.
 
-    Equal texts are one text from the start. Each text that shares a sketch with others is
-    aligned with the one of smallest id; texts that still lie in different classes and share
-    a sketch are then aligned with each other, so no link between classes is lost and large
-    groups of near copies cost one alignment each. A null text is an empty one. Texts
+    Equal texts are one text from the start. Of the texts that share a sketch, the one that
+    shares most sketches with others is aligned with the rest; those left outside its class
+    are then aligned with the next such text. Up to three texts of a sketch thus all meet,
+    and a large group costs two alignments for each text and sketch at most, never one for
+    each pair. A text that is similar only to others at a large group's edge can stay apart.
+    A null text is an empty one. Texts
     without words are alike only if they are equal. Rows that repeat an id count as one
     document; a row without an id has no class (null) and joins none. Other columns of
     ``docs`` are not read."""
@@ -177,28 +179,34 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     .agg(F.min("id").alias("first")), "first-texts")
     entries = stored(sketched.join(firsts, (sketched["text_hash"] == firsts["text_hash"]) & (F.col("id") == F.col("first")))
                      .select("id", F.explode(F.array_distinct("keys")).alias("key")).distinct(), "sketch-keys")
-    shared = stored(entries.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n"))
-                    .where("n > 1"), "shared-keys")
-    stars = stored(entries.join(shared, "key").where("id <> least")
-                   .select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    wanted = stored(stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct(), "candidate-ids")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(entries.join(stored(shared, "shared-keys"), "key"), "shared-entries")
+    weight = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
+    # The text that shares most with others leads each of its keys.
+    ranked = stored(shared.join(weight, "id").select("key", "id", F.struct(-F.col("weight"), "id").alias("rank")), "ranked-keys")
+    leaders = stored(ranked.groupBy("key").agg(F.min("rank").alias("lead")).select("key", F.col("lead.id").alias("lead")), "leaders")
+    ordered = [F.least("lead", "id").alias("a"), F.greatest("lead", "id").alias("b")]
+    stars = stored(ranked.join(leaders, "key").where("id <> lead").select(*ordered).distinct(), "pairs")
+    wanted = stored(shared.select("id").distinct(), "candidate-ids")
     texts = stored(rows.where("id is not null").select("id", "text")
                    .join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     links = stored(_links(stars, texts), "links")
     classes = connected_classes(links)
 
-    # Keys whose texts still lie in several classes; a pair that was aligned needs no second look.
-    placed = stored(entries.join(shared.where("n > 2").select("key"), "key").join(
-        classes.withColumnRenamed("node", "id"), "id", "left")
-        .select("key", "id", F.coalesce("class", "id").alias("class")), "placed-keys")
-    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_keys = stored(placed.join(mixed.select("key"), "key"), "open-keys")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    rest = (x.join(y, F.expr("x.key = y.key and x.id < y.id and x.class <> y.class"))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    # What lies outside its leader's class meets the one among it that shares most, as do
+    # the texts of other classes.
+    own = classes.withColumnRenamed("node", "id")
+    placed = stored(ranked.join(leaders, "key").join(own, "id", "left").select(
+        "key", "id", "rank", "lead", F.coalesce("class", "id").alias("class")), "placed-keys")
+    heads = placed.where("id = lead").select("key", F.col("class").alias("head"))
+    apart = stored(placed.join(stored(heads, "heads"), "key").where("class <> head"), "apart")
+    seconds = stored(apart.groupBy("key").agg(F.min(F.struct("rank", "class")).alias("x"))
+                     .select("key", F.col("x.rank.id").alias("second"), F.col("x.class").alias("its")), "seconds")
+    rest = (placed.where("id <> lead").join(seconds, "key").where("class <> its")
+            .select(F.least("second", "id").alias("a"), F.greatest("second", "id").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     more = stored(_links(stored(rest, "pairs"), texts), "links")
-    classes = connected_classes(links.union(more))
+    classes = connected_classes(own.select(F.col("class").alias("a"), F.col("id").alias("b")).union(more))
 
     named = firsts.join(classes, firsts["first"] == classes["node"], "left").select(
         "text_hash", F.coalesce("class", "first").alias("class_id"))
