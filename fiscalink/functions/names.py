@@ -20,8 +20,8 @@ NON_HAN = "[^\u4e00-\u9fa5]"
 # Prefecture at the start of a name: two or more Han characters, then one of
 # 市 地 区 州 盟 (parentheses are part of the class, as in the original rule).
 PREFECTURE = "^[\u4e00-\u9fa5]{2,}[市(地区)州盟]"
-# Trailing subtotal / total / grand total (the class also admits a literal bar).
-TOTAL_SUFFIX = "[小|合|总]计$"
+# Trailing subtotal, total or grand total.
+TOTAL_SUFFIX = "(小计|合计|总计)$"
 # Layout-A provincial blocks: a filled city ending in 县级 (county level) or 盟市.
 PROV_BLOCK = "(县级)$|(盟市)$"
 # Layout-A city-level names end in 计 (a total) or 级 (a level).
@@ -37,7 +37,9 @@ UNIT_SUFFIX = "[市县区]$"
 AUTONOMOUS = "自治县$"
 BANNER = "旗$"
 # A clean integer cell.
-CLEAN_INT = "^-?[0-9]+$"
+CLEAN_INT = "^-?[0-9]+\\z"
+# A plain decimal number, without the type letters that a cast would accept.
+NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 # Leading and trailing white space.
 EDGE_SPACE = "^\\s+|\\s+$"
 
@@ -67,11 +69,6 @@ def name_prefix(c: Column, n: int = 2) -> Column:
     return F.substring(c, 1, n)
 
 
-def contains_any(c: Column, pattern: str) -> Column:
-    """True when ``pattern`` is found anywhere in ``c``; null when ``c`` is null."""
-    return c.rlike(pattern)
-
-
 def not_in(c: Column, values: list) -> Column:
     """Set complement that keeps nulls (a null is 'not in' any list)."""
     return ~F.coalesce(c.isin(values), F.lit(False))
@@ -85,7 +82,8 @@ def trim_space(c: Column) -> Column:
 def parse_integer(c: Column) -> Column:
     """Integer value of a cell trimmed of white space when it is a number with no
     fractional part ('4', ' 4 ', '4.0' give 4); null for anything else."""
-    d = trim_space(c).try_cast("double")
+    text = trim_space(c)
+    d = F.when(text.rlike(NUMBER), text.try_cast("double"))
     integral = d.isNotNull() & ~F.isnan(d) & (F.floor(d) == d)
     return F.when(integral, d.try_cast("int"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import AUTONOMOUS, BANNER, MUNI, blank_to_null, name_prefix
-from fiscalink.operators.relational import broadcast_if_small, join_keys
+from fiscalink.operators.relational import join_keys
+from fiscalink.session import stored
 
 CODE_COLUMNS = ["code", "year", "province", "prov_code", "city", "county"]
 POOLS = ["municipal", "autonomous", "banner", "homonym", "lookalike", "plain"]
@@ -83,9 +84,9 @@ def canonical_province(rows: DataFrame, codes: DataFrame, by_year: bool = True)
 
     Rows with no such province (or a null one) are dropped; a prefix shared by two
     provinces yields one row per province. ``by_year`` limits the lookup to the row's year."""
-    # One row per province (and year): shipped whole after a row-count check, so the
-    # ledger side is never shuffled for it.
-    lookup = broadcast_if_small(province_lookup(codes, by_year))
+    # One row per province (and year), stored so that Spark knows how small it is and
+    # ships it whole: the ledger is not shuffled for it.
+    lookup = stored(province_lookup(codes, by_year), "provinces")
     keys = (["year"] if by_year else []) + ["_p2"]
     r = rows.withColumn("_p2", name_prefix(F.col("province"))).drop("province")
     return join_keys(r, lookup, keys, "inner", null_safe=False).drop("_p2")
@@ -123,14 +124,14 @@ def code_renames(codes: DataFrame) -> DataFrame:
 
     Per (code, year): the sorted distinct non-null county names (after trimming, as in
     :func:`clean_code_list`) and the province. One row per (code, year) whose names
-    differ from the code's previous snapshot year, with both years and both name lists.
+    differ from the code's last earlier year with a name, with both years and name lists.
     The names are aggregated first, so the window over a code's snapshots holds at most
     one row per year."""
     clean = clean_code_list(codes)
     snaps = clean.groupBy("code", "year").agg(
         F.sort_array(F.collect_set("county")).alias("counties"),
         F.min("province").alias("province"),
-    )
+    ).where(F.size("counties") > 0)
     history = Window.partitionBy("code").orderBy("year")
     snaps = snaps.withColumns(
         {"prev_year": F.lag("year").over(history), "prev_counties": F.lag("counties").over(history)}

@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 from fiscalink.functions.names import MUNI, name_prefix, strip_unit_suffix
 from fiscalink.operators.ordered import BLK
-from fiscalink.operators.relational import broadcast_if_small, is_small, join_keys, union_all_by_name
-from fiscalink.session import checkpointed
+from fiscalink.operators.relational import join_keys, union_all_by_name
+from fiscalink.session import stored
 
 LINKED_COLUMNS = [
     "year",
@@ -132,26 +132,18 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     name, county_type, revenue, expenditure, raw_name, and in layout C ``target`` (the
     corrected name). ``pools``: the codes of those years with their pool.
     Returns the linked rows (LINKED_COLUMNS plus ``raw_name``), ordered by nothing."""
-    # The rule lookup is a small dimension used by every rule; materialise it once in the
-    # shared checkpoint folder so the plan neither recomputes the pools per rule nor
-    # guesses their size when choosing broadcast joins.
-    lookup = checkpointed(rule_lookup(pools, layout))
-    small = is_small(lookup)
-
-    def bounded(df: DataFrame) -> DataFrame:
-        # Anything derived from the lookup is at most its size.
-        return F.broadcast(df) if small else df
-
-    lookup = bounded(lookup)
+    # The rule lookup serves every rule; stored once, it isn't recomputed, and Spark chooses
+    # each join by its true size in bytes.
+    lookup = stored(rule_lookup(pools, layout), "rule-lookup")
     rows = county_rows if layout == "C" else county_rows.withColumn("target", F.col("name"))
     rows = rows.withColumn("_muni", F.coalesce(F.col("province").rlike(MUNI), F.lit(False)))
 
     # The distinct keys of rules 1-5, de-duplicated in one pass and stored once; each
     # rule's probe ships its slice.
-    hit_keys = checkpointed(lookup.where(F.col("stage").between(1, 5)).select("stage", *KEY).distinct())
+    hit_keys = stored(lookup.where(F.col("stage").between(1, 5)).select("stage", *KEY).distinct(), "rule-keys")
     hit_cols = []
     for s in range(1, 6):
-        keys = bounded(hit_keys.where(F.col("stage") == s).drop("stage").withColumn(f"_hit{s}", F.lit(True)))
+        keys = hit_keys.where(F.col("stage") == s).drop("stage").withColumn(f"_hit{s}", F.lit(True))
         ka, kb = _ledger_key(s, layout)
         rows = rows.withColumns({"_ka": ka, "_kb": kb})
         rows = join_keys(rows, keys, KEY, "left", null_safe=["_ka", "_kb"])
@@ -171,7 +163,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
 
     if layout == "B":
         # Corrections are looked up only for rows that reach the last rule.
-        corr = broadcast_if_small(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")))
+        corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
         cond = (F.col("stage") == 6) & F.col("name").eqNullSafe(F.col("_a_name"))
         rows = rows.join(corr, cond, "left")
         rows = rows.withColumn(
@@ -183,7 +175,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     found = lookup.select(*KEY, "stage", "code", "code_city", "code_county")
     # Materialised once: both the linked rows and the keys that rules 1-4 claimed come
     # from this copy, so the ledger side of the plan runs a single time.
-    linked = checkpointed(join_keys(rows, bounded(found), ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]))
+    linked = stored(join_keys(rows, found, ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]), "linked-rows")
 
     six = F.col("stage") == 6
     ledger_rows = linked.select(

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalink.session import stored
+
 
 def join_keys(
     left: DataFrame,
@@ -40,39 +42,15 @@ def join_keys(
     return out.drop(*tmp.values())
 
 
-# Largest lookup, in rows, that joins ship whole to every task instead of shuffling.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Counting runs a job, so call this on small, materialised lookups (a checkpoint of a
-    dimension). A larger lookup is left to Spark's size-based join choice, which falls
-    back to a shuffled join."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def group_size(keys: Sequence) -> F.Column:
-    """Rows in the row's group (nulls form one group)."""
-    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
-
-
 def repeated_rows(df: DataFrame, keys: Sequence[str], count_col: str = "n") -> DataFrame:
     """Every row whose key occurs on two or more rows, with the count.
 
     Counts are computed with a map-side-combined aggregate and joined back null-safely,
     so a hot key (for instance the missing code of all unlinked rows) never lands in a
-    single window partition. Counting the groups runs a job."""
+    single window partition."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
-    # One row per repeated key: shipped whole when its row count allows, else a shuffled
-    # join whose hot partition adaptive execution splits.
-    return join_keys(df, broadcast_if_small(counts), list(keys), "inner", null_safe=True)
+    # Stored, so Spark ships few repeated keys whole and else splits the join's hot partitions.
+    return join_keys(df, stored(counts, "repeated-keys"), list(keys), "inner", null_safe=True)
 
 
 def union_all_by_name(frames: Sequence[DataFrame]) -> DataFrame:

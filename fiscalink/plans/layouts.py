@@ -32,7 +32,8 @@ from fiscalink.operators.hierarchy import (
 )
 from fiscalink.operators.linkage import LINKED_COLUMNS, link_counties
 from fiscalink.operators.ordered import BLK
-from fiscalink.operators.relational import broadcast_if_small, join_keys, union_all_by_name
+from fiscalink.operators.relational import join_keys, union_all_by_name
+from fiscalink.session import stored
 from fiscalink.sources.tables import Tables, layout_years
 
 COUNTY_INPUT = [
@@ -96,9 +97,8 @@ def alias_application(levels: DataFrame, aliases: DataFrame) -> DataFrame:
     """Layout C: typed rows paired with every correction of their cleaned name (nulls
     equal); ``target`` is the correction, else the name; county rows only."""
     typed = levels.where(F.col("county_type").isNotNull()).select(*COUNTY_INPUT)
-    # Corrections are a small dimension; shipped whole (after a row-count check) so that
-    # a name shared by many ledger rows, the missing name included, is no hot partition.
-    corr = broadcast_if_small(aliases.select("name", F.col("county").alias("_a_county")))
+    # Stored first, so Spark knows the corrections' size and ships them whole while it is small.
+    corr = stored(aliases.select("name", F.col("county").alias("_a_county")), "corrections")
     paired = join_keys(typed, corr, ["name"], "left", null_safe=True)
     paired = paired.withColumn("target", F.coalesce(F.col("_a_county"), F.col("name"))).drop("_a_county")
     return paired.where(F.col("county_type").isin(3, 4))
@@ -295,11 +295,11 @@ def county_panel(linked_bc: DataFrame, linked_d: DataFrame) -> DataFrame:
     ledger lines linked to the code, how many of them are also linked to another code
     (their money then counts for each), and the revenue and expenditure they sum to.
 
-    ``linked_bc``: linked county rows of layouts B and C (copies of a ledger row linked to
-    the same code count once); ``linked_d``: the layout-D linked table."""
+    ``linked_bc``: linked county rows of layouts B and C ; ``linked_d``: the layout-D linked
+    table. Copies of a ledger row linked to the same code count once in both."""
     cols = ["year", "code", "file_id", "line_no", "revenue", "expenditure"]
     bc = linked_bc.where(F.col("id_fiscal").isNotNull() & F.col("code").isNotNull()).select(*cols).distinct()
-    d = linked_d.where(F.col("file_id").isNotNull() & F.col("code").isNotNull()).select(*cols)
+    d = linked_d.where(F.col("file_id").isNotNull() & F.col("code").isNotNull()).select(*cols).distinct()
     rows = bc.unionByName(d)
     line = ["year", "file_id", "line_no"]
     codes_per_line = rows.groupBy(*line).agg(F.count_distinct("code").alias("_codes"))

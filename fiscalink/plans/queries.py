@@ -28,7 +28,7 @@ from fiscalink.sources.ledger_csv import parse_ledger_csv, parse_ledger_lines, s
 from fiscalink.sources.sinks import read_csv_export, write_csv_export, write_year_partitioned
 from fiscalink.sources.tables import Tables, layout_years
 from fiscalink.sources.workbooks import append_new_corrections, parse_workbooks, split_workbook_rows
-from fiscalink.streaming.upsert import upsert_current
+from fiscalink.streaming.upsert import land_by_arrival, upsert_current
 
 YEAR_A, YEAR_B, YEAR_C, YEAR_D = 1993, 2003, 2004, 2006
 # Corrections with several counties are applied as given; alias_key_validation reports them.
@@ -362,6 +362,13 @@ def ledger_upsert_current(spark, folder, table_path: str | None = None) -> DataF
     return upsert_current(spark, t.fiscal_ledger, t.ledger_files, path)
 
 
+def ledger_file_stream_upsert(spark, folder) -> DataFrame:
+    """The current-rows table as the stream leaves it after all files have arrived in order."""
+    t = tables(spark, folder)
+    root = shared_scratch(spark, "ledger-stream")
+    return land_by_arrival(spark, t.fiscal_ledger, t.ledger_files, f"{root}/landing", f"{root}/current", f"{root}/checkpoint")
+
+
 def current_ledger_rows(spark, folder) -> DataFrame:
     """The current-rows table computed directly, without a stored table."""
     t = tables(spark, folder)

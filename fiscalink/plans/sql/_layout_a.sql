@@ -11,7 +11,7 @@ cur AS (
 ),
 prep AS (
   SELECT *,
-    CASE WHEN city IS NOT NULL THEN regexp_replace(name, '[小|合|总]计$', '') END AS city1,
+    CASE WHEN city IS NOT NULL THEN regexp_replace(name, '(小计|合计|总计)$', '') END AS city1,
     TRY_CAST(regexp_replace(county_type, '^\s+|\s+$', '', 'g') AS DOUBLE) AS ctd
   FROM cur
   WHERE name IS NOT NULL AND NOT regexp_matches(name, '上海|北京|天津|省$|自治区$')

@@ -1,5 +1,5 @@
 -- Codes whose sorted distinct county names (trimmed, empty as null) differ from the
--- code's previous snapshot year.
+-- code's last earlier year with a name.
 WITH clean AS (
   SELECT DISTINCT code, year,
          nullif(regexp_replace(province, '^\s+|\s+$', '', 'g'), '') AS province,
@@ -15,7 +15,7 @@ snaps AS (
 hist AS (
   SELECT *, lag(year) OVER (PARTITION BY code ORDER BY year) AS prev_year,
          lag(counties) OVER (PARTITION BY code ORDER BY year) AS prev_counties
-  FROM snaps
+  FROM snaps WHERE len(counties) > 0
 )
 SELECT code, province, prev_year, year, prev_counties, counties
 FROM hist WHERE prev_year IS NOT NULL AND prev_counties <> counties

@@ -16,6 +16,8 @@ from fiscalink.functions.names import parse_integer, trim_space
 HEADER_A = "id1993,province,city,name,county_type,revenue,expenditure"
 HEADER_BC = "province,city,name,county_type,revenue,expenditure"
 # Encodings the reader accepts, as named in the manifest.
+# Quotes inside a quoted cell are doubled; a backslash is an ordinary character.
+CSV_QUOTES = {"quote": '"', "escape": '"'}
 ENCODINGS = ["UTF-8", "GB2312"]
 # A quoted CSV field, with doubled quotes inside.
 QUOTED_FIELD = '"(?:[^"]|"")*"'
@@ -100,8 +102,8 @@ def parse_ledger_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     is_a = F.col("layout") == "A"
     lines = lines.withColumns(
         {
-            "_a": F.when(good & is_a, F.from_csv(F.col("text"), schema_a)),
-            "_bc": F.when(good & ~is_a, F.from_csv(F.col("text"), schema_bc)),
+            "_a": F.when(good & is_a, F.from_csv(F.col("text"), schema_a, CSV_QUOTES)),
+            "_bc": F.when(good & ~is_a, F.from_csv(F.col("text"), schema_bc, CSV_QUOTES)),
         }
     )
 

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from fiscalink.operators.manifest import CURRENT_COLUMNS
 from fiscalink.operators.relational import join_keys
 from fiscalink.session import checkpointed
+from fiscalink.sources.sinks import write_year_partitioned
 from fiscalink.sources.tables import superseded_file_ids
 
 LOG_SUFFIX = "_loaded_files"
@@ -48,23 +49,19 @@ def with_file_metadata(rows: DataFrame, files: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_path: str) -> None:
     """Merge one batch of raw ledger rows into the current-rows table at ``table_path``.
 
-    A correction replaces the file it supersedes once the correction has been loaded
-    (in this batch or an earlier one), whichever of the two arrives first."""
+    The manifest alone says which files are superseded: their rows never enter the table,
+    and rows already in it go with the next batch, also if the correction has no rows."""
     new = with_file_metadata(batch, files)
-    batch_files = new.select("file_id").distinct()
-    arrived = batch_files
-    log = _read_table(spark, loaded_files_path(table_path))
-    if log is not None:
-        arrived = arrived.unionByName(log.select("file_id")).distinct()
-    superseded = superseded_file_ids(files.join(arrived, "file_id", "left_semi"))
-    # Years to rewrite: those of the new rows and of files this batch's corrections replace.
-    replaced = superseded_file_ids(files.join(batch_files, "file_id", "left_semi"))
-    touched = new.select("year").union(files.join(replaced, "file_id", "left_semi").select("year"))
+    superseded = superseded_file_ids(files)
+    # Years to rewrite: those of the new rows and of stored rows that are no longer current.
+    existing = _read_table(spark, table_path)
+    touched = new.select("year")
+    if existing is not None:
+        touched = touched.union(existing.select("file_id", "year").join(superseded, "file_id", "left_semi").select("year"))
     years = [r.year for r in touched.distinct().collect()]
     if not years:
         return
     merged = new
-    existing = _read_table(spark, table_path)
     if existing is not None:
         old = existing.where(F.col("year").isin(years)).select(*CURRENT_COLUMNS)
         merged = old.unionByName(new)
@@ -72,12 +69,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_p
     merged = merged.dropDuplicates(["file_id", "line_no"])
     # Materialise in the shared checkpoint folder before replacing the partitions it was read from.
     merged = checkpointed(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
+    write_year_partitioned(merged, table_path, years=years)
     loaded = new.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("received_at"))
     loaded.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_files_path(table_path))
 
@@ -88,6 +80,22 @@ def upsert_current(spark: SparkSession, ledger: DataFrame, files: DataFrame, tab
     return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
 
 
+def land_by_arrival(
+    spark: SparkSession, ledger: DataFrame, files: DataFrame, landing: str, table_path: str, checkpoint_location: str
+) -> DataFrame:
+    """Feed stored ledger rows to the stream in order of arrival and return the table.
+
+    The rows of all files received in one year land together, and the stream then runs until
+    it has merged them, so the next year's files find the table as it was."""
+    when = files.select("file_id", F.year("received_at").alias("_period"))
+    periods = [r[0] for r in when.select("_period").distinct().orderBy("_period").collect()]
+    for period in periods:
+        rows = ledger.join(when.where(F.col("_period").eqNullSafe(period)), "file_id", "left_semi")
+        rows.select(ledger.columns).write.mode("append").parquet(landing)
+        stream_upsert(spark, spark.readStream.schema(ledger.schema).parquet(landing), files, table_path, checkpoint_location)
+    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
+
+
 def stream_upsert(
     spark: SparkSession,
     arrivals: DataFrame,

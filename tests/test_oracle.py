@@ -24,6 +24,7 @@ PAIRS = {
     "alias_key_validation": (Q.alias_key_validation, lambda: S.plain("alias_groups")),
     "file_supersede_chain": (Q.file_supersede_chain, lambda: S.plain("supersession_ends")),
     "ledger_file_reconciliation": (Q.ledger_file_reconciliation, lambda: S.plain("manifest_against_rows")),
+    "ledger_file_stream_upsert": (Q.ledger_file_stream_upsert, lambda: S.plain("current_ledger_rows")),
     "ledger_upsert_current": (Q.ledger_upsert_current, lambda: S.plain("current_ledger_rows")),
     "code_list_load": (Q.code_list_load, lambda: S.plain("clean_code_snapshots")),
     "ledger_levels_layout_b": (Q.ledger_levels_layout_b, lambda: S.ledger_levels("B", 2003)),
