@@ -69,11 +69,6 @@ def name_prefix(c: Column, n: int = 2) -> Column:
     return F.substring(c, 1, n)
 
 
-def not_in(c: Column, values: list) -> Column:
-    """Set complement that keeps nulls (a null is 'not in' any list)."""
-    return ~F.coalesce(c.isin(values), F.lit(False))
-
-
 def trim_space(c: Column) -> Column:
     """Trim ASCII white space on both sides."""
     return F.regexp_replace(c, EDGE_SPACE, "")

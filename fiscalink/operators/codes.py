@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import AUTONOMOUS, BANNER, MUNI, blank_to_null, name_prefix
@@ -16,7 +16,6 @@ from fiscalink.operators.relational import join_keys
 from fiscalink.session import stored
 
 CODE_COLUMNS = ["code", "year", "province", "prov_code", "city", "county"]
-POOLS = ["municipal", "autonomous", "banner", "homonym", "lookalike", "plain"]
 
 
 def clean_code_list(codes: DataFrame) -> DataFrame:
@@ -38,32 +37,27 @@ def code_pools(snapshot: DataFrame) -> DataFrame:
     county) repeats among codes not yet pooled), lookalike ((province, city prefix,
     county prefix) repeats among codes still not pooled), plain.
 
-    Repeat counts are map-side-combined aggregates over the candidate codes only,
-    joined back, so no key, however common, is counted in a single task."""
+    Both repeats are counted in windows over one reading of the codes. A code that already
+    has its pool, or a missing name, is keyed by itself, so the windows' groups are no
+    larger than the repeats they count."""
     prov, county, city = F.col("province"), F.col("county"), F.col("city")
     muni = F.coalesce(prov.rlike(MUNI), F.lit(False))
     early = (
         F.when(muni, F.lit("municipal"))
-        .when(prov.isNull() | county.isNull(), F.lit(None))
+        .when(prov.isNull() | county.isNull(), F.lit("none"))
         .when(county.rlike(AUTONOMOUS), F.lit("autonomous"))
         .when(county.rlike(BANNER), F.lit("banner"))
-        .otherwise(F.lit("rest"))
     )
-    df = snapshot.withColumns({"_early": early, "_c2": name_prefix(city), "_k2": name_prefix(county)})
-    is_rest = F.coalesce(F.col("_early") == "rest", F.lit(False))
-    settled = df.where(~is_rest).withColumn("pool", F.col("_early"))
-    rest = df.where(is_rest)
-    same = ["year", "province", "county"]
-    n_same = rest.groupBy(*same).agg(F.count(F.lit(1)).alias("_n_same"))
-    rest = join_keys(rest, n_same, same, "inner", null_safe=False)
-    homonym = rest.where(F.col("_n_same") > 1).withColumn("pool", F.lit("homonym"))
-    rest2 = rest.where(F.col("_n_same") == 1)
-    alike = ["year", "province", "_c2", "_k2"]
-    n_alike = rest2.groupBy(*alike).agg(F.count(F.lit(1)).alias("_n_alike"))
-    rest2 = join_keys(rest2, n_alike, alike, "inner", null_safe=["_c2"])
-    rest2 = rest2.withColumn("pool", F.when(F.col("_n_alike") > 1, F.lit("lookalike")).otherwise(F.lit("plain")))
-    cols = [*snapshot.columns, "pool"]
-    return settled.select(*cols).unionByName(homonym.select(*cols)).unionByName(rest2.select(*cols))
+
+    def repeats(*keys: str | Column) -> Column:
+        open_ = F.col("pool").isNull()
+        group = Window.partitionBy("year", "province", *keys, F.when(~open_, F.col("code")))
+        return open_ & (F.count(F.when(open_, 1)).over(group) > 1)
+
+    df = snapshot.withColumn("pool", early)
+    df = df.withColumn("pool", F.when(repeats("county"), "homonym").otherwise(F.col("pool")))
+    df = df.withColumn("pool", F.when(repeats(name_prefix(city), name_prefix(county)), "lookalike").otherwise(F.col("pool")))
+    return df.withColumn("pool", F.nullif(F.coalesce("pool", F.lit("plain")), F.lit("none")))
 
 
 def province_lookup(codes: DataFrame, by_year: bool = True) -> DataFrame:

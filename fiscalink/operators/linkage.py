@@ -18,15 +18,14 @@ Because the pools depend only on the codes, this is the same as: *every ledger r
 takes all its matches from the first rule that has any*. The job therefore never
 builds seven shrinking remainders. It
 
-1. describes every rule as a lookup keyed by (year, stage, province, prov_code, a, b);
-2. probes the ledger rows against the distinct keys of rules 1-5 (small lookups that
-   Spark broadcasts when their measured size allows, and sort-merge joins otherwise);
-3. takes the first rule with a hit per row id (a window over the row's copies, which
-   shares the ledger's existing partitioning, so no shuffle);
-4. joins each row to its winning rule once, and adds code-only rows of rules 1-4 by
-   anti-joining those pools against the winning keys.
-
-All matching keys compare missing values as equal.
+1. gathers the codes into two lookups, by whole county name (rules 2-6) and by shortened
+   name (rules 0 and 1), each with a list of codes for a name;
+2. joins every ledger row to both once, and picks from the two lists the codes of the first
+   rule that fits; a corrected name is looked up only where it differs from the name;
+3. keeps, of the copies of a row, those that the first rule with a hit matched (a window);
+4. adds the codes of rules 1-4 that no row took.
+
+Rows meet missing names and cities as equals.
 """
 
 from __future__ import annotations
@@ -56,73 +55,78 @@ LINKED_COLUMNS = [
     "expenditure",
     "match_stage",
 ]
-STAGE_COLUMNS = ["year", "province", "prov_code", "city", "county", "code", "id_fiscal", "name", "county_type", "match_stage"]
-KEY = ["year", "province", "prov_code", "_ka", "_kb"]
-
-
-def _null() -> Column:
-    return F.lit(None).cast("string")
-
-
-def rule_lookup(pools: DataFrame, layout: str) -> DataFrame:
-    """One row per (rule, code): the code's matching key under each rule it serves.
-
-    The plain pool serves rule 5 and, with its own key, rule 6. Built in one pass over
-    the pools: each code emits the rules of its pool."""
-    county, city = F.col("county"), F.col("city")
-    p2 = name_prefix
-    shapes = [
-        (0, "municipal", strip_unit_suffix(county), _null()),
-        (1, "autonomous", p2(county), _null()),
-        (2, "banner", county, _null()),
-        (3, "homonym", county, city),
-        (4, "lookalike", county, p2(city)),
-        (5, "plain", county, p2(city)),
-        (6, "plain", county, city if layout == "C" else _null()),
-    ]
-    rules = F.array(
-        *[
-            F.when(F.col("pool") == pool, F.struct(F.lit(stage).alias("stage"), ka.alias("_ka"), kb.alias("_kb")))
-            for stage, pool, ka, kb in shapes
-        ]
-    )
-    return pools.select(
-        "year",
-        "province",
-        "prov_code",
-        "code",
-        F.col("city").alias("code_city"),
-        F.col("county").alias("code_county"),
-        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("_r"),
-    ).select("_r.stage", "year", "province", "prov_code", "_r._ka", "_r._kb", "code", "code_city", "code_county")
-
-
-def _ledger_key(stage: int, layout: str) -> tuple[Column, Column]:
-    """The ledger side of rule ``stage``; ``target`` is the corrected name in layout C."""
-    name, city, target = F.col("name"), F.col("city"), F.col("target")
-    p2 = name_prefix
-    if stage == 0:
-        return strip_unit_suffix(target if layout == "C" else name), _null()
-    if stage == 1:
-        return p2(name), _null()
-    if stage == 2:
-        return name, _null()
-    if stage == 3:
-        return name, city
-    if stage == 4:
-        return name, p2(city)
-    if stage == 5:
-        return (target if layout == "C" else name), p2(city)
-    return target, (city if layout == "C" else _null())
-
-
-def _stage_key(stage: Column, layout: str) -> tuple[Column, Column]:
-    ka = kb = None
-    for s in range(7):
-        a, b = _ledger_key(s, layout)
-        ka = F.when(stage == s, a) if ka is None else ka.when(stage == s, a)
-        kb = F.when(stage == s, b) if kb is None else kb.when(stage == s, b)
-    return ka, kb
+PLACE = ["year", "province", "prov_code"]
+STAGES = {"municipal": 0, "autonomous": 1, "banner": 2, "homonym": 3, "lookalike": 4, "plain": 5}
+
+
+def staged_codes(pools: DataFrame) -> DataFrame:
+    """The codes that have a pool, with the first rule that the pool serves."""
+    stage = F.create_map(*[F.lit(x) for pair in STAGES.items() for x in pair])[F.col("pool")]
+    return pools.select(*PLACE, "code", "city", "county", stage.alias("stage")).where("stage is not null")
+
+
+def _listed(codes: DataFrame, key: Column, name: str) -> DataFrame:
+    """One row per place and key, with the list of its codes as column ``name``."""
+    code = F.struct("stage", "code", "city", "county")
+    return codes.groupBy(*PLACE, key.alias("_key")).agg(F.collect_list(code).alias(name))
+
+
+def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame, layout: str) -> DataFrame:
+    """``county_rows`` with ``stage``, the rule that decides a row, and ``found``, the codes
+    which that rule gives it (none: null or an empty list). ``codes``: see
+    :func:`staged_codes`."""
+    name, target, city = F.col("name"), F.col("target"), F.col("city")
+    muni = F.coalesce(F.col("province").rlike(MUNI), F.lit(False))
+    rows = county_rows if layout == "C" else county_rows.withColumn("target", name)
+
+    county = F.col("county")
+    short = F.when(F.col("stage") == 0, strip_unit_suffix(county)).otherwise(name_prefix(county))
+    by_short = _listed(codes.where("stage < 2"), short, "_short")
+    by_name = _listed(codes.where("stage >= 2"), county, "_named")
+    rows = rows.withColumn("_key", F.when(muni, strip_unit_suffix(target)).otherwise(name_prefix(name)))
+    rows = join_keys(rows, by_short, [*PLACE, "_key"], "left", null_safe=["_key"])
+    rows = join_keys(rows.withColumn("_key", name), by_name, [*PLACE, "_key"], "left", null_safe=False)
+
+    def corrected(rows: DataFrame, wanted: Column) -> DataFrame:
+        """With the codes of the corrected name as ``_aimed``. Rows that need no lookup of their
+        own carry a key that matches nothing but still spreads them by name."""
+        again = by_name.withColumn("_again", F.lit(True)).withColumnRenamed("_named", "_aimed")
+        rows = rows.withColumns({"_again": wanted & ~target.eqNullSafe(name), "_key": target})
+        rows = join_keys(rows, again, [*PLACE, "_key", "_again"], "left", null_safe=False)
+        return rows.withColumn("_aimed", F.when(F.col("_again"), F.col("_aimed")).otherwise(F.col("_named")))
+
+    if layout == "C":
+        rows = corrected(rows, F.lit(True))
+    else:
+        rows = rows.withColumn("_aimed", F.col("_named"))
+
+    def of(codes: str, stage: int, agrees=lambda code: F.lit(True)) -> Column:
+        return F.filter(codes, lambda code: (code["stage"] == stage) & agrees(code))
+
+    same_city = lambda code: code["city"].eqNullSafe(city)
+    same_prefix = lambda code: name_prefix(code["city"]).eqNullSafe(name_prefix(city))
+    rules = [(1, of("_short", 1)), (2, of("_named", 2)), (3, of("_named", 3, same_city)),
+             (4, of("_named", 4, same_prefix)), (5, of("_aimed", 5, same_prefix))]
+    stage, found = F.when(muni, 0), F.when(muni, F.col("_short"))
+    for number, hits in rules:
+        stage, found = stage.when(F.size(hits) > 0, number), found.when(F.size(hits) > 0, hits)
+    last = of("_aimed", 5, same_city) if layout == "C" else of("_aimed", 5)
+    rows = rows.withColumns({"stage": stage.otherwise(6), "found": found.otherwise(last)})
+
+    # A row id can have several copies (a province prefix shared by two provinces, or
+    # several corrections in layout C); a rule that matches any copy claims the id.
+    per_id = Window.partitionBy("year", "file_id", BLK, "id_fiscal")
+    rows = rows.withColumn("_win", F.min(F.when(~muni, F.col("stage"))).over(per_id))
+    rows = rows.where(muni | (F.col("stage") == F.col("_win"))).drop("_win", "_short", "_aimed", "_key", "_again")
+
+    if layout == "B":
+        # Corrections are looked up only for rows that reach the last rule.
+        corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
+        last_rule = F.col("stage") == 6
+        rows = rows.join(corr, last_rule & name.eqNullSafe(F.col("_a_name")), "left")
+        rows = rows.withColumn("target", F.coalesce(F.when(last_rule, F.col("_a_county")), name))
+        rows = corrected(rows, last_rule).withColumn("found", F.when(last_rule, of("_aimed", 5)).otherwise(F.col("found")))
+    return rows.select(*county_rows.columns, *(["target"] if layout == "B" else []), "stage", "found")
 
 
 def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame, layout: str) -> DataFrame:
@@ -132,50 +136,14 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
     name, county_type, revenue, expenditure, raw_name, and in layout C ``target`` (the
     corrected name). ``pools``: the codes of those years with their pool.
     Returns the linked rows (LINKED_COLUMNS plus ``raw_name``), ordered by nothing."""
-    # The rule lookup serves every rule; stored once, it isn't recomputed, and Spark chooses
-    # each join by its true size in bytes.
-    lookup = stored(rule_lookup(pools, layout), "rule-lookup")
-    rows = county_rows if layout == "C" else county_rows.withColumn("target", F.col("name"))
-    rows = rows.withColumn("_muni", F.coalesce(F.col("province").rlike(MUNI), F.lit(False)))
-
-    # The distinct keys of rules 1-5, de-duplicated in one pass and stored once; each
-    # rule's probe ships its slice.
-    hit_keys = stored(lookup.where(F.col("stage").between(1, 5)).select("stage", *KEY).distinct(), "rule-keys")
-    hit_cols = []
-    for s in range(1, 6):
-        keys = hit_keys.where(F.col("stage") == s).drop("stage").withColumn(f"_hit{s}", F.lit(True))
-        ka, kb = _ledger_key(s, layout)
-        rows = rows.withColumns({"_ka": ka, "_kb": kb})
-        rows = join_keys(rows, keys, KEY, "left", null_safe=["_ka", "_kb"])
-        hit_cols.append(f"_hit{s}")
-
-    first_hit = F.when(F.col("_muni"), F.lit(0))
-    for s in range(1, 6):
-        first_hit = first_hit.when(F.col(f"_hit{s}").isNotNull(), F.lit(s))
-    rows = rows.withColumn("stage", first_hit.otherwise(F.lit(6)))
-    # A row id can have several copies (a province prefix shared by two provinces, or
-    # several corrections in layout C); a rule that matches any copy claims the id.
-    per_id = Window.partitionBy("year", "file_id", BLK, "id_fiscal")
-    winner = F.min(F.when(~F.col("_muni"), F.col("stage"))).over(per_id)
-    rows = rows.withColumn("_win", winner)
-    rows = rows.where(F.col("_muni") | (F.col("stage") == F.col("_win")))
-    rows = rows.drop("_win", "_ka", "_kb", *hit_cols)
-
-    if layout == "B":
-        # Corrections are looked up only for rows that reach the last rule.
-        corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
-        cond = (F.col("stage") == 6) & F.col("name").eqNullSafe(F.col("_a_name"))
-        rows = rows.join(corr, cond, "left")
-        rows = rows.withColumn(
-            "target", F.when(F.col("stage") == 6, F.coalesce(F.col("_a_county"), F.col("name"))).otherwise(F.col("target"))
-        ).drop("_a_name", "_a_county")
-
-    ka, kb = _stage_key(F.col("stage"), layout)
-    rows = rows.withColumns({"_ka": ka, "_kb": kb})
-    found = lookup.select(*KEY, "stage", "code", "code_city", "code_county")
-    # Materialised once: both the linked rows and the keys that rules 1-4 claimed come
-    # from this copy, so the ledger side of the plan runs a single time.
-    linked = stored(join_keys(rows, found, ["stage"] + KEY, "left", null_safe=["_ka", "_kb"]), "linked-rows")
+    # Stored once: the pools aren't recomputed, and Spark chooses each join by true sizes.
+    codes = stored(staged_codes(pools), "staged-codes")
+    rows = rows_with_codes(county_rows, codes, aliases, layout).withColumn("_code", F.explode_outer("found"))
+    # Stored once: both the linked rows and the codes that rules 1-4 gave out come from this
+    # copy, so the ledger side of the plan runs a single time.
+    linked = stored(rows.select(
+        "*", F.col("_code.code").alias("code"), F.col("_code.city").alias("code_city"),
+        F.col("_code.county").alias("code_county")).drop("found", "_code"), "linked-rows")
 
     six = F.col("stage") == 6
     ledger_rows = linked.select(
@@ -190,22 +158,15 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
         "line_no",
         "name",
         "county_type",
-        (F.when(six, F.col("city")) if layout == "B" else _null()).alias("city_fiscal"),
+        (F.when(six, F.col("city")) if layout == "B" else F.lit(None).cast("string")).alias("city_fiscal"),
         "revenue",
         "expenditure",
         F.col("stage").cast("int").alias("match_stage"),
         "raw_name",
     )
 
-    won = linked.where(F.col("stage").between(1, 4)).select("stage", *KEY).distinct()
-    unclaimed = join_keys(lookup.where(F.col("stage").between(1, 4)), won, ["stage"] + KEY, "left_anti", null_safe=["_ka", "_kb"])
-    code_only = unclaimed.select(
-        "year",
-        "province",
-        "prov_code",
-        F.col("code_city").alias("city"),
-        F.col("code_county").alias("county"),
-        "code",
-        F.col("stage").cast("int").alias("match_stage"),
-    )
+    taken = linked.where(F.col("stage").between(1, 4) & F.col("code").isNotNull()).select(
+        *PLACE, "code", F.col("code_city").alias("city"), F.col("code_county").alias("county"), "stage").distinct()
+    left = join_keys(codes.where(F.col("stage").between(1, 4)), taken, codes.columns, "left_anti", null_safe=["city"])
+    code_only = left.select(*PLACE, "city", "county", "code", F.col("stage").alias("match_stage"))
     return union_all_by_name([ledger_rows, code_only]).select(*LINKED_COLUMNS, "raw_name")

@@ -1,5 +1,4 @@
-"""Order-dependent operators over ledger lines: dense ids, fill-down, cyclic labels,
-first and later occurrences.
+"""Order-dependent operators over ledger lines: dense ids, fill-down, cyclic labels.
 
 A ledger file's meaning lives in its line order, so these operators need an explicit
 order, ``(file_id, line_no)``. A plain window ordered over a whole file or year would
@@ -19,10 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalink.session import stored
+
 BLK = "_blk"
 # Lines per block: big enough that the summary stays small (one row per block),
 # small enough that one block comfortably fits in a task.
 DEFAULT_BLOCK_LINES = 1 << 18
+# File ids that are numbered together in one task.
+FILE_RANGE = 1 << 14
 
 
 def line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -39,24 +42,13 @@ def co_locate_blocks(df: DataFrame, keys: Sequence[str] = ("file_id", BLK)) -> D
     return df.repartition(*keys).dropDuplicates([*keys, "line_no"])
 
 
-def with_line_blocks(df: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Tag each line with its block and co-locate each block in one partition."""
-    return line_blocks(df, block_lines).repartition("file_id", BLK)
-
-
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep each (file_id, line_no) once; copies of a line are identical rows.
-
-    Runs on blocked input, so the de-duplication needs no further shuffle."""
-    return df.dropDuplicates(["file_id", BLK, "line_no"])
-
-
 def order_pass(
     df: DataFrame,
     fill: Sequence[str] = (),
     id_col: str | None = None,
     id_scope: Sequence[str] = ("year",),
     co_locate: bool = True,
+    file_range: int = FILE_RANGE,
 ) -> DataFrame:
     """Fill columns down and number rows densely, in (file_id, line_no) order.
 
@@ -92,8 +84,16 @@ def order_pass(
             summary = summary.withColumn(f"_carry_{c}", F.last(f"_last_{c}", ignorenulls=True).over(above))
             carried.append(f"_carry_{c}")
     if id_col:
-        before = Window.partitionBy(*scope).orderBy("file_id", BLK).rowsBetween(Window.unboundedPreceding, -1)
-        summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        # Blocks are numbered within ranges of ``file_range`` file ids, and only the ranges'
+        # totals are summed in one place.
+        summary = stored(summary.withColumn("_range", F.floor(F.col("file_id") / file_range)), "line-blocks")
+        earlier = lambda *keys, by: Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        sums = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+        ranges = summary.groupBy(*scope, "_range").agg(F.sum("_n").alias("_total")).select(
+            *scope, "_range", sums("_total", earlier(*scope, by=["_range"])).alias("_base"))
+        inside = sums("_n", earlier(*scope, "_range", by=["file_id", BLK]))
+        summary = summary.withColumn("_inside", inside).join(ranges, [*scope, "_range"], "left").withColumn(
+            "_offset", F.col("_inside") + F.col("_base"))
         carried.append("_offset")
     # Rows are partitioned by exactly the summary's key, so whichever join Spark picks
     # (the summary shipped whole when its measured size allows, else a join by key) and
@@ -113,8 +113,3 @@ def cyclic_label(position: Column, labels: Sequence[str]) -> Column:
     arr = F.array(*[F.lit(x) for x in labels])
     idx = ((position - F.lit(1)) % F.lit(len(labels)) + F.lit(1)).cast("int")
     return F.element_at(arr, idx)
-
-
-def occurrence_number(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """1 for the first row of each key in ``order`` (nulls form one key), 2.. for later rows."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

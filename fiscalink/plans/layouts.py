@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalink.functions.names import keep_han
 from fiscalink.operators.audit import alias_conflicts
 from fiscalink.operators.codes import (
     canonical_province,
@@ -243,10 +242,6 @@ def cleaned_county_names(t: Tables, b_years: Sequence[int], c_years: Sequence[in
     return union_all_by_name(frames)
 
 
-def clean_names(df: DataFrame) -> DataFrame:
-    return df.withColumn("clean_name", keep_han(F.col("name")))
-
-
 # ---------------------------------------------------------------- all years
 
 

@@ -57,14 +57,6 @@ def linked_counties(layout: str, year: int | None = None) -> str:
     return linked(layout, _years(year, layout))
 
 
-def linked_counties_layout_b(year: int) -> str:
-    return linked_counties("B", year)
-
-
-def linked_counties_layout_c(year: int) -> str:
-    return linked_counties("C", year)
-
-
 def stage_rows(layout: str, year: int, stage: int, with_city_fiscal: bool = False) -> str:
     cols = STAGE + (", city_fiscal" if with_city_fiscal else "")
     return linked(layout, f"({year})", f"SELECT {cols}, match_stage FROM linked WHERE match_stage = {stage}")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fiscalink.functions.names import (
     extract_prefecture,
     keep_han,
-    not_in,
     parse_integer,
     strip_total_suffix,
     strip_unit_suffix,
@@ -46,8 +45,3 @@ def test_extract_prefecture(spark):
 )
 def test_parse_integer(spark, cell, expected):
     assert apply(spark, parse_integer, [cell]) == [expected]
-
-
-def test_not_in_keeps_nulls(spark):
-    out = apply(spark, lambda c: not_in(c, [3, 4]), [1, 3, None], "int")
-    assert out == [True, False, True]

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from fiscalink.operators.ordered import (
     BLK,
     cyclic_label,
-    distinct_lines,
-    occurrence_number,
+    line_blocks,
     order_pass,
-    with_line_blocks,
 )
 
 
-def made_up_lines(seed: int):
+def made_up_lines(seed: int, files: int = 5):
     """Random files of lines with sparse province/city cells, long all-null runs and
     repeated lines (every copy identical)."""
     rnd = random.Random(seed)
     rows = []
-    for file_id in range(1, 6):
+    for file_id in range(1, files + 1):
         year = 2000 + file_id % 2
         n = rnd.randint(0, 40)
         for line in range(1, n + 1):
@@ -47,13 +45,12 @@ def brute_force(rows):
     return out
 
 
-@pytest.mark.parametrize("block_lines", [1, 3, 7, 1 << 18])
-@pytest.mark.parametrize("seed", [1, 2])
-def test_fill_and_ids_match_sequential(spark, seed, block_lines):
-    rows = made_up_lines(seed)
+@pytest.mark.parametrize("seed,files,block_lines,file_range",
+                         [(1, 5, 1, 1), (1, 5, 3, 2), (2, 5, 7, 4), (2, 5, 1 << 18, 1 << 14), (4, 60, 16, 7)])
+def test_fill_and_ids_match_sequential(spark, seed, files, block_lines, file_range):
+    rows = made_up_lines(seed, files)
     df = spark.createDataFrame(rows, "file_id long, line_no long, year int, province string, city string")
-    blocked = distinct_lines(with_line_blocks(df, block_lines))
-    got = order_pass(blocked, fill=["province", "city"], id_col="id_fiscal").collect()
+    got = order_pass(line_blocks(df, block_lines), fill=["province", "city"], id_col="id_fiscal", file_range=file_range).collect()
     expected = brute_force(rows)
     assert len(got) == len(expected)
     for r in got:
@@ -63,8 +60,8 @@ def test_fill_and_ids_match_sequential(spark, seed, block_lines):
 def test_fill_is_idempotent(spark):
     rows = made_up_lines(3)
     df = spark.createDataFrame(rows, "file_id long, line_no long, year int, province string, city string")
-    once = order_pass(distinct_lines(with_line_blocks(df, 4)), fill=["province", "city"], id_scope=())
-    twice = order_pass(with_line_blocks(once.drop(BLK), 5), fill=["province", "city"], id_scope=())
+    once = order_pass(line_blocks(df, 4), fill=["province", "city"], id_scope=())
+    twice = order_pass(line_blocks(once.drop(BLK), 5), fill=["province", "city"], id_scope=())
     a = sorted((r.file_id, r.line_no, r.province, r.city) for r in once.collect())
     b = sorted((r.file_id, r.line_no, r.province, r.city) for r in twice.collect())
     assert a == b
@@ -73,16 +70,14 @@ def test_fill_is_idempotent(spark):
 def test_leading_nulls_stay_null_and_city_not_reset(spark):
     rows = [(1, 1, 2000, None, None), (1, 2, 2000, "甲", "a"), (1, 3, 2000, "乙", None), (1, 4, 2000, None, "b")]
     df = spark.createDataFrame(rows, "file_id long, line_no long, year int, province string, city string")
-    got = order_pass(with_line_blocks(df, 2), fill=["province", "city"]).orderBy("line_no").collect()
+    got = order_pass(line_blocks(df, 2), fill=["province", "city"]).orderBy("line_no").collect()
     assert [(r.province, r.city) for r in got] == [(None, None), ("甲", "a"), ("乙", "a"), ("乙", "b")]
 
 
-def test_cyclic_label_and_occurrences(spark):
-    df = spark.createDataFrame([(i, k) for i, k in enumerate(["a", "b", "a", "a"], start=1)], "pos long, k string")
+def test_cyclic_label(spark):
+    df = spark.range(1, 5).withColumnRenamed("id", "pos")
     out = df.select(
         "pos",
         cyclic_label(F.col("pos"), ["A", "B", "C"]).alias("label"),
-        occurrence_number(["k"], [F.col("pos")]).alias("occ"),
     ).orderBy("pos").collect()
     assert [r.label for r in out] == ["A", "B", "C", "A"]
-    assert [r.occ == 1 for r in out] == [True, True, False, False]

@@ -3,9 +3,13 @@ ledger rows shuffled once, never gathered into a single partition."""
 
 import re
 
-from fiscalink.operators.codes import code_snapshot
+import pytest
+
+from fiscalink.operators.codes import code_pools, code_snapshot
+from fiscalink.operators.linkage import rows_with_codes, staged_codes
 from fiscalink.plans import layouts as L
 from fiscalink.plans import queries as Q
+from fiscalink.session import stored
 from fiscalink.sources.tables import Tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "SinglePartition")
@@ -34,3 +38,27 @@ def test_linkage_and_audit_plans(spark, data_dir):
         text = plan_text(df)
         for node in FORBIDDEN:
             assert node not in text
+
+
+@pytest.mark.parametrize("layout,year", [("B", 2003), ("C", 2004)])
+def test_linkage_shuffles_ledger_rows_few_times(spark, data_dir, layout, year):
+    """Without any broadcast, as with lookups of any size, each ledger row moves for two
+    lookups by name, the corrected name and the choice among its copies, and in layout B for
+    the corrections."""
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    codes = code_snapshot(t.admin_codes, [year])
+    rows = L.county_rows_b(L.levels_b(t, [year]), codes) if layout == "B" else L.county_rows_c(L.levels_c(t, [year]), t.name_aliases, codes)
+    rows, staged = stored(rows, "county-rows"), stored(staged_codes(code_pools(codes)), "codes")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(rows_with_codes(rows, staged, t.name_aliases, layout))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for node in FORBIDDEN:
+        assert node not in text
+    joins = 4 if layout == "B" else 3
+    assert text.count("SortMergeJoin") == joins
+    # What an exchange moves stands between it and the next one; only ledger rows have an id.
+    moved = [part for part in text.split("Exchange hashpartitioning")[1:] if "id_fiscal" in part.split("\n", 1)[1]]
+    assert len(moved) <= joins + 1
