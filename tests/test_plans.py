@@ -25,10 +25,9 @@ def test_county_rows_plan(spark, data_dir):
     text = plan_text(rows)
     for node in FORBIDDEN:
         assert node not in text
-    # Lines are shuffled once, by (year, file_id, block); the only other exchange on that
-    # key carries the per-block partial summary. Nothing is keyed by (file_id, block)
-    # alone, which would mean a second shuffle of the lines.
-    assert len(re.findall(r"Exchange hashpartitioning\(year#\d+, file_id#\d+L, _blk#\d+L, \d+\)", text)) == 2
+    # Lines are shuffled once, by (year, file_id, block); the blocks' summary is stored before.
+    # Nothing is keyed by (file_id, block) alone, which would mean a second shuffle of the lines.
+    assert len(re.findall(r"Exchange hashpartitioning\(year#\d+, file_id#\d+L, _blk#\d+L, \d+\)", text)) == 1
     assert not re.findall(r"Exchange hashpartitioning\(file_id#\d+L, _blk#\d+L", text)
 
 
