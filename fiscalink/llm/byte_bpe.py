@@ -69,20 +69,19 @@ class Encoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.shown = dict(enumerate(byte_characters()))
         self.four = [i.to_bytes(4, "little") for i in range(loaded.get_vocab_size())]
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # pieces and words: a word alone is a piece with one match
 
     def word(self, word: str) -> bytes:
         """The ids of one match of the split pattern, through the byte-to-character table."""
         shown = word.encode().decode("latin-1").translate(self.shown)
-        ids = self.words[word] = b"".join([self.four[t.id] for t in self.model.tokenize(shown)])
+        ids = self.known[word] = b"".join([self.four[t.id] for t in self.model.tokenize(shown)])
         return ids
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers. Special tokens' strings are
         ordinary text."""
         pieces = PIECE.findall(text or "")
-        known, words = self.pieces, self.words
+        known = self.known
         try:
             return b"".join([known[p] for p in pieces])
         except KeyError:
@@ -93,8 +92,7 @@ class Encoder:
             if ids is None:
                 if len(known) >= MOST_KNOWN:
                     known.clear()
-                    words.clear()
-                ids = known[piece] = b"".join([words.get(w) or self.word(w) for w in self.split(piece)])
+                ids = known[piece] = b"".join([known.get(w) or self.word(w) for w in self.split(piece)])
             out.append(ids)
         return b"".join(out)
 
