@@ -4,7 +4,7 @@ A byte-level vocabulary writes every byte as one printable character, so any tex
 encoded. The tokenizers library does the merging. Words recur, so a task merges
 each word once and joins the stored ids: text is cut before white space that
 follows other characters, where the split pattern always starts a new match, so the ids are
-those of the whole text."""
+those of the whole text. The store has a bound; words in use outlast the others."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import base64
 import codecs
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Unicode's White_Space characters. Python's \s has four control characters more.
 WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-MOST_KNOWN = 1_000_000
+MOST_RECENT = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -69,32 +69,39 @@ class Encoder:
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.shown = dict(enumerate(byte_characters()))
         self.four = [i.to_bytes(4, "little") for i in range(loaded.get_vocab_size())]
-        self.known: dict[str, bytes] = {}  # pieces and words: a word alone is a piece with one match
+        # Ids of pieces and words: a word alone is a piece with one match. When the recent ones
+        # are many they become the older ones, and what is not met again goes with the next turn.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def word(self, word: str) -> bytes:
+    def merged(self, word: str) -> bytes:
         """The ids of one match of the split pattern, through the byte-to-character table."""
         shown = word.encode().decode("latin-1").translate(self.shown)
-        ids = self.known[word] = b"".join([self.four[t.id] for t in self.model.tokenize(shown)])
+        return b"".join([self.four[t.id] for t in self.model.tokenize(shown)])
+
+    def look_up(self, piece: str, make: Callable[[str], bytes]) -> bytes:
+        """The stored ids of ``piece``, made if there are none."""
+        ids = self.recent.get(piece)
+        if ids is None:
+            ids = self.older.get(piece) or make(piece)
+            if len(self.recent) >= MOST_RECENT:
+                self.older, self.recent = self.recent, {}
+            self.recent[piece] = ids
         return ids
 
+    def joined(self, piece: str) -> bytes:
+        words = self.split(piece)
+        return self.merged(piece) if len(words) == 1 else b"".join([self.look_up(w, self.merged) for w in words])
+
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers. Special tokens' strings are
         ordinary text."""
         pieces = PIECE.findall(text or "")
-        known = self.known
+        recent = self.recent
         try:
-            return b"".join([known[p] for p in pieces])
+            return b"".join([recent[p] for p in pieces])
         except KeyError:
-            pass
-        out = []
-        for piece in pieces:
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= MOST_KNOWN:
-                    known.clear()
-                ids = known[piece] = b"".join([known.get(w) or self.word(w) for w in self.split(piece)])
-            out.append(ids)
-        return b"".join(out)
+            return b"".join([self.look_up(p, self.joined) for p in pieces])
 
 
 @lru_cache(2)
@@ -130,9 +137,10 @@ def decode(ids: Column, tokenizer: str) -> Column:
     several tokens comes back whole, as bytes are joined before anything reads characters.
     Null ids give no bytes."""
 
+    token = token_bytes(tokenizer)  # tasks get the table alone, not the vocabulary's merges
+
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = token_bytes(tokenizer)
         for column in batches:
             yield pd.Series([b"".join([token[i] for i in np.frombuffer(x or b"", "<u4").tolist()])
                              for x in column], dtype=object)
