@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from fiscalink.session import stored
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Texts differ in length, so batches of rows for Python are bounded
+    by their bytes, unless the session has a bound of its own."""
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
