@@ -144,7 +144,8 @@ def without_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WOR
 
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.struct(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("_key"))
-    joined = rows.join(found, "_key", "left")
+    # The list grows with the documents, so both sides meet by key at every size.
+    joined = rows.join(found.hint("merge"), "_key", "left")
     columns = [kept(f"_row.`{c}`", "_lines").alias(c) if c == text_col else F.col(f"_row.`{c}`")
                for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("removed_lines"))
