@@ -27,6 +27,7 @@ SKETCHES = 32
 PICKED = 5
 SIMILARITY = 0.8
 CHUNK = 1 << 16
+BLOCK = 1 << 21  # characters of text on each side of a block of comparisons
 
 _random = np.random.default_rng(20)
 _WORD = _random.integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
@@ -158,16 +159,72 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInPandas(_verified, pairs.schema))
 
 
+def links_between_classes(texts: list[str], ids: np.ndarray, classes: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar texts (places in ``texts``), one of ``left`` and one of ``right``, that
+    connect all classes which any such pair connects.
+
+    The shingles that two texts share, in any order, bound their alignment from above; only
+    pairs which that bound or an earlier link settles are not aligned."""
+    values = [shingles(t) for t in texts]
+    sizes = np.array([len(v) for v in values])
+    starts = np.cumsum(sizes) - sizes
+    marks = np.unique(np.concatenate([labelled(v) for v in values]), return_inverse=True)[1]
+    group = np.unique(classes, return_inverse=True)[1]
+    held = np.zeros(len(marks), np.int32)
+    out = []
+    for x in np.flatnonzero(left):
+        own = marks[starts[x] : starts[x] + sizes[x]]
+        held[own] = 1
+        common = np.add.reduceat(held[marks], starts)
+        held[own] = 0
+        least = np.ceil(SIMILARITY * (sizes + sizes[x]) / (1 + SIMILARITY) - 1e-9)
+        for y in np.flatnonzero(right & (common >= least) & (group != group[x])):
+            if group[x] != group[y] and similar(values[x], values[y]):
+                out.append((ids[x], ids[y]))
+                group[group == group[y]] = group[x]
+    return out
+
+
+def _links_between(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the classes that meet in a key. ``placed`` has each key's texts
+    with their class and the class that heads the key.
+
+    Texts outside the head's class meet all others, in blocks of bounded size that hold one
+    part of the former and one of the latter. Keys with the same texts count once."""
+    sized = placed.join(texts.select("id", F.length("text").alias("size")), "id")
+    outside = F.when(F.col("class") != F.col("head"), F.col("size"))
+    keys = (sized.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"),
+        F.ceil(F.sum(outside) / BLOCK).alias("rows"), F.ceil(F.sum("size") / BLOCK).alias("columns"))
+        .where("low < high").groupBy("n", "ids").agg(F.min(F.struct("key", "rows", "columns")).alias("k")).select("k.*"))
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    cells = (placed.join(stored(keys, "open-keys"), "key")
+             .withColumns({"outside": F.col("class") != F.col("head"), "row": part("rows"), "column": part("columns")})
+             .withColumn("cell", F.explode(F.array_distinct(F.concat(
+                 F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda i: F.struct(i.alias("i"), F.col("column").alias("j"))),
+                 F.when(F.col("outside"), F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda j: F.struct(F.col("row").alias("i"), j.alias("j"))))
+                 .otherwise(F.array().cast("array<struct<i:bigint,j:bigint>>"))))))
+             .select("key", "cell.i", "cell.j", "id", "class", (F.col("outside") & (F.col("row") == F.col("cell.i"))).alias("left"),
+                     (F.col("column") == F.col("cell.j")).alias("right")))
+    kind = placed.schema["id"].dataType.simpleString()
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        found = links_between_classes(block["text"].tolist(), block["id"].to_numpy(), block["class"].to_numpy(),
+                                      block["left"].to_numpy(), block["right"].to_numpy())
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return stored(cells, "cells").join(texts, "id").groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, class_id) for every row: class_id is the smallest id of the documents that a
     chain of similar texts connects, the row's own id if there is no other.
 
     Equal texts are one text from the start. Of the texts that share a sketch, the one that
-    shares most sketches with others is aligned with the rest; those left outside its class
-    are then aligned with the next such text. Up to three texts of a sketch thus all meet,
-    and a large group costs two alignments for each text and sketch at most, never one for
-    each pair. A text that is similar only to others at a large group's edge can stay apart.
-    A null text is an empty one. Texts
+    shares most sketches with others is aligned with the rest, which settles most of a large
+    group. Those that still lie in different classes are then compared with each other, so
+    no link between texts that share a sketch is lost. A null text is an empty one. Texts
     without words are alike only if they are equal. Rows that repeat an id count as one
     document; a row without an id has no class (null) and joins none. Other columns of
     ``docs`` are not read."""
@@ -193,19 +250,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = stored(_links(stars, texts), "links")
     classes = connected_classes(links)
 
-    # What lies outside its leader's class meets the one among it that shares most, as do
-    # the texts of other classes.
+    # Each leader has met all texts of its keys. The others meet where they lie in different classes.
     own = classes.withColumnRenamed("node", "id")
-    placed = stored(ranked.join(leaders, "key").join(own, "id", "left").select(
-        "key", "id", "rank", "lead", F.coalesce("class", "id").alias("class")), "placed-keys")
-    heads = placed.where("id = lead").select("key", F.col("class").alias("head"))
-    apart = stored(placed.join(stored(heads, "heads"), "key").where("class <> head"), "apart")
-    seconds = stored(apart.groupBy("key").agg(F.min(F.struct("rank", "class")).alias("x"))
-                     .select("key", F.col("x.rank.id").alias("second"), F.col("x.class").alias("its")), "seconds")
-    rest = (placed.where("id <> lead").join(seconds, "key").where("class <> its")
-            .select(F.least("second", "id").alias("a"), F.greatest("second", "id").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = stored(_links(stored(rest, "pairs"), texts), "links")
+    placed = stored(ranked.join(leaders, "key").where("id <> lead").select("key", "id", "lead").join(own, "id", "left")
+                    .join(own.select(F.col("id").alias("lead"), F.col("class").alias("head")), "lead", "left")
+                    .select("key", "id", F.coalesce("class", "id").alias("class"), F.coalesce("head", "lead").alias("head")), "placed-keys")
+    more = stored(_links_between(placed, texts), "links")
     classes = connected_classes(own.select(F.col("class").alias("a"), F.col("id").alias("b")).union(more))
 
     named = firsts.join(classes, firsts["first"] == classes["node"], "left").select(

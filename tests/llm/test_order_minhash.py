@@ -56,3 +56,23 @@ def test_classes_of_copies_near_copies_and_odd_rows(spark):
     kept = M.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert M.near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_similar_texts_are_linked_where_others_lead_all_their_sketches(spark, monkeypatch):
+    monkeypatch.setattr(M, "BLOCK", 50_000)  # several blocks for each sketch
+    pick = random.Random(5)
+    one = words(pick, 20_000)
+    two = one[:18_500] + words(pick, 1_500)
+    keys = [M.sketches(M.shingles(" ".join(x))) for x in (one, two)]
+    shared = np.flatnonzero(keys[0] == keys[1])
+    marks = M.labelled(M.shingles(" ".join(one)))
+    mixed = (marks ^ M._SEED[shared, None]) * M._ODD[shared, None]
+    places = np.unique(np.argsort(mixed ^ (mixed >> np.uint64(32)), axis=1)[:, : M.PICKED])
+    extracts = []  # short texts that quote what the two long ones share in their sketches
+    while len(extracts) < 4:
+        text = " ".join(w for i in places for w in one[i : i + M.WORDS] + words(pick, 1))
+        if (M.sketches(M.shingles(text))[shared] == keys[0][shared]).all():
+            extracts.append(text)
+    rows = [*enumerate(extracts), (8, " ".join(one)), (9, " ".join(two))]
+    found = M.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert dict(tuple(r) for r in found) == {0: 0, 1: 1, 2: 2, 3: 3, 8: 8, 9: 8}
