@@ -6,9 +6,11 @@ keeps them in text order; two texts agree in such a sketch only if they share sh
 the same order, which follows edit similarity rather than set overlap. Texts that agree in a
 sketch are candidates, and a banded alignment of their shingles decides.
 
-With five shingles in each of 32 sketches, two texts at the similarity of 0.8 agree in none
-with a probability of about 3 in a million, while texts that share a passage making up a
-fifth of each agree in one with about 1 in 100."""
+With five shingles in each of 32 sketches, two long texts at the similarity of 0.8 agree in
+none with a probability of about 3 in a million (3 in 10,000 for texts of nine or ten
+shingles), while texts that share a passage making up a fifth of each agree in one with about
+1 in 100. Shorter texts can only be similar if one is the other with a shingle more, so they
+have keys for all their shingles and for all but each one, and no such pair is missed."""
 
 from __future__ import annotations
 
@@ -25,6 +27,7 @@ from fiscalink.llm.shared import connected_classes, stored
 WORDS = 5
 SKETCHES = 32
 PICKED = 5
+SHORT = 9  # shingles; below, similar texts differ by one shingle at most
 SIMILARITY = 0.8
 CHUNK = 1 << 16
 BLOCK = 1 << 21  # characters of text on each side of a block of comparisons
@@ -58,6 +61,24 @@ def labelled(values: np.ndarray) -> np.ndarray:
     return values ^ (times * _MIX)
 
 
+def _keys(seeds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each row of ``chosen``, which depends on the order within the row."""
+    key = seeds.copy()
+    for j in range(chosen.shape[1]):
+        key = (key ^ chosen[:, j]) * _MIX
+        key ^= key >> np.uint64(31)
+    return key.view(np.int64)
+
+
+def short_keys(values: np.ndarray) -> np.ndarray:
+    """Keys of a short text: all its shingles in text order, and all but each one."""
+    n = len(values)
+    if not PICKED - 1 <= n <= SHORT:
+        return np.zeros(0, np.int64)
+    rest = np.array([np.delete(values, i) for i in range(n)])
+    return np.concatenate([_keys(np.full(1, _MIX), values[None]), _keys(np.full(n, _MIX), rest)])
+
+
 def sketches(values: np.ndarray) -> np.ndarray:
     """One 64-bit key for each hash function: the labelled shingles it picks, in text order."""
     if not len(values):
@@ -76,11 +97,7 @@ def sketches(values: np.ndarray) -> np.ndarray:
         best, where = np.concatenate([best, part], 1), np.concatenate([where, at + i], 1)
     least = np.argsort(best, axis=1, kind="stable")[:, :PICKED]
     chosen = marks[np.sort(np.take_along_axis(where, least, 1), axis=1)]
-    key = _SEED.copy()
-    for j in range(chosen.shape[1]):
-        key = (key ^ chosen[:, j]) * _MIX
-        key ^= key >> np.uint64(31)
-    return key.view(np.int64)
+    return _keys(_SEED, chosen)
 
 
 def aligned(a: list[int], b: list[int], least: int) -> int:
@@ -142,8 +159,9 @@ def similar(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        values = [shingles(t) for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "text_hash": batch["text_hash"],
-                            "keys": [sketches(shingles(t)) for t in batch["text"]]})
+                            "keys": [np.concatenate([sketches(v), short_keys(v)]) for v in values]})
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -76,3 +76,17 @@ def test_similar_texts_are_linked_where_others_lead_all_their_sketches(spark, mo
     rows = [*enumerate(extracts), (8, " ".join(one)), (9, " ".join(two))]
     found = M.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert dict(tuple(r) for r in found) == {0: 0, 1: 1, 2: 2, 3: 3, 8: 8, 9: 8}
+
+
+def test_short_texts_with_one_word_more_are_linked(spark):
+    pick = random.Random(6)
+    rows, want = [], {}
+    for i in range(0, 400, 4):
+        text = words(pick, 8 + i % 5)  # four to eight shingles
+        rows += [(i, " ".join(text)), (i + 1, " ".join(words(pick, 1) + text)), (i + 2, " ".join(text + words(pick, 1))),
+                 (i + 3, " ".join(words(pick, 1) + text[1:-1] + words(pick, 1)))]
+        want |= {i: i, i + 1: i, i + 2: i, i + 3: i + 3}
+    again = ["same"] * 9  # the repeated shingle counts each time
+    rows += [(500, " ".join(again)), (501, " ".join([*again, "same"]))]
+    found = M.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert dict(tuple(r) for r in found) == want | {500: 500, 501: 500}
