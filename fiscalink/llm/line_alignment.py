@@ -1,9 +1,9 @@
 """Remove passages that documents repeat from earlier ones, by aligning their lines.
 
-Only hashes of lines travel. A repeated line links each later document with the first one
-that holds it, so a line with very many holders costs one candidate for each, and a rare
-line leads to the very document it was copied from. Each pair is aligned by patience diff,
-and blocks of aligned lines go from the later document."""
+Only hashes of lines travel. Each shortest run of lines with enough words links later
+documents with the first one that holds it. Such runs cover every passage long enough to be
+removed, and a run with very many holders costs one candidate for each. Each pair is aligned
+by patience diff, and blocks of aligned lines go from the later document."""
 
 from __future__ import annotations
 
@@ -18,6 +18,27 @@ from pyspark.sql import functions as F
 from fiscalink.llm.shared import stored
 
 MIN_BLOCK_WORDS = 12
+_ODD = 0x9E3779B97F4A7C15
+
+
+def shortest_runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, hash) of the runs of lines that reach ``min_words`` words and would not
+    without their last line, or not without their first. Together they cover each line of
+    any longer run."""
+    n = len(lines)
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    least = max(min_words, 1)
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, side="right") - 1
+    at = np.arange(n)
+    runs = np.concatenate([np.stack([at, ends], 1)[ends <= n], np.stack([starts, at + 1], 1)[starts >= 0]])
+    start, end = np.unique(runs, axis=0).T
+    key = np.zeros(len(start), np.uint64)
+    for k in range(int((end - start).max(initial=0))):
+        more = start + k < end
+        key[more] = (key[more] ^ lines[start[more] + k].view(np.uint64)) * np.uint64(_ODD)
+        key[more] ^= key[more] >> np.uint64(31)
+    return start, end, key.view(np.int64)
 
 
 def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
@@ -101,10 +122,18 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
               .select("doc", "words", F.transform(
                   "line", lambda x, i: F.when(F.col("words")[i] > 0, F.xxhash64(x)).otherwise(F.xxhash64("doc", i))).alias("lines")))
     arrays = stored(arrays, "document-lines")
-    held = arrays.select("doc", F.explode(F.array_distinct("lines")).alias("line"))
-    first = stored(held.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                   .where("first <> last").select("line", "first"), "repeated-lines")
-    pairs = stored(held.join(first, "line").where("doc <> first").select("doc", "first").distinct(), "overlapping")
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(shortest_runs(x, w, min_block_words)[2]) for x, w in zip(batch["lines"], batch["words"])]
+            yield batch[["id", "h"]].assign(runs=found)
+
+    kind = arrays.schema["doc"].dataType["id"].dataType.simpleString()
+    held = stored(arrays.select("doc.id", "doc.h", "lines", "words").mapInPandas(runs, f"id {kind}, h bigint, runs array<bigint>")
+                  .select(F.struct("id", "h").alias("doc"), F.explode("runs").alias("run")), "runs")
+    first = stored(held.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                   .where("first <> last").select("run", "first"), "repeated-runs")
+    pairs = stored(held.join(first, "run").where("doc <> first").select("doc", "first").distinct(), "overlapping")
     one = arrays.dropDuplicates(["doc"])
     one = stored(one, "line-arrays")
     both = (pairs.join(one, "doc")

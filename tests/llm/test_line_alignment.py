@@ -1,6 +1,8 @@
 import difflib
 import random
 
+import numpy as np
+
 from fiscalink.llm import line_alignment as L
 
 
@@ -32,3 +34,27 @@ def test_later_documents_lose_shared_blocks(spark):
             (None, "\n".join(block), 0), (7, "\n\n\n", 0), (8, "\n\n", 0)]
     assert found == sorted(want, key=str)
     assert L.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def removed(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {r["doc_id"]: r["lines"] for r in L.repeated_lines(docs, **options).collect()}
+
+
+def test_shortest_runs_cover_each_line_of_any_longer_run():
+    pick = random.Random(8)
+    for _ in range(300):
+        words = np.array([pick.randrange(15) for _ in range(pick.randrange(1, 12))])
+        start, end, _ = L.shortest_runs(np.arange(len(words)), words, 12)
+        assert all(words[a:b].sum() >= 12 for a, b in zip(start, end))
+        for a in range(len(words)):
+            for b in range(a + 1, len(words) + 1):
+                if words[a:b].sum() >= 12 and words[a] and words[b - 1]:
+                    inside = (start >= a) & (end <= b)
+                    assert {x for s, e in zip(start[inside], end[inside]) for x in range(s, e)} == set(range(a, b))
+
+
+def test_a_passage_goes_though_other_documents_held_its_lines_first(spark):
+    one, two = "the first line has seven words here", "and the second one has as many"
+    texts = [f"{one}\nsomething else", f"another thing\n{two}", f"title\n{one}\n{two}", f"{one}\n{two}\nend"]
+    assert removed(spark, texts) == {3: [0, 1]}
