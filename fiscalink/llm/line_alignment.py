@@ -3,11 +3,13 @@
 Only hashes of lines travel. Each shortest run of lines with enough words links later
 documents with the first one that holds it. Such runs cover every passage long enough to be
 removed, and a run with very many holders costs one candidate for each. Each pair is aligned
-by patience diff, and blocks of aligned lines go from the later document."""
+by patience diff, and blocks of aligned lines go from the later document, as do passages that
+both hold in another order."""
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,17 +93,39 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def repeated_blocks(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks (lines that follow each other in both) of at
-    least ``min_words`` words."""
+def repeated_blocks(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """(start, end) of the passages of ``later``, of at least ``min_words`` words, that
+    ``earlier`` holds too.
+
+    Blocks of aligned lines (lines that follow each other in both) come first. Passages that
+    stand in another order than in ``earlier`` can't align with the rest; they are found by
+    their shortest runs. A run counts as often as ``earlier`` holds it, so a further copy
+    within ``later`` stays."""
     out, block, last = [], [], None
-    for i, j in [*patience_matches(earlier, later), (-9, -9)]:
+    for i, j in [*patience_matches(earlier.tolist(), later.tolist()), (-9, -9)]:
         if last != (i - 1, j - 1):
-            if sum(words[x] for x in block) >= min_words:
-                out += block
+            if block and words[block].sum() >= min_words:
+                out.append((block[0], block[-1] + 1))
             block = []
         block.append(j)
         last = (i, j)
+    # Equal lines have as many words; a line that only the earlier document holds ends a run.
+    known = dict(zip(later.tolist(), words.tolist()))
+    counts = np.array([known.get(x, min_words) for x in earlier.tolist()], np.int64)
+    left = Counter(shortest_runs(earlier, counts, min_words)[2].tolist())
+    block_of = np.full(len(later), -1)
+    for k, (start, end) in enumerate(out):
+        block_of[start:end] = k
+    rest = []
+    for start, end, run in zip(*(x.tolist() for x in shortest_runs(later, words, min_words))):
+        if block_of[start] >= 0 and block_of[start] == block_of[end - 1]:
+            left[run] -= 1
+        else:
+            rest.append((start, end, run))
+    for start, end, run in rest:
+        if left[run] > 0:
+            left[run] -= 1
+            out.append((start, end))
     return out
 
 
@@ -142,9 +166,9 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [repeated_blocks(a.tolist(), b.tolist(), w.tolist(), min_block_words)
-                     for a, b, w in zip(batch["earlier"], batch["lines"], batch["words"])]
-            out = batch[["doc_id", "text_hash"]].assign(lines=[np.array(x, np.int32) for x in found])
+            found = [repeated_blocks(a, b, w, min_block_words) for a, b, w in zip(batch["earlier"], batch["lines"], batch["words"])]
+            out = batch[["doc_id", "text_hash"]].assign(
+                lines=[np.array(sorted({x for start, end in blocks for x in range(start, end)}), np.int32) for blocks in found])
             yield out[[len(x) > 0 for x in found]]
 
     schema = f"doc_id {both.schema['doc_id'].dataType.simpleString()}, text_hash bigint, lines array<int>"

@@ -58,3 +58,11 @@ def test_a_passage_goes_though_other_documents_held_its_lines_first(spark):
     one, two = "the first line has seven words here", "and the second one has as many"
     texts = [f"{one}\nsomething else", f"another thing\n{two}", f"title\n{one}\n{two}", f"{one}\n{two}\nend"]
     assert removed(spark, texts) == {3: [0, 1]}
+
+
+def test_passages_in_another_order_go_too(spark):
+    long = [f"passage {i} fills one line with more than twelve words so it counts alone" for i in range(4)]
+    short = ["two words", "three more words"]
+    texts = ["\n".join([*long, *short]), "\n".join([*long[2:], *long[:2]]), "\n".join([*short, "new", long[3]]),
+             "\n".join(reversed(long))]
+    assert removed(spark, texts) == {1: [0, 1, 2, 3], 2: [3], 3: [0, 1, 2, 3]}
