@@ -126,7 +126,12 @@ def repeated_blocks(earlier: np.ndarray, later: np.ndarray, words: np.ndarray, m
         if left[run] > 0:
             left[run] -= 1
             out.append((start, end))
-    return out
+    # Runs that follow each other in both documents are one passage, with what lies between.
+    gone = np.zeros(len(later) + 1, bool)
+    for start, end in out:
+        gone[start:end] = True
+    follow = set(zip(earlier[:-1].tolist(), earlier[1:].tolist()))
+    return out + [(k, k + 2) for k in np.flatnonzero(gone[:-1] & gone[1:]).tolist() if (later[k], later[k + 1]) in follow]
 
 
 def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
@@ -135,16 +140,18 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
     repeats from earlier ones. Documents that repeat nothing have no row.
 
     The earlier document is that of smaller id (then of smaller text hash, if an id
-    repeats). Rows with the same id and text count as one. Lines without words match
-    nothing. Rows without an id or text take no part."""
+    repeats). Rows with the same id and text count as one. Lines without words
+    don't part a passage and go with the one they lie in. Rows without an id or text take no
+    part."""
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"))
     lines = F.split(F.col(text_col), "\n")
     n_words = lambda x: F.size(F.array_remove(F.split(x, "[ \\t\\x0B\\f\\r]+"), ""))
-    # A line without words gets a hash of its place in its document, which matches nothing.
+    # Lines without words are left out; "at" has the places of the others.
     arrays = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
               .select(key.alias("doc"), F.transform(lines, n_words).alias("words"), lines.alias("line"))
-              .select("doc", "words", F.transform(
-                  "line", lambda x, i: F.when(F.col("words")[i] > 0, F.xxhash64(x)).otherwise(F.xxhash64("doc", i))).alias("lines")))
+              .withColumn("at", F.filter(F.transform("words", lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull()))
+              .select("doc", "at", F.filter("words", lambda n: n > 0).alias("words"),
+                      F.transform("at", lambda i: F.xxhash64(F.col("line")[i])).alias("lines")))
     arrays = stored(arrays, "document-lines")
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,13 +169,14 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
     one = stored(one, "line-arrays")
     both = (pairs.join(one, "doc")
             .join(one.select(F.col("doc").alias("first"), F.col("lines").alias("earlier")), "first")
-            .select(F.col("doc.id").alias("doc_id"), F.col("doc.h").alias("text_hash"), "earlier", "lines", "words"))
+            .select(F.col("doc.id").alias("doc_id"), F.col("doc.h").alias("text_hash"), "earlier", "lines", "words", "at"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [repeated_blocks(a, b, w, min_block_words) for a, b, w in zip(batch["earlier"], batch["lines"], batch["words"])]
             out = batch[["doc_id", "text_hash"]].assign(
-                lines=[np.array(sorted({x for start, end in blocks for x in range(start, end)}), np.int32) for blocks in found])
+                lines=[np.array(sorted({x for start, end in blocks for x in range(at[start], at[end - 1] + 1)}), np.int32)
+                       for blocks, at in zip(found, batch["at"])])
             yield out[[len(x) > 0 for x in found]]
 
     schema = f"doc_id {both.schema['doc_id'].dataType.simpleString()}, text_hash bigint, lines array<int>"

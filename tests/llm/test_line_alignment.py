@@ -66,3 +66,11 @@ def test_passages_in_another_order_go_too(spark):
     texts = ["\n".join([*long, *short]), "\n".join([*long[2:], *long[:2]]), "\n".join([*short, "new", long[3]]),
              "\n".join(reversed(long))]
     assert removed(spark, texts) == {1: [0, 1, 2, 3], 2: [3], 3: [0, 1, 2, 3]}
+
+
+def test_lines_without_words_do_not_part_a_passage(spark):
+    verse = [f"verse {i} has five words" for i in range(4)]
+    long = [f"passage {i} fills one line with more than twelve words so it counts alone" for i in range(4)]
+    texts = ["\n\n".join(verse), "\n".join(["title", "", verse[0], " ", "", *verse[1:], "", "end"]), "\n".join(long),
+             "\n\n".join([*long[2:], *long[:2]])]
+    assert removed(spark, texts) == {1: [2, 3, 4, 5, 6, 7], 3: [0, 1, 2, 4, 5, 6]}
