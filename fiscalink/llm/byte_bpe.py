@@ -1,10 +1,9 @@
 """Byte-level BPE: encode texts to token ids and decode ids to bytes.
 
 A byte-level vocabulary writes every byte as one printable character, so any text can be
-encoded. The tokenizers library does the merging. Words recur, so a task merges
-each word once and joins the stored ids: text is cut before white space that
-follows other characters, where the split pattern always starts a new match, so the ids are
-those of the whole text. The store has a bound; words in use outlast the others."""
+encoded. The tokenizers library does the merging. Words recur, so a task merges each match of
+the split pattern once and joins the stored ids. The store has a bound in bytes; words in use
+outlast the others, and long ones are not kept."""
 
 from __future__ import annotations
 
@@ -12,6 +11,7 @@ import base64
 import codecs
 import json
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -20,15 +20,16 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 # How byte-level vocabularies of this family cut text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode's White_Space characters. Python's \s has four control characters more.
 WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-MOST_RECENT = 300_000
+# Bytes of words and ids that a task keeps, twice over; an entry costs about 200 beside its text.
+STORE_BYTES, ENTRY_BYTES = 64 << 20, 200
+LONGEST_KEPT = 64
 
 
 def byte_characters() -> list[str]:
@@ -60,48 +61,88 @@ def tokenizer_from_file(path: str) -> str:
     return Tokenizer.from_file(path).to_str()
 
 
+BASIC_PLANE = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+
+def library_matches(pattern: str) -> Callable[[str], list[str]]:
+    """Finds matches as the tokenizers library does, whose letters can be those of another
+    version of Unicode."""
+    split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    return lambda text: [match for match, _ in split(text)]
+
+
+def word_splitter(pattern: str, matches: Callable = lambda pattern: regex.compile(pattern).findall) -> Callable[[str], list[str]]:
+    """Finds the matches of a split pattern as ``matches(pattern)`` does, but faster.
+
+    The standard library's expressions are quick but know no classes of letters and numbers,
+    so they get these spelled out for the basic plane. Texts with characters beyond it go to
+    ``matches``."""
+    ranges = lambda name: "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in matches(name + "+")(BASIC_PLANE))
+    spelled = {r"\p{L}": ranges(r"\p{L}"), r"\p{N}": ranges(r"\p{N}"), r"\s": re.escape(WHITE)}
+    name = re.compile(r"\\p\{\w\}|\\s")
+    parts = re.split(r"(\[[^\]]*\])", pattern.replace(r"\S", r"[^\s]"))
+    fast = "".join(name.sub(lambda n: spelled[n[0]] if part[:1] == "[" else f"[{spelled[n[0]]}]", part) for part in parts)
+    find, beyond, find_any = re.compile(fast).findall, re.compile("[\U00010000-\U0010ffff]").search, matches(pattern)
+    return lambda text: find_any(text) if not text.isascii() and beyond(text) else find(text)
+
+
+class WordStore(dict):
+    """The ids of words, made when first asked for.
+
+    When the words take ``most`` bytes they become the older ones, and what is not asked for
+    again goes with the next turn."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int = STORE_BYTES):
+        self.make, self.most, self.held, self.older = make, most, 0, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self.make(word)
+        if len(word) <= LONGEST_KEPT:
+            if self.held > self.most:
+                self.older, self.held = dict(self), 0
+                self.clear()
+            self[word] = ids
+            self.held += ENTRY_BYTES + len(word) + len(ids)
+        return ids
+
+
 class Encoder:
-    """Encodes whole texts, keeping the ids of the words it has met, within a bound."""
+    """Encodes whole texts as the tokenizer does, for byte-level tokenizers that merge each
+    match of one split pattern. Special tokens' strings are ordinary text."""
 
     def __init__(self, tokenizer: str):
-        loaded = Tokenizer.from_str(tokenizer)
-        self.model = loaded.model
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        loaded, spec = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        own = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), None)
+        self.split = word_splitter(own, library_matches) if own else word_splitter(SPLIT_PATTERN)
+        self.model, self.normalizer = loaded.model, loaded.normalizer
+        # Python composes and lowers most characters as the library does; the others are listed.
+        # The sigma's lower form depends on its place.
+        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        self.differs = None
+        if steps == ["NFC", "Replace", "Lowercase"]:
+            other = [c for c in BASIC_PLANE if not c.isspace() and self.normalizer.normalize_str(c) != unicodedata.normalize("NFC", c).lower()]
+            self.differs = re.compile(f"[\u03a3\U00010000-\U0010ffff{re.escape(''.join(other))}]").search
         self.shown = dict(enumerate(byte_characters()))
         self.four = [i.to_bytes(4, "little") for i in range(loaded.get_vocab_size())]
-        # Ids of pieces and words: a word alone is a piece with one match. When the recent ones
-        # are many they become the older ones, and what is not met again goes with the next turn.
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = WordStore(self.merged)
 
     def merged(self, word: str) -> bytes:
         """The ids of one match of the split pattern, through the byte-to-character table."""
         shown = word.encode().decode("latin-1").translate(self.shown)
         return b"".join([self.four[t.id] for t in self.model.tokenize(shown)])
 
-    def look_up(self, piece: str, make: Callable[[str], bytes]) -> bytes:
-        """The stored ids of ``piece``, made if there are none."""
-        ids = self.recent.get(piece)
-        if ids is None:
-            ids = self.older.get(piece) or make(piece)
-            if len(self.recent) >= MOST_RECENT:
-                self.older, self.recent = self.recent, {}
-            self.recent[piece] = ids
-        return ids
-
-    def joined(self, piece: str) -> bytes:
-        words = self.split(piece)
-        return self.merged(piece) if len(words) == 1 else b"".join([self.look_up(w, self.merged) for w in words])
+    def normalised(self, text: str) -> str:
+        """The text as the tokenizer's own steps leave it, but for the white space between words."""
+        if self.normalizer is None:
+            return text
+        if self.differs and (text.isascii() or unicodedata.is_normalized("NFC", text) and not self.differs(text)):
+            return text.lower()
+        return self.normalizer.normalize_str(text)
 
     def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers. Special tokens' strings are
-        ordinary text."""
-        pieces = PIECE.findall(text or "")
-        recent = self.recent
-        try:
-            return b"".join([recent[p] for p in pieces])
-        except KeyError:
-            return b"".join([self.look_up(p, self.joined) for p in pieces])
+        """The ids as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, self.split(self.normalised(text or ""))))
 
 
 @lru_cache(2)

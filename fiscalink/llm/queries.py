@@ -14,11 +14,14 @@ from fiscalink.llm import (
     byte_bpe,
     chat_format,
     cover_search,
+    importance_resampling,
     line_alignment,
     order_minhash,
     packing,
     private_spans,
     quality_trees,
+    source_divergence,
+    token_shards,
     url_rules,
     warc,
 )
@@ -118,3 +121,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.when(held, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(held, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """lang, source, part, item, value, rank: distances between the sources of each language, and
+    the terms that mark each source."""
+    return source_divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, n_features, weight, score, rank: a twentieth of the longer documents, drawn for
+    their likeness to the benchmark's texts."""
+    scored = importance_resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def sharded_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, start, n_tokens, ids_crc32, read back from token shards."""
+    tokenizer = byte_bpe.tokenizer_from_file(tokenizer_file("word_bpe_49k.json"))
+    docs = token_shards.read_token_shards(token_shards.write_token_shards(table(spark, folder, "documents"), tokenizer))
+    return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+from collections.abc import Iterator
+
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalink.session import stored
@@ -19,6 +23,49 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path``, a local path or a URI, and the path inside it."""
+    if "://" not in path and not path.startswith("file:"):
+        path = f"file://{path}"
+    scheme, colon, rest = path.partition(":")
+    # Hadoop has other names for S3 than Arrow.
+    return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+
+
+def word_bytes(digits: bool) -> bytes:
+    """A table for ``bytes.translate``: ASCII letters in lower case, digits if wanted, and all
+    bytes of other characters stay; the rest become spaces."""
+    kept = (string.ascii_letters + string.digits * digits).encode()
+    return bytes(ord(chr(b).lower()) if b in kept else b if b > 127 else 32 for b in range(256))
+
+
+def word_runs(text: str | None, table: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text, in UTF-8, as lists from about ``size`` bytes each."""
+    data = (text or "").encode().translate(table)
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
+
+
+def numbered(df: DataFrame, *order: Column, name: str = "number") -> DataFrame:
+    """``df`` with each row's place in the order, from 1, as column ``name``.
+
+    Rows are sorted in ranges; only one count for each range is summed in one place. Store
+    what is costly to make first, as finding the ranges reads ``df`` once more."""
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Spark's increasing ids hold the partition above 33 bits for the row.
+    rows = stored(rows.withColumn("_id", F.monotonically_increasing_id()), "ordered-rows")
+    rows = rows.withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = rows.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
+    place = F.col("_base") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(bases), "_range").withColumn(name, place).drop("_id", "_range", "_base")
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """(node, class) for every node of ``links`` (columns a, b): class is the smallest node
     that a chain of links reaches.

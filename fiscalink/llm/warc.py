@@ -13,12 +13,11 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalink.llm.shared import stored
+from fiscalink.llm.shared import open_store, stored
 from fiscalink.session import shared_scratch
 
 MAGIC = b"\x1f\x8b\x08"
@@ -80,7 +79,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, revisit_bytes: i
         F.when(F.col("keeper") != F.col("id"), F.col("keeper").cast("string")).alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz"
         size = count = 0
@@ -150,7 +149,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for x in batch.itertuples(index=False):
-                store, path = fs.FileSystem.from_uri(x.path if "://" in x.path or x.path.startswith("file:") else f"file://{x.path}")
+                store, path = open_store(x.path)
                 with store.open_input_file(path) as file:
                     out, held = [], 0
                     for offset, data in _members(lambda at, n: file.read_at(min(n, max(0, x.bytes - at)), at), x.bytes, x.start, x.start + range_bytes):
