@@ -54,7 +54,8 @@ def match_stage_counts(linked: DataFrame) -> DataFrame:
 
 
 def unlinked_county_rows(linked: DataFrame) -> DataFrame:
-    """Ledger rows that ended without a code, with the stage that released them."""
+    """Ledger rows that ended without a code, with the stage that released them. A row that the
+    linkage gives several times, as its province or correction isn't unique, stays repeated."""
     rows = linked.where(F.col("id_fiscal").isNotNull() & F.col("code").isNull())
     return rows.select(
         "year",
@@ -65,8 +66,8 @@ def unlinked_county_rows(linked: DataFrame) -> DataFrame:
         "province",
         "city",
         "name",
-        F.col("raw_name"),
-    ).distinct()
+        "raw_name",
+    )
 
 
 def codes_without_ledger_row(pools: DataFrame, linked: DataFrame) -> DataFrame:

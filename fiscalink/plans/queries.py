@@ -18,14 +18,16 @@ from fiscalink.operators import codes as codes_ops
 from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
-from fiscalink.operators.manifest import current_ledger, supersede_chain
+from fiscalink.operators.manifest import supersede_chain
 from fiscalink.operators.ordered import BLK, line_blocks, order_pass
 from fiscalink.plans import layouts as L
 from fiscalink.plans import publish as P
-from fiscalink.session import apply_job_defaults, checkpointed, shared_scratch
+from fiscalink.session import apply_job_defaults, checkpointed, shared_scratch, stored
+from fiscalink.sources.coded_csv import OUTPUT_COLUMNS as CODED_CSV_COLUMNS
+from fiscalink.sources.coded_csv import parse_coded_records
 from fiscalink.sources.ledger_csv import OUTPUT_COLUMNS as CSV_COLUMNS
-from fiscalink.sources.ledger_csv import parse_ledger_csv, parse_ledger_lines, split_parsed_lines
-from fiscalink.sources.sinks import read_csv_export, write_csv_export, write_year_partitioned
+from fiscalink.sources.ledger_csv import parse_ledger_lines, read_ledger_csv_files, split_parsed_lines
+from fiscalink.sources.sinks import read_csv_export, write_csv_export, write_year_partitioned, written_years
 from fiscalink.sources.tables import Tables, layout_years
 from fiscalink.sources.workbooks import append_new_corrections, parse_workbooks, split_workbook_rows
 from fiscalink.streaming.upsert import land_by_arrival, upsert_current
@@ -321,23 +323,46 @@ def file_supersede_chain(spark, folder) -> DataFrame:
 # ---------------------------------------------------------------- ingest, upsert, export
 
 
-def raw_ledger_csv_ingest(spark, folder, out: str | None = None) -> DataFrame:
-    """Parse the delivered CSV files: typed rows written year-partitioned to
-    ``out/rows`` and unparsable lines to ``out/quarantine``; returns the stored rows."""
-    t = tables(spark, folder)
-    root = out or shared_scratch(spark, "ledger_csv")
+def _publish_ledger_lines(lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Typed rows under ``root/rows``, replacing the years of ``files``, and unparsable lines
+    under ``root/quarantine``; returns the stored rows."""
     # Both outputs come from one decode of each file.
-    lines = parse_ledger_lines(t.ledger_csv, t.ledger_files).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = stored(lines, "ledger-cells")
     rows, quarantine = split_parsed_lines(lines)
-    stored = P.write_and_read(rows, f"{root}/rows")
+    years = [r.year for r in files.select("year").distinct().collect()]
+    written = P.write_and_read(rows, f"{root}/rows", years)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    lines.unpersist()
-    return stored.select(*CSV_COLUMNS)
+    return written.select(*CSV_COLUMNS)
 
 
-def raw_ledger_csv_quarantine(spark, folder) -> DataFrame:
+def raw_ledger_csv_ingest(spark, folder, out: str | None = None) -> DataFrame:
+    """Parse the delivered CSV files: typed rows written year-partitioned to
+    ``out/rows`` and unparsable lines to ``out/quarantine``; returns this run's rows."""
     t = tables(spark, folder)
-    return parse_ledger_csv(t.ledger_csv, t.ledger_files)[1]
+    files = t.ledger_files.join(t.ledger_csv.select("file_id"), "file_id", "left_semi")
+    return _publish_ledger_lines(parse_ledger_lines(t.ledger_csv, t.ledger_files), files, out or shared_scratch(spark, "ledger_csv"))
+
+
+def ledger_folder_ingest(spark, path: str, manifest: DataFrame, out: str | None = None) -> DataFrame:
+    """As :func:`raw_ledger_csv_ingest`, for files that lie in the folder ``path`` under the
+    names that the manifest gives them. Large files are read in splits."""
+    apply_job_defaults(spark)
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    files = manifest.join(names, "file_name", "left_semi")
+    return _publish_ledger_lines(read_ledger_csv_files(spark, path, manifest), files, out or shared_scratch(spark, "ledger_csv"))
+
+
+def coded_ledger_csv_ingest(spark, folder, out: str | None = None) -> DataFrame:
+    """Parse the delivered coded ledger files: typed rows written year-partitioned to
+    ``out/rows`` and records that can't be parsed to ``out/quarantine``; returns the rows."""
+    root = out or shared_scratch(spark, "coded_ledger_csv")
+    raw = tables(spark, folder).coded_ledger_csv
+    records = stored(parse_coded_records(raw), "coded-cells")
+    years = [r.year for r in raw.select("year").distinct().collect()]
+    rows = P.write_and_read(records.where("reason is null").select(*CODED_CSV_COLUMNS), f"{root}/rows", years)
+    bad = records.where("reason is not null").select("file_id", "line_no", "year", "reason", "text")
+    write_year_partitioned(bad, f"{root}/quarantine", years=years)
+    return rows
 
 
 def alias_workbook_ingest(spark, folder, out: str | None = None) -> DataFrame:
@@ -369,12 +394,6 @@ def ledger_file_stream_upsert(spark, folder) -> DataFrame:
     return land_by_arrival(spark, t.fiscal_ledger, t.ledger_files, f"{root}/landing", f"{root}/current", f"{root}/checkpoint")
 
 
-def current_ledger_rows(spark, folder) -> DataFrame:
-    """The current-rows table computed directly, without a stored table."""
-    t = tables(spark, folder)
-    return current_ledger(t.fiscal_ledger, t.ledger_files)
-
-
 def linked_county_csv_export(spark, folder, year: int = YEAR_B, out: str | None = None) -> DataFrame:
     """Write one year's linked county rows as CSV and return what was written."""
     t = tables(spark, folder)
@@ -390,8 +409,10 @@ def all_years_run(spark, folder, out: str | None = None) -> DataFrame:
     t = tables(spark, folder)
     root = out or shared_scratch(spark, "fiscal_tables")
     datasets, cached = L.all_years_tables(t)
+    # Every year that the manifest or an earlier run knows is replaced, also if it has no rows now.
+    years = {r.year for r in t.ledger_files.select("year").distinct().collect()}
     for level, df in datasets.items():
-        write_year_partitioned(df, f"{root}/{level}")
+        write_year_partitioned(df, f"{root}/{level}", years=sorted(years | written_years(spark, f"{root}/{level}")))
     for df in cached:
         df.unpersist()
     frames = [

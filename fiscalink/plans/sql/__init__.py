@@ -96,7 +96,7 @@ def stage_counts() -> str:
 
 def unlinked_rows() -> str:
     return (
-        "SELECT DISTINCT year, id_fiscal, file_id, line_no, match_stage, province, city, name, raw_name "
+        "SELECT year, id_fiscal, file_id, line_no, match_stage, province, city, name, raw_name "
         f"FROM {_all_linked()} WHERE id_fiscal IS NOT NULL AND code IS NULL"
     )
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import parse_integer, trim_space
+from fiscalink.session import stored
+from fiscalink.sources.csv_records import CSV_RULES, allow_legacy_charsets, cell, csv_records, decoded, folder_lines, number
 
 # Header of layout-A files (after one title line) and of layout-B/C files.
 HEADER_A = "id1993,province,city,name,county_type,revenue,expenditure"
 HEADER_BC = "province,city,name,county_type,revenue,expenditure"
 # Encodings the reader accepts, as named in the manifest.
-# Quotes inside a quoted cell are doubled; a backslash is an ordinary character.
-CSV_QUOTES = {"quote": '"', "escape": '"'}
 ENCODINGS = ["UTF-8", "GB2312"]
 # A quoted CSV field, with doubled quotes inside.
 QUOTED_FIELD = '"(?:[^"]|"")*"'
@@ -35,32 +35,16 @@ OUTPUT_COLUMNS = [
 ]
 
 
-def _decoded(content, encoding):
-    out = None
-    for enc in ENCODINGS:
-        branch = F.decode(content, enc)
-        out = F.when(encoding == enc, branch) if out is None else out.when(encoding == enc, branch)
-    return out
-
-
-def _cell(c):
-    """Trimmed cell; empty or NA is missing."""
-    t = trim_space(c)
-    return F.when((t != "") & (t != "NA"), t)
-
-
 def parse_ledger_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every data line of every file: the typed cells, or a quarantine ``reason``
     (unsupported encoding, bad header, unbalanced quotes, wrong cell count), and ``text``."""
     spark = raw.sparkSession
-    # Keep undecodable bytes as replacement characters instead of failing the job.
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+    allow_legacy_charsets(spark)
     files = raw.join(manifest.select("file_id", "year", "layout", "encoding"), "file_id", "left")
     layout_a = F.col("layout") == "A"
     files = files.withColumns(
         {
-            "_text": _decoded(F.col("content"), F.col("encoding")),
+            "_text": decoded(F.col("content"), F.col("encoding"), ENCODINGS),
             "_skip": F.when(layout_a, F.lit(1)).otherwise(F.lit(0)),
             "_header": F.when(layout_a, F.lit(HEADER_A)).otherwise(F.lit(HEADER_BC)),
         }
@@ -83,7 +67,11 @@ def parse_ledger_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     lines = lines.where(~((F.col("_pos") == F.col("_n_lines") - 1) & (F.col("text") == "")))
     lines = lines.where(F.col("_pos") > F.col("_skip"))
     lines = lines.withColumn("line_no", (F.col("_pos") - F.col("_skip")).cast("long"))
+    return _typed(lines)
 
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """The cells of data lines, or the reason why a line has none."""
     unquoted = F.regexp_replace(F.col("text"), QUOTED_FIELD, "")
     n_cells = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
     balanced = (F.length(F.col("text")) - F.length(F.regexp_replace(F.col("text"), '"', ""))) % 2 == 0
@@ -102,25 +90,25 @@ def parse_ledger_lines(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     is_a = F.col("layout") == "A"
     lines = lines.withColumns(
         {
-            "_a": F.when(good & is_a, F.from_csv(F.col("text"), schema_a, CSV_QUOTES)),
-            "_bc": F.when(good & ~is_a, F.from_csv(F.col("text"), schema_bc, CSV_QUOTES)),
+            "_a": F.when(good & is_a, F.from_csv(F.col("text"), schema_a, CSV_RULES)),
+            "_bc": F.when(good & ~is_a, F.from_csv(F.col("text"), schema_bc, CSV_RULES)),
         }
     )
 
-    def cell(name):
-        return _cell(F.when(is_a, F.col(f"_a.{name}")).otherwise(F.col(f"_bc.{name}")))
+    def named(name):
+        return cell(F.when(is_a, F.col(f"_a.{name}")).otherwise(F.col(f"_bc.{name}")))
 
     return lines.select(
         "year",
         "file_id",
         "line_no",
-        F.when(is_a, _cell(F.col("_a.id1993")).try_cast("long")).alias("source_id"),
-        cell("province").alias("province"),
-        cell("city").alias("city"),
-        cell("name").alias("name"),
-        parse_integer(cell("county_type")).alias("county_type"),
-        cell("revenue").try_cast("double").alias("revenue"),
-        cell("expenditure").try_cast("double").alias("expenditure"),
+        F.when(is_a, cell(F.col("_a.id1993")).try_cast("long")).alias("source_id"),
+        named("province").alias("province"),
+        named("city").alias("city"),
+        named("name").alias("name"),
+        parse_integer(named("county_type")).alias("county_type"),
+        number(named("revenue")).alias("revenue"),
+        number(named("expenditure")).alias("expenditure"),
         "reason",
         "text",
     )
@@ -148,12 +136,16 @@ def read_ledger_csv_files(spark, path: str, manifest: DataFrame) -> DataFrame:
     :func:`parse_ledger_lines` does, with file id, layout and encoding looked up in the
     manifest by file name. Files the manifest does not list are skipped.
 
-    Spark's binary-file source reads each file whole, so line order within a file is
-    exact however the cluster splits the folder."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    files = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "path", "content"
-    )
-    ids = manifest.select("file_id", "file_name")
-    raw = files.join(ids, "file_name", "inner").select("file_id", "path", "content")
-    return parse_ledger_lines(raw, manifest)
+    Large files are read in splits, whatever their encoding: in those accepted, no byte of a
+    longer character is a line break. Lines are then numbered over the splits of a file."""
+    allow_legacy_charsets(spark)
+    known = stored(manifest.select("file_id", "file_name", "year", "layout", "encoding"), "manifest")
+    lines = folder_lines(spark, path).join(known.select("file_id", "file_name", "encoding"), "file_name")
+    text = F.coalesce(decoded(F.col("line"), F.col("encoding"), ENCODINGS), F.decode("line", "UTF-8"))
+    records = stored(csv_records(lines.withColumn("text", text), quoted_breaks=False), "file-lines")
+    layout_a = F.col("layout") == "A"
+    records = records.join(known.drop("file_name"), "file_id").withColumn("_skip", F.when(layout_a, 2).otherwise(1))
+    header = F.regexp_replace("text", "^\ufeff", "") == F.when(layout_a, HEADER_A).otherwise(HEADER_BC)
+    headers = records.where("record_no = _skip").select("file_id", header.alias("_header_ok"))
+    data = records.where("record_no > _skip").join(headers, "file_id")
+    return _typed(data.withColumn("line_no", F.col("record_no") - F.col("_skip")))

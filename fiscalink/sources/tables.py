@@ -13,6 +13,8 @@ TABLE_NAMES = (
     "admin_codes",
     "name_aliases",
     "alias_workbooks",
+    "settled_ledger",
+    "coded_ledger_csv",
 )
 
 

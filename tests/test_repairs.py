@@ -57,3 +57,10 @@ def test_panel_counts_a_line_once_for_a_code_listed_twice(spark):
     schema = "year int, code bigint, id_fiscal bigint, file_id bigint, line_no bigint, revenue double, expenditure double"
     coded = spark.createDataFrame([(2006, 7, None, 1, 1, 5.0, 6.0)] * 2 + [(2006, 7, None, 1, 2, 1.0, 1.0)], schema)
     assert [tuple(r) for r in county_panel(coded.limit(0), coded).collect()] == [(2006, 7, 2, 0, 6.0, 7.0)]
+
+
+def test_money_with_a_type_letter_is_no_number(spark):
+    text = "province,city,name,county_type,revenue,expenditure\nNA,NA,甲县,4,12d,1.5\n"
+    raw = spark.createDataFrame([(1, "f", bytearray(text.encode("gb2312")))], "file_id bigint, path string, content binary")
+    files = spark.createDataFrame([(1, 2000, "B", "GB2312")], "file_id bigint, year int, layout string, encoding string")
+    assert [(r.revenue, r.expenditure) for r in parse_ledger_csv(raw, files)[0].collect()] == [(None, 1.5)]

@@ -130,10 +130,18 @@ def test_csv_files_on_disk_read_in_order(spark, scratch):
     manifest = spark.createDataFrame(
         [(5, 2003, "B", "GB2312", "ledger2003_a.csv")], "file_id bigint, year int, layout string, encoding string, file_name string"
     )
-    rows, quarantine = split_parsed_lines(read_ledger_csv_files(spark, scratch, manifest))
-    got = sorted((r.line_no, r.name, r.revenue) for r in rows.collect())
-    assert got == [(i, f"东湖{i}县", float(i)) for i in range(1, 2001)]
-    assert quarantine.count() == 0
+    # Whole, and in splits of 5,000 bytes.
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    for split in (before, "5000"):
+        spark.conf.set(setting, split)
+        try:
+            rows, quarantine = split_parsed_lines(read_ledger_csv_files(spark, scratch, manifest))
+        finally:
+            spark.conf.set(setting, before)
+        got = sorted((r.line_no, r.name, r.revenue) for r in rows.collect())
+        assert got == [(i, f"东湖{i}县", float(i)) for i in range(1, 2001)]
+        assert quarantine.count() == 0
 
 
 def _python_parse(content: bytes, layout: str, encoding: str):
