@@ -71,13 +71,16 @@ def _listed(codes: DataFrame, key: Column, name: str) -> DataFrame:
     return codes.groupBy(*PLACE, key.alias("_key")).agg(F.collect_list(code).alias(name))
 
 
-def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame, layout: str) -> DataFrame:
+def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame, layout: str, last_stage: int = 6) -> DataFrame:
     """``county_rows`` with ``stage``, the rule that decides a row, and ``found``, the codes
     which that rule gives it (none: null or an empty list). ``codes``: see
-    :func:`staged_codes`."""
+    :func:`staged_codes`. With a ``last_stage`` before 6, only the lookups of the rules up to
+    it are made, and rows that none of them decides are left out."""
     name, target, city = F.col("name"), F.col("target"), F.col("city")
     muni = F.coalesce(F.col("province").rlike(MUNI), F.lit(False))
     rows = county_rows if layout == "C" else county_rows.withColumn("target", name)
+    if last_stage == 0:
+        rows = rows.where(muni)
 
     county = F.col("county")
     short = F.when(F.col("stage") == 0, strip_unit_suffix(county)).otherwise(name_prefix(county))
@@ -85,7 +88,8 @@ def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame
     by_name = _listed(codes.where("stage >= 2"), county, "_named")
     rows = rows.withColumn("_key", F.when(muni, strip_unit_suffix(target)).otherwise(name_prefix(name)))
     rows = join_keys(rows, by_short, [*PLACE, "_key"], "left", null_safe=["_key"])
-    rows = join_keys(rows.withColumn("_key", name), by_name, [*PLACE, "_key"], "left", null_safe=False)
+    if last_stage >= 2:
+        rows = join_keys(rows.withColumn("_key", name), by_name, [*PLACE, "_key"], "left", null_safe=False)
 
     def corrected(rows: DataFrame, wanted: Column) -> DataFrame:
         """With the codes of the corrected name as ``_aimed``. Rows that need no lookup of their
@@ -95,7 +99,9 @@ def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame
         rows = join_keys(rows, again, [*PLACE, "_key", "_again"], "left", null_safe=False)
         return rows.withColumn("_aimed", F.when(F.col("_again"), F.col("_aimed")).otherwise(F.col("_named")))
 
-    if layout == "C":
+    if last_stage < 5:
+        pass
+    elif layout == "C":
         rows = corrected(rows, F.lit(True))
     else:
         rows = rows.withColumn("_aimed", F.col("_named"))
@@ -108,18 +114,20 @@ def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame
     rules = [(1, of("_short", 1)), (2, of("_named", 2)), (3, of("_named", 3, same_city)),
              (4, of("_named", 4, same_prefix)), (5, of("_aimed", 5, same_prefix))]
     stage, found = F.when(muni, 0), F.when(muni, F.col("_short"))
-    for number, hits in rules:
+    for number, hits in rules[:last_stage]:
         stage, found = stage.when(F.size(hits) > 0, number), found.when(F.size(hits) > 0, hits)
     last = of("_aimed", 5, same_city) if layout == "C" else of("_aimed", 5)
-    rows = rows.withColumns({"stage": stage.otherwise(6), "found": found.otherwise(last)})
+    if last_stage == 6:
+        stage, found = stage.otherwise(6), found.otherwise(last)
+    rows = rows.withColumns({"stage": stage, "found": found}).where("stage is not null")
 
-    # A row id can have several copies (a province prefix shared by two provinces, or
-    # several corrections in layout C); a rule that matches any copy claims the id.
-    per_id = Window.partitionBy("year", "file_id", BLK, "id_fiscal")
+    # A ledger line can have several copies (a province prefix shared by two provinces, or
+    # several corrections in layout C); a rule that matches any copy claims the line.
+    per_id = Window.partitionBy("year", "file_id", BLK, "line_no")
     rows = rows.withColumn("_win", F.min(F.when(~muni, F.col("stage"))).over(per_id))
     rows = rows.where(muni | (F.col("stage") == F.col("_win"))).drop("_win", "_short", "_aimed", "_key", "_again")
 
-    if layout == "B":
+    if layout == "B" and last_stage == 6:
         # Corrections are looked up only for rows that reach the last rule.
         corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
         last_rule = F.col("stage") == 6
@@ -129,16 +137,21 @@ def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame
     return rows.select(*county_rows.columns, *(["target"] if layout == "B" else []), "stage", "found")
 
 
-def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame, layout: str) -> DataFrame:
-    """Run the seven rules over canonical-province county rows of one or more years.
+def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame, layout: str, only: int | None = None) -> DataFrame:
+    """Run the seven rules over canonical-province county rows of one or more years, or give
+    the rows of the rule ``only``, for which later rules are not run.
 
     ``county_rows``: year, id_fiscal, file_id, line_no, _blk, province, prov_code, city,
     name, county_type, revenue, expenditure, raw_name, and in layout C ``target`` (the
     corrected name). ``pools``: the codes of those years with their pool.
     Returns the linked rows (LINKED_COLUMNS plus ``raw_name``), ordered by nothing."""
     # Stored once: the pools aren't recomputed, and Spark chooses each join by true sizes.
-    codes = stored(staged_codes(pools), "staged-codes")
-    rows = rows_with_codes(county_rows, codes, aliases, layout).withColumn("_code", F.explode_outer("found"))
+    codes = staged_codes(pools)
+    codes = stored(codes if only is None else codes.where(F.col("stage") <= only), "staged-codes")
+    rows = rows_with_codes(county_rows, codes, aliases, layout, 6 if only is None else only)
+    if only is not None:
+        rows, codes = rows.where(F.col("stage") == only), codes.where(F.col("stage") == only)
+    rows = rows.withColumn("_code", F.explode_outer("found"))
     # Stored once: both the linked rows and the codes that rules 1-4 gave out come from this
     # copy, so the ledger side of the plan runs a single time.
     linked = stored(rows.select(

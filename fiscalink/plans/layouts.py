@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalink.functions.names import keep_han
 from fiscalink.operators.audit import alias_conflicts
 from fiscalink.operators.codes import (
     canonical_province,
@@ -108,28 +109,31 @@ def county_rows_c(levels: DataFrame, aliases: DataFrame, codes: DataFrame) -> Da
 
 
 def run_b(
-    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None
+    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None,
+    pools: DataFrame | None = None, only: int | None = None,
 ) -> DataFrame:
     """Layout B: hierarchy, levels, province resolution and the seven rules, with the
-    corrections applied in the last rule. Returns the linked county rows. ``levels``:
-    the levelled rows of ``years`` when the caller already holds them."""
+    corrections applied in the last rule. Returns the linked county rows. ``levels``
+    and ``pools``: the levelled rows and the pooled codes of ``years`` when the caller
+    already holds them. ``only``: see :func:`link_counties`."""
     aliases = t.name_aliases
     check_aliases(aliases, on_alias_conflict)
-    codes = code_snapshot(t.admin_codes, years)
-    rows = county_rows_b(levels if levels is not None else levels_b(t, years), codes)
-    return link_counties(rows, code_pools(codes), aliases, "B")
+    codes = pools.where(F.col("year").isin(list(years))) if pools is not None else code_pools(code_snapshot(t.admin_codes, years))
+    rows = county_rows_b(levels if levels is not None else levels_b(t, years), code_snapshot(t.admin_codes, years))
+    return link_counties(rows, codes, aliases, "B", only)
 
 
 def run_c(
-    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None
+    t: Tables, years: Sequence[int], on_alias_conflict: str = "raise", levels: DataFrame | None = None,
+    pools: DataFrame | None = None, only: int | None = None,
 ) -> DataFrame:
     """Layout C: as layout B, but corrections are applied first and the last rule
     requires the full city to agree."""
     aliases = t.name_aliases
     check_aliases(aliases, on_alias_conflict)
-    codes = code_snapshot(t.admin_codes, years)
-    rows = county_rows_c(levels if levels is not None else levels_c(t, years), aliases, codes)
-    return link_counties(rows, code_pools(codes), aliases, "C")
+    codes = pools.where(F.col("year").isin(list(years))) if pools is not None else code_pools(code_snapshot(t.admin_codes, years))
+    rows = county_rows_c(levels if levels is not None else levels_c(t, years), aliases, code_snapshot(t.admin_codes, years))
+    return link_counties(rows, codes, aliases, "C", only)
 
 
 def linked_public(linked: DataFrame) -> DataFrame:
@@ -187,6 +191,17 @@ def run_a(t: Tables, years: Sequence[int]) -> dict[str, DataFrame]:
     }
 
 
+def link_a(t: Tables, years: Sequence[int], on_alias_conflict: str = "raise") -> DataFrame:
+    """Layout A: its county rows linked by the rules of layout B, with the codes of their year.
+    ``id_fiscal`` is the id printed in the file, which can be missing or repeated."""
+    check_aliases(t.name_aliases, on_alias_conflict)
+    levels = ledger_levels_a(prepare_layout_a(blocked_current_ledger(t.fiscal_ledger, t.ledger_files, years)))
+    rows = levels.where(F.col("level") == "county").withColumns(
+        {"id_fiscal": F.col("source_id"), "raw_name": F.col("name"), "name": keep_han(F.col("name"))})
+    rows = canonical_province(rows.select(*COUNTY_INPUT), t.admin_codes, by_year=False)
+    return link_counties(rows, code_pools(code_snapshot(t.admin_codes, years)), t.name_aliases, "B")
+
+
 # ---------------------------------------------------------------- layout D
 
 

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalink.functions.names import keep_han
-from fiscalink.operators import audit
+from fiscalink.operators import audit, corrections, revisions, settled
 from fiscalink.operators import codes as codes_ops
 from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
 from fiscalink.operators.manifest import supersede_chain
 from fiscalink.operators.ordered import BLK, line_blocks, order_pass
+from fiscalink.operators.regions import LINKED, region_report, unit_errors
+from fiscalink.operators.relational import union_all_by_name
 from fiscalink.plans import layouts as L
 from fiscalink.plans import publish as P
 from fiscalink.session import apply_job_defaults, checkpointed, shared_scratch, stored
@@ -42,21 +44,27 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def _run_year(t: Tables, year: int) -> DataFrame:
+def _run_year(t: Tables, year: int, only: int | None = None) -> DataFrame:
     """Linked county rows of a layout-B or layout-C year, chosen by the manifest."""
-    if year in layout_years(t.ledger_files, "C"):
-        return L.run_c(t, [year], ON_CONFLICT)
-    return L.run_b(t, [year], ON_CONFLICT)
+    run = L.run_c if year in layout_years(t.ledger_files, "C") else L.run_b
+    return run(t, [year], ON_CONFLICT, only=only)
 
 
-def _all_linked(t: Tables) -> DataFrame:
+def _linked_years(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Linked county rows of all layout-B and layout-C years, and the pooled codes of these years."""
     b, c = layout_years(t.ledger_files, "B"), layout_years(t.ledger_files, "C")
-    frames = []
-    if b:
-        frames.append(L.run_b(t, b, ON_CONFLICT))
-    if c:
-        frames.append(L.run_c(t, c, ON_CONFLICT))
-    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    pools = stored(code_pools(code_snapshot(t.admin_codes, b + c)), "code-pools")
+    return union_all_by_name([run(t, years, ON_CONFLICT, pools=pools) for run, years in ((L.run_b, b), (L.run_c, c)) if years]), pools
+
+
+def _all_linked(t: Tables) -> DataFrame:
+    return _linked_years(t)[0]
+
+
+def _coded_lines(t: Tables) -> DataFrame:
+    """Every linked pair of a code and a ledger line, of all years and layouts B, C and D."""
+    frames = [_all_linked(t)] + [L.run_d(t, [YEAR_D])["linked"]]
+    return stored(union_all_by_name([f.where("code is not null and file_id is not null").select(*LINKED) for f in frames]), "coded-lines")
 
 
 def _blocked_all(t: Tables) -> DataFrame:
@@ -212,7 +220,7 @@ def layout_c_run(spark, folder, year: int = YEAR_C, out: str | None = None) -> D
 
 
 def _stage(spark, folder, stage: int, year: int, with_city_fiscal: bool = False) -> DataFrame:
-    return L.stage_rows(_run_year(tables(spark, folder), year), stage, with_city_fiscal)
+    return L.stage_rows(_run_year(tables(spark, folder), year, only=stage), stage, with_city_fiscal)
 
 
 def match_municipal(spark, folder, year: int = YEAR_B) -> DataFrame:
@@ -289,10 +297,53 @@ def unlinked_county_rows(spark, folder) -> DataFrame:
 
 
 def codes_without_ledger_row(spark, folder) -> DataFrame:
+    linked, pools = _linked_years(tables(spark, folder))
+    return audit.codes_without_ledger_row(pools, linked)
+
+
+def correction_candidates(spark, folder) -> DataFrame:
+    """Codes that the unlinked ledger names may stand for, closest first."""
+    linked, pools = _linked_years(tables(spark, folder))
+    return corrections.correction_candidates(audit.unlinked_county_rows(linked), audit.codes_without_ledger_row(pools, linked))
+
+
+def corrections_in_force(spark, folder) -> DataFrame:
+    """One correction for each ledger name, from the correction table and all workbooks."""
     t = tables(spark, folder)
-    years = layout_years(t.ledger_files, "B") + layout_years(t.ledger_files, "C")
-    pools = code_pools(code_snapshot(t.admin_codes, years))
-    return audit.codes_without_ledger_row(pools, _all_linked(t))
+    books, _ = split_workbook_rows(parse_workbooks(t.alias_workbooks))
+    books = books.join(t.alias_workbooks.select("path", F.col("modified_at").alias("corrected_at")), "path")
+    table = t.name_aliases.select("name", "county", F.col("entered_at").alias("corrected_at"))
+    return corrections.corrections_in_force(table.unionByName(books.select("name", "county", "corrected_at")))
+
+
+def coded_ledger_code_recovery(spark, folder, year: int = YEAR_D) -> DataFrame:
+    """Codes found by name for the detail lines that carry none or an unknown one."""
+    t = tables(spark, folder)
+    ledger = t.coded_ledger.where(F.col("year") == year)
+    detail = ledger.where(coded_ledger_kind(F.col("name3")) == "detail")
+    return corrections.recovered_codes(ledger, detail, code_snapshot(t.admin_codes, [year]))
+
+
+def ledger_level_totals_check(spark, folder) -> DataFrame:
+    """Every total of the settled ledgers against the rows beneath it."""
+    return settled.level_totals_check(tables(spark, folder).settled_ledger)
+
+
+def settled_ledger_repair(spark, folder) -> DataFrame:
+    """The settled ledgers with money restored where the totals show what it must be."""
+    return settled.repaired_ledger(tables(spark, folder).settled_ledger)
+
+
+def ledger_revision_changes(spark, folder) -> DataFrame:
+    """What each corrected file changed against the one it supersedes."""
+    t = tables(spark, folder)
+    return revisions.revision_changes(t.fiscal_ledger, t.ledger_files)
+
+
+def county_totals_as_known(spark, folder) -> DataFrame:
+    """County money by ledger year and province, as known at each year's end."""
+    t = tables(spark, folder)
+    return revisions.totals_as_known(t.fiscal_ledger, t.ledger_files)
 
 
 def stale_aliases(spark, folder) -> DataFrame:
@@ -425,6 +476,24 @@ def all_years_run(spark, folder, out: str | None = None) -> DataFrame:
     return out_df.select("dataset", "year", F.col("count").alias("rows"))
 
 
+def fiscal_region_report(spark, folder, out: str | None = None) -> DataFrame:
+    """Linked county money by city, province and country, written year-partitioned to ``out``."""
+    lines = _coded_lines(tables(spark, folder))
+    years = [r.year for r in lines.select("year").distinct().collect()]
+    return P.write_and_read(region_report(lines), out or shared_scratch(spark, "region_report"), years)
+
+
+def county_unit_errors(spark, folder) -> DataFrame:
+    """Linked money that looks a thousand times too large beside the code's other years."""
+    return unit_errors(_coded_lines(tables(spark, folder)))
+
+
+def layout_a_linkage(spark, folder, year: int = YEAR_A, out: str | None = None) -> DataFrame:
+    """County rows of a layout-A year linked to its codes, written year-partitioned to ``out``."""
+    linked = L.linked_public(L.link_a(tables(spark, folder), [year], ON_CONFLICT))
+    return P.write_and_read(linked, out or shared_scratch(spark, f"layout_a_linked_{year}"), [year])
+
+
 def linked_county_panel(spark, folder) -> DataFrame:
     """Per code and year, across every layout-B, C and D year: linked ledger lines,
     lines shared with another code, and their revenue and expenditure."""
