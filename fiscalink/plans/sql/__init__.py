@@ -47,6 +47,23 @@ def linked(layout: str, years: str, final: str = f"SELECT {LINKED} FROM linked")
     return text.replace("{preamble}", pre).replace("{final}", final)
 
 
+def linked_counties_a(year: int) -> str:
+    """Linked county rows of a layout-A year: its own levels under the stages of layout B. The
+    stages tell rows apart by a number of their own, as printed ids repeat."""
+    pre = levels(f"({year})", True).replace("\nlevels AS (", "\nunused_levels AS (").replace("\nprovs AS (", "\nunused_provs AS (")
+    own = (
+        f"levels AS (WITH {_body('_layout_a').format(year=year)} "
+        f"SELECT {year} AS year, file_id * 10000000 + line_no AS id_fiscal, file_id, line_no, province, city, "
+        "regexp_replace(name, '[^\u4e00-\u9fa5]', '', 'g') AS name, name AS raw_name, county_type AS ct, revenue, expenditure, level FROM levels_a), "
+        f"provs AS (SELECT DISTINCT {year} AS year, province, prov_code FROM admin_codes WHERE province IS NOT NULL)"
+    )
+    columns = LINKED.replace("id_fiscal", "l.source_id AS id_fiscal").replace("file_id", "linked.file_id").replace("line_no", "linked.line_no")
+    columns = ", ".join(c if "." in c else f"linked.{c}" for c in columns.split(", "))
+    source = "(SELECT DISTINCT file_id, line_no, source_id FROM fiscal_ledger) l"
+    final = f"SELECT {columns} FROM linked LEFT JOIN {source} ON l.file_id = linked.file_id AND l.line_no = linked.line_no"
+    return _text("linked_counties_layout_b").replace("{preamble}", f"{pre},\n{own}").replace("{final}", final)
+
+
 def _years(year: int | None, layout: str) -> str:
     if year is not None:
         return f"({year})"

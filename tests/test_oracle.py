@@ -42,6 +42,7 @@ PAIRS = {
     "code_occurrence_split_layout_a": (Q.code_occurrence_split_layout_a, lambda: S.code_occurrences_a(1993)),
     "audit_unmatched_layout_a": (Q.audit_unmatched_layout_a, lambda: S.unmatched_county_rows_a(1993)),
     "audit_homonym_layout_a": (Q.audit_homonym_layout_a, lambda: S.homonym_county_rows_a(1993)),
+    "layout_a_linkage": (Q.layout_a_linkage, lambda: S.linked_counties_a(1993)),
     "layout_b_run": (Q.layout_b_run, lambda: S.linked_counties("B", 2003)),
     "layout_c_run": (Q.layout_c_run, lambda: S.linked_counties("C", 2004)),
     "linked_county_csv_export": (Q.linked_county_csv_export, lambda: S.linked_counties("B", 2003)),
