@@ -2,8 +2,9 @@
 
 The tagger is a character-level bidirectional LSTM whose scores a conditional random field
 decodes. It is trained here, in numpy, on made-up spans in made-up text. All kinds hold a
-digit or an @, so it reads the stretches of a text around those characters, in overlapping
-windows. Where windows overlap, their scores are averaged by the distance to each window's
+digit or an @, so it reads the stretches of a text around those characters, and reads on where
+a span reaches a stretch's end. It reads in overlapping windows that start at fixed places of
+the text. Where windows overlap, their scores are averaged by the distance to each window's
 edge, and one decoding of the whole stretch then fixes its spans."""
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-SEED_CHARACTER = re.compile(r"[0-9@]")
 NO_DIGITS = re.compile(r"[^0-9]+")
 
-WINDOW, STEP, REACH = 64, 32, 24
+WINDOW, STEP = 64, 32
+PART = 1024  # characters that are decoded one after the other; longer stretches go in parts side by side
 HIDDEN = 16
 TAGS = len(KINDS) + 1
 
@@ -114,7 +115,12 @@ def classes(text: str) -> np.ndarray:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    return 1 / (1 + np.exp(-np.maximum(x, -80)))
+
+
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """By the exponential, which numpy computes faster."""
+    return 2 * _sigmoid(2 * x) - 1
 
 
 def _lstm(x: np.ndarray, inner: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
@@ -123,10 +129,10 @@ def _lstm(x: np.ndarray, inner: np.ndarray, keep: bool = False) -> tuple[np.ndar
     states, steps = np.empty((*x.shape[:2], HIDDEN), np.float32), []
     for t in range(len(x)):
         z = x[t] + h @ inner
-        gates, new = _sigmoid(z[:, : 3 * HIDDEN]), np.tanh(z[:, 3 * HIDDEN :])
+        gates, new = _sigmoid(z[:, : 3 * HIDDEN]), _tanh(z[:, 3 * HIDDEN :])
         before, previous = c, h
         c = gates[:, HIDDEN : 2 * HIDDEN] * c + gates[:, :HIDDEN] * new
-        out = np.tanh(c)
+        out = _tanh(c)
         states[t] = h = gates[:, 2 * HIDDEN :] * out
         if keep:
             steps.append((gates, new, before, out, previous))
@@ -208,56 +214,137 @@ def trained_tagger(steps: int = 250, batch: int = 64, seed: int = 5) -> dict[str
     return model
 
 
-def stretches(text: str) -> list[tuple[int, int]]:
-    """The parts of a text within reach of a digit or an @."""
-    out: list[list[int]] = []
-    for m in SEED_CHARACTER.finditer(text):
-        start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
-        if out and start <= out[-1][1]:
-            out[-1][1] = end
+def stretches(codes: np.ndarray) -> list[tuple[int, int]]:
+    """First and last of the steps of a text that lie next to one with a digit or an @."""
+    held = np.unique(np.flatnonzero((codes == CLASS[ord("0")]) | (codes == CLASS[ord("@")])) // STEP)
+    return merged([(b - 1, b + 1) for b in held.tolist()], len(codes))
+
+
+def merged(parts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """Parts in order, inside the text, joined where they touch."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(parts):
+        a, b = max(a, 0), min(b, (length - 1) // STEP)
+        if out and a <= out[-1][1] + 1:
+            out[-1] = out[-1][0], max(out[-1][1], b)
         else:
-            out.append([start, end])
-    return [(a, b) for a, b in out]
-
-
-def decode_stretches(model: dict[str, np.ndarray], parts: list[str]) -> list[np.ndarray]:
-    """The tags of each part: window scores are joined by weight, then decoded as a whole."""
-    lengths = np.array([len(p) for p in parts])
-    bases = np.cumsum(lengths) - lengths
-    codes = np.concatenate([classes("".join(parts)), np.zeros(WINDOW, np.uint8)])
-    starts, ends = [], []
-    for base, n in zip(bases, lengths):
-        own = range(0, max(1, n - STEP), STEP)
-        starts += [base + s for s in own]
-        ends += [base + n] * len(own)
-    starts, ends = np.array(starts), np.array(ends)
-    edge = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1.0
-    scores, weights = np.zeros((lengths.sum(), TAGS)), np.zeros((lengths.sum(), 1))
+            out.append((a, b))
+    return out
+
+
+def step_scores(model: dict[str, np.ndarray], texts: list[np.ndarray], parts: list[tuple[int, int, int]]) -> np.ndarray:
+    """Scores of every character in the parts (text, first step, last step), by (step, place, tag).
+
+    A step lies in the window that starts with it and in the one before, also at the ends of a
+    part, so its scores are those that reading the whole text gives."""
+    bases = np.cumsum([0, *(len(t) + WINDOW for t in texts)])
+    codes = np.concatenate([c for t in texts for c in (t, np.zeros(WINDOW, np.uint8))])
+    starts, places, first = [], [], 0
+    for i, a, b in parts:
+        windows = np.arange(max(0, a - 1), min(b, max(0, (len(texts[i]) - 1) // STEP - 1)) + 1)
+        starts.append(bases[i] + windows * STEP)
+        places.append(np.stack([np.where(windows >= a, windows - a + first, -1), np.where(windows < b, windows + 1 - a + first, -1)]))
+        first += b - a + 1
+    starts, places = np.concatenate(starts), np.concatenate(places, 1)
+    weight = np.arange(1, STEP + 1, dtype=np.float32)[:, None]
+    scores, weights = np.zeros((first, STEP, TAGS), np.float32), np.zeros((first, STEP, 1), np.float32)
     for i in range(0, len(starts), 1024):
-        at = starts[None, i : i + 1024] + np.arange(WINDOW)[:, None]
-        inside = at < ends[None, i : i + 1024]
-        found = scores_of(model, np.where(inside, codes[at], 0))
-        weight = np.broadcast_to(edge[:, None], at.shape)[inside]
-        np.add.at(scores, at[inside], found[inside] * weight[:, None])
-        np.add.at(weights, at[inside], weight[:, None])
-    scores /= weights
-    order = np.argsort(-lengths, kind="stable")
-    best = scores[bases[order]]
-    came = np.zeros((lengths.sum(), TAGS), np.int8)
-    lasting = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")  # parts longer than t
-    for t in range(1, lengths.max()):
+        found = scores_of(model, codes[starts[None, i : i + 1024] + np.arange(WINDOW)[:, None]]).transpose(1, 0, 2)
+        for at, half, near in ((places[0, i : i + 1024], found[:, :STEP], weight), (places[1, i : i + 1024], found[:, STEP:], weight[::-1])):
+            scores[at[at >= 0]] += half[at >= 0] * near
+            weights[at[at >= 0]] += near
+    return scores / weights
+
+
+def best_tags(moves: np.ndarray, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The best tags of stretches that follow each other in ``scores``.
+
+    Stretches are cut into parts. For each tag before a part, the best scores of its last tags
+    are found for all parts side by side; going through the parts of a stretch in order then
+    gives the tags between them, and with these fixed, each part is decoded by itself."""
+    sizes = [min(PART, n - at) for n in lengths for at in range(0, n, PART)]
+    sizes, counts = np.array(sizes), -(-lengths // PART)
+    bases = np.cumsum(sizes) - sizes
+    order = np.argsort(-sizes, kind="stable")
+    lasting = np.searchsorted(-sizes[order], -np.arange(sizes[order[0]]), side="left")  # parts longer than t
+    opens = np.zeros(len(sizes), bool)
+    opens[np.cumsum(counts) - counts] = True
+    before, last = np.full(len(sizes), -1), np.full(len(sizes), -1)
+
+    if len(sizes) > len(lengths):  # some stretch has several parts
+        best = (moves[None] + scores[bases[order]][:, None]).astype(np.float64)  # (part, tag before, tag)
+        for t in range(1, len(lasting)):
+            n = lasting[t]
+            reach = best[:n, :, :1] + moves[0]
+            for tag in range(1, TAGS):  # one tag before at a time: quicker than a maximum over a short axis
+                np.maximum(reach, best[:n, :, tag : tag + 1] + moves[tag], out=reach)
+            best[:n] = reach + scores[bases[order[:n]] + t][:, None]
+        across = np.empty_like(best)
+        across[order] = best
+        for first, count in zip(np.cumsum(counts) - counts, counts):
+            if count == 1:
+                continue
+            # No tag comes before the first part: its start is free of moves.
+            reach, came = _free_start(moves, scores[bases[first] : bases[first] + sizes[first]]), []
+            for k in range(first + 1, first + count):
+                paths = reach[:, None] + across[k]
+                came.append(paths.argmax(0))
+                reach = paths.max(0)
+            tag = int(reach.argmax())
+            for k in range(first + count - 1, first, -1):
+                last[k], tag = tag, int(came[k - first - 1][tag])
+                before[k] = tag
+            last[first] = tag
+
+    start = np.where((before >= 0)[:, None], moves[before], 0)
+    best = scores[bases[order]] + start[order]
+    came = np.zeros((len(scores), TAGS), np.int8)
+    for t in range(1, len(lasting)):
         n = lasting[t]
-        reach = best[:n, :, None] + model["moves"]
+        reach = best[:n, :, None] + moves
         came[bases[order[:n]] + t] = reach.argmax(1)
         best[:n] = reach.max(1) + scores[bases[order[:n]] + t]
-    tags = np.zeros(lengths.sum(), np.int8)
-    now = best.argmax(1)
-    for t in range(lengths.max() - 1, -1, -1):
+    tags = np.zeros(len(scores), np.int8)
+    now = np.where(last[order] >= 0, last[order], best.argmax(1))
+    for t in range(len(lasting) - 1, -1, -1):
         n = lasting[t]
         at = bases[order[:n]] + t
         tags[at] = now[:n]
         now[:n] = came[at, now[:n]]
-    return np.split(tags, bases[1:])
+    return tags
+
+
+def _free_start(moves: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The best score of each last tag of one part that nothing comes before."""
+    best = scores[0].astype(np.float64)
+    for score in scores[1:]:
+        best = (best[:, None] + moves).max(0) + score
+    return best
+
+
+def tagged_stretches(model: dict[str, np.ndarray], texts: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(text, first character, tags) of every stretch that is read. One with a tag at its end is
+    read again with as much more on that side, so no span is cut."""
+    waiting = {i: stretches(t) for i, t in enumerate(texts) if len(t)}
+    while waiting := {i: parts for i, parts in waiting.items() if parts}:
+        parts = [(i, a, b) for i, own in waiting.items() for a, b in own]
+        scores = step_scores(model, texts, parts)
+        sizes = np.array([b - a + 1 for _, a, b in parts]) * STEP
+        lengths = np.array([min((b + 1) * STEP, len(texts[i])) - a * STEP for i, a, b in parts])
+        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(lengths, sizes)
+        tags = np.split(best_tags(model["moves"], scores.reshape(-1, TAGS)[inside], lengths), np.cumsum(lengths)[:-1])
+        done: dict[int, list] = {i: [] for i in waiting}
+        longer: dict[int, list] = {}
+        for (i, a, b), found in zip(parts, tags):
+            more = b - a + 1
+            left, right = more * bool(found[0] and a > 0), more * bool(found[-1] and (b + 1) * STEP < len(texts[i]))
+            if left or right:
+                longer.setdefault(i, []).append((a - left, b + right))
+            done[i].append((a, b, found))
+        for i, found in done.items():
+            if i not in longer:
+                yield from ((i, a * STEP, t) for a, _, t in found)
+        waiting = {i: merged([*parts, *((a, b) for a, b, _ in done[i])], len(texts[i])) for i, parts in longer.items()}
 
 
 def _tagged_spans(text: str, start: int, tags: np.ndarray) -> Iterator[tuple[int, int, str]]:
@@ -275,12 +362,10 @@ def _tagged_spans(text: str, start: int, tags: np.ndarray) -> Iterator[tuple[int
 def spans_of(model: dict[str, np.ndarray], texts: list[str]) -> Iterator[tuple[list, list]]:
     """For each text its pattern spans and all spans: the tagger's join where they touch none of
     the patterns'."""
-    parts = [(i, a, b) for i, text in enumerate(texts) for a, b in stretches(text)]
     tagged: dict[int, list] = {}
-    if parts:
-        for (i, a, _), tags in zip(parts, decode_stretches(model, [texts[i][a:b] for i, a, b in parts])):
-            if tags.any():
-                tagged.setdefault(i, []).extend(_tagged_spans(texts[i], a, tags))
+    for i, start, tags in tagged_stretches(model, [classes(text) for text in texts]):
+        if tags.any():
+            tagged.setdefault(i, []).extend(_tagged_spans(texts[i], start, tags))
     for i, text in enumerate(texts):
         base = pattern_spans(text)
         more = []
