@@ -28,8 +28,9 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages they repeat from earlier documents; a document of which no
     word is left goes."""
-    cut = line_alignment.without_repeated_lines(docs)
-    return _with_length(cut.where("removed_lines = 0 or text rlike '[^ \\\\t-\\\\r]'"), docs.columns)
+    count = max(docs.columns, key=len) + "_removed"  # a name that no column has
+    cut = line_alignment.without_repeated_lines(docs, count_col=count)
+    return _with_length(cut.where((F.col(f"`{count}`") == 0) | F.col("text").rlike(r"[^ \t-\r]")), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -186,10 +186,10 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
 
 
 def without_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", count_col: str = "removed_lines") -> DataFrame:
     """``docs`` with the lines that ``repeated_lines`` finds taken out of the texts, and
-    ``removed_lines`` (long), their number, as a further column. No row goes; a text may be
-    left empty."""
+    ``count_col`` (long), their number, as a further column, which replaces one of that name. No
+    row goes; a text may be left empty."""
     found = stored(repeated_lines(docs, min_block_words, id_col, text_col), "removed-lines")
     found = found.select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("h")).alias("_key"), F.col("lines").alias("_lines"))
 
@@ -208,5 +208,5 @@ def without_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WOR
     # The list grows with the documents, so both sides meet by key at every size.
     joined = rows.join(found.hint("merge"), "_key", "left")
     columns = [kept(f"_row.`{c}`", "_lines").alias(c) if c == text_col else F.col(f"_row.`{c}`")
-               for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("removed_lines"))
+               for c in docs.columns if c != count_col]
+    return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias(count_col))

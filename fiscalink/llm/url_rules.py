@@ -1,6 +1,6 @@
 """Judge URLs by allow and block rules, as lists of unsafe pages are looked up.
 
-A URL is expanded into every suffix of its host with every directory prefix of its path.
+A URL is expanded into the suffixes of its host with the directory prefixes of its path.
 The expressions meet the rules' in an equi-join on the first four bytes of their SHA-256;
 the full digests then confirm a match, and the longest rule decides."""
 
@@ -49,10 +49,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     filed = (rules.select("verdict", F.translate("host", UPPER, LOWER).alias("rule_host"), F.col("path").alias("rule_path")).dropna()
              .withColumn("digest", _expression(F.col("rule_host"), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0)))
              .withColumn("short", _short(F.col("digest"))))
-    labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parts = F.split("path", "/")
+    # Longer hosts and deeper paths than the rules' fit none, so a URL's expressions are bounded
+    # by the rules, not by its own length.
+    count = lambda text, mark: F.length(text) - F.length(F.replace(text, F.lit(mark)))
+    most = filed.agg(F.max(count("rule_host", ".")), F.max(count("rule_path", "/"))).first()
+    labels, depth = (most[0] or 0) + 1, most[1] or 0
+    hosts = F.transform(F.sequence(F.lit(1), F.least(count("host", ".") + 1, F.lit(labels))), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i))
+    parts = F.split("path", "/", depth + 1)
     paths = F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
                         lambda i: F.when(i == 0, "").otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))
     known = rows.where("host <> ''").select("host", "path").distinct()

@@ -10,10 +10,11 @@ def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, data_dir):
     # Made-up rows: null and empty texts, a null id, a repeated row, and one with a made-up address.
     odd = spark.createDataFrame([(None, text, None, None, None), (90001, None, "en", "s", 0), (90002, "", "en", "s", 0), (90003, "Write to ann@mail.example.com about it. " + text, "en", "s", 9),
                                  (90003, "Write to ann@mail.example.com about it. " + text, "en", "s", 9)], docs.schema)
-    rows = docs.unionByName(odd).withColumn("class_id", F.lit("x"))
+    rows = docs.unionByName(odd).withColumn("class_id", F.lit("x")).withColumn("removed_lines", F.lit("y"))
     for name, stage in C.STAGES[:-1]:
         out = stage(spark, rows, folder)
         assert out.columns == rows.columns, name
+        assert {tuple(r) for r in out.select("class_id", "removed_lines").distinct().collect()} == {("x", "y")}, name
         assert 0 < out.count() <= rows.count(), name
         assert stage(spark, rows.limit(0), folder).count() == 0, name
     assert not C.personal_data(spark, odd, folder).where("text like '%@%'").count()

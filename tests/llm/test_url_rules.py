@@ -16,7 +16,7 @@ def plain(url):
 
 def test_verdicts_equal_a_plain_reading(spark):
     urls = [None, "", "no scheme", "http://", "http://com", "http://COM/", "https://a.Example.com/en/x?y#z", "https://www.example.com/en/", "x://b.www.example.com/en/q/r",
-            "http://notexample.com/en/", "ftp://a.net/fr/", "ftp://a.net/fr", "ftp://a.net/x/fr/", "http://É.net/fr/1", "http://a.org/abc/d", "http://a.org/a/", "http://a.org/ab", "http://a..com//en/", "a://b://c.com/"] * 2
+            "http://notexample.com/en/", "ftp://a.net/fr/", "ftp://a.net/fr", "ftp://a.net/x/fr/", "http://É.net/fr/1", "http://a.org/abc/d", "http://a.org/a/", "http://a.org/ab", "http://a..com//en/", "a://b://c.com/", "http://www.example.com/en" + "/x" * 60_000, "http://" + "a." * 60_000 + "net/fr/"] * 2
     pages = spark.createDataFrame([(i if i else None, u, "r") for i, u in enumerate(urls)], "page_id bigint, url string, rule string")
     rules = spark.createDataFrame([*RULES, ("block", None, "/")], RULES_SCHEMA)
     found = {r["page_id"]: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
