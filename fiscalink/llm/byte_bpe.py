@@ -27,8 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Unicode's White_Space characters. Python's \s has four control characters more.
 WHITE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-# Bytes of words and ids that a task keeps, twice over; an entry costs about 200 beside its text.
-STORE_BYTES, ENTRY_BYTES = 64 << 20, 200
+# Bytes of words and ids after which a task starts a new store beside the old one; an entry costs
+# about 170 beside its text.
+STORE_BYTES, ENTRY_BYTES = 56 << 20, 170
 LONGEST_KEPT = 64
 
 
@@ -87,20 +88,14 @@ def word_splitter(pattern: str, matches: Callable = lambda pattern: regex.compil
 
 
 class WordStore(dict):
-    """The ids of words, made when first asked for.
+    """The ids of words, made when first asked for, beside those of an older store."""
 
-    When the words take ``most`` bytes they become the older ones, and what is not asked for
-    again goes with the next turn."""
-
-    def __init__(self, make: Callable[[str], bytes], most: int = STORE_BYTES):
-        self.make, self.most, self.held, self.older = make, most, 0, {}
+    def __init__(self, make: Callable[[str], bytes], older: dict[str, bytes]):
+        self.make, self.older, self.held = make, older, 0
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word) or self.make(word)
-        if len(word) <= LONGEST_KEPT:
-            if self.held > self.most:
-                self.older, self.held = dict(self), 0
-                self.clear()
+        if len(word) <= LONGEST_KEPT and self.held < 2 * STORE_BYTES:
             self[word] = ids
             self.held += ENTRY_BYTES + len(word) + len(ids)
         return ids
@@ -111,21 +106,23 @@ class Encoder:
     match of one split pattern. Special tokens' strings are ordinary text."""
 
     def __init__(self, tokenizer: str):
-        loaded, spec = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
-        steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
+        loaded = Tokenizer.from_str(tokenizer)
+        spec = json.loads(loaded.pre_tokenizer.__getstate__())
+        steps = spec.get("pretokenizers", [spec])
         own = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), None)
         self.split = word_splitter(own, library_matches) if own else word_splitter(SPLIT_PATTERN)
         self.model, self.normalizer = loaded.model, loaded.normalizer
         # Python composes and lowers most characters as the library does; the others are listed.
         # The sigma's lower form depends on its place.
-        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        spec = json.loads(self.normalizer.__getstate__()) if self.normalizer else {}
+        steps = [s["type"] for s in spec.get("normalizers", [])]
         self.differs = None
         if steps == ["NFC", "Replace", "Lowercase"]:
             other = [c for c in BASIC_PLANE if not c.isspace() and self.normalizer.normalize_str(c) != unicodedata.normalize("NFC", c).lower()]
             self.differs = re.compile(f"[\u03a3\U00010000-\U0010ffff{re.escape(''.join(other))}]").search
         self.shown = dict(enumerate(byte_characters()))
         self.four = [i.to_bytes(4, "little") for i in range(loaded.get_vocab_size())]
-        self.words = WordStore(self.merged)
+        self.words = WordStore(self.merged, {})
 
     def merged(self, word: str) -> bytes:
         """The ids of one match of the split pattern, through the byte-to-character table."""
@@ -142,6 +139,9 @@ class Encoder:
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if self.words.held > STORE_BYTES:  # what is not asked for again goes with the next turn
+            self.words.older = {}
+            self.words = WordStore(self.merged, self.words)
         return b"".join(map(self.words.__getitem__, self.split(self.normalised(text or ""))))
 
 

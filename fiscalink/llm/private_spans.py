@@ -30,6 +30,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NO_DIGITS = re.compile(r"[^0-9]+")
 
 WINDOW, STEP = 64, 32
+TOGETHER = 1 << 19
 PART = 1024  # characters that are decoded one after the other; longer stretches go in parts side by side
 HIDDEN = 16
 TAGS = len(KINDS) + 1
@@ -361,7 +362,16 @@ def _tagged_spans(text: str, start: int, tags: np.ndarray) -> Iterator[tuple[int
 
 def spans_of(model: dict[str, np.ndarray], texts: list[str]) -> Iterator[tuple[list, list]]:
     """For each text its pattern spans and all spans: the tagger's join where they touch none of
-    the patterns'."""
+    the patterns'. Texts are read together up to TOGETHER characters."""
+    first, held = 0, 0
+    for i, text in enumerate(texts, 1):
+        held += len(text)
+        if held > TOGETHER or i == len(texts):
+            yield from _spans_together(model, texts[first:i])
+            first, held = i, 0
+
+
+def _spans_together(model: dict[str, np.ndarray], texts: list[str]) -> Iterator[tuple[list, list]]:
     tagged: dict[int, list] = {}
     for i, start, tags in tagged_stretches(model, [classes(text) for text in texts]):
         if tags.any():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fiscalink.session import stored
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
