@@ -203,6 +203,8 @@ def without_repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WOR
             out.append(text)
         return pd.Series(out, dtype=object)
 
+    # Else a filter on the new texts would cut them a second time, in a second Python process.
+    kept = kept.asNondeterministic()
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.struct(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h")).alias("_key"))
     # The list grows with the documents, so both sides meet by key at every size.
