@@ -1,99 +1,119 @@
 """Keep a year-partitioned table of current ledger rows up to date as files arrive.
 
-The table is keyed by (file_id, line_no). Each batch of newly arrived rows is merged
-into the year partitions it touches: the partition's existing rows and the new rows are
-unioned, rows of files that the manifest marks as superseded are removed, each key is
-kept once, and only those partitions are replaced (dynamic partition overwrite). The
-merge is idempotent, so re-delivered files add nothing and a batch replayed after a
-failure changes nothing. Loaded files are recorded in a log table beside it.
-
-As a stream, ledger batches are read with Structured Streaming in arrival order and
-merged with ``foreachBatch``; the streaming checkpoint records which input files were
-processed, so a restart neither skips nor repeats files.
+The table is keyed by (file_id, line_no) and only grows: each load appends the lines that are
+not there yet, and nothing is rewritten. Which files a correction supersedes is decided by the
+manifest when the table is read, so a correction takes effect at once, whenever it arrives.
+
+A log has the files of every load, with the number and a checksum of their lines. A file
+delivered again is known by these and skipped; of one that arrived in part before, only the
+missing lines are added. A load counts once its name is in the list of finished loads, which is
+written last, in one file. Readers therefore see all of a load or none of it, and what a stopped
+load left behind is never read. One load runs at a time.
+
+To free the space of superseded rows, merge what :func:`read_current` returns into a new table.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from fiscalink.operators.manifest import CURRENT_COLUMNS
 from fiscalink.operators.relational import join_keys
-from fiscalink.session import checkpointed
-from fiscalink.sources.sinks import write_year_partitioned
-from fiscalink.sources.tables import superseded_file_ids
+from fiscalink.session import stored
+from fiscalink.sources.tables import current_rows
+
+KEY = ["file_id", "line_no"]
+ROWS = (
+    "file_id bigint, line_no bigint, year int, province string, city string, name string, county_type string, "
+    "revenue double, expenditure double, source_id bigint, remark string, received_at timestamp, load string"
+)
 
-LOG_SUFFIX = "_loaded_files"
+
+def with_file_metadata(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Ledger rows with the year and arrival time of their file; those of files that are not
+    in the manifest go."""
+    meta = files.select("file_id", F.col("year").alias("_file_year"), "received_at")
+    out = join_keys(rows.drop("received_at"), meta, ["file_id"], "inner", null_safe=False)
+    return out.withColumn("year", F.col("_file_year")).select(*CURRENT_COLUMNS)
 
 
-def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def finished_loads(spark: SparkSession, table_path: str) -> list[str]:
+    """The names of the table's finished loads, as many as it has folders for each year."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return [r.load for r in spark.read.parquet(f"{table_path}/loads").select("load").collect()]
+    except AnalysisException:  # no table there yet
+        return []
 
 
-def loaded_files_path(table_path: str) -> str:
-    """The log of loaded files kept beside the table."""
-    return table_path.rstrip("/") + LOG_SUFFIX
+def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The log of a table that has a finished load: file_id, lines, lines_sum (of their numbers'
+    hashes) and load, a row for each load that brought lines of the file."""
+    return spark.read.parquet(f"{table_path}/files").where(F.col("load").isin(finished_loads(spark, table_path)))
 
 
-def with_file_metadata(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Ledger rows with the year and arrival time of their file."""
-    meta = files.select("file_id", F.col("year").alias("_file_year"), "received_at")
-    out = join_keys(rows.drop("received_at"), meta, ["file_id"], "inner", null_safe=False)
-    return out.withColumn("year", F.col("_file_year")).select(*CURRENT_COLUMNS)
+def _rows_of(spark: SparkSession, table_path: str, loads: list[str]) -> DataFrame:
+    return spark.read.schema(ROWS).parquet(f"{table_path}/rows").where(F.col("load").isin(loads))
+
+
+def read_current(spark: SparkSession, files: DataFrame, table_path: str) -> DataFrame:
+    """The table's rows of files that no file in the manifest supersedes."""
+    return current_rows(_rows_of(spark, table_path, finished_loads(spark, table_path)), files).select(*CURRENT_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, table_path: str) -> None:
-    """Merge one batch of raw ledger rows into the current-rows table at ``table_path``.
-
-    The manifest alone says which files are superseded: their rows never enter the table,
-    and rows already in it go with the next batch, also if the correction has no rows."""
-    new = with_file_metadata(batch, files)
-    superseded = superseded_file_ids(files)
-    # Years to rewrite: those of the new rows and of stored rows that are no longer current.
-    existing = _read_table(spark, table_path)
-    touched = new.select("year")
-    if existing is not None:
-        touched = touched.union(existing.select("file_id", "year").join(superseded, "file_id", "left_semi").select("year"))
-    years = [r.year for r in touched.distinct().collect()]
-    if not years:
-        return
-    merged = new
-    if existing is not None:
-        old = existing.where(F.col("year").isin(years)).select(*CURRENT_COLUMNS)
-        merged = old.unionByName(new)
-    merged = merged.join(superseded, "file_id", "left_anti")
-    merged = merged.dropDuplicates(["file_id", "line_no"])
-    # Materialise in the shared checkpoint folder before replacing the partitions it was read from.
-    merged = checkpointed(merged)
-    write_year_partitioned(merged, table_path, years=years)
-    loaded = new.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("received_at"))
-    loaded.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_files_path(table_path))
+    """Add the lines of a batch of raw ledger rows that the table doesn't have."""
+    rows = with_file_metadata(batch, files)
+    delivered = stored(
+        rows.select(*KEY).distinct().groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.xxhash64("line_no").cast("decimal(38,0)")).alias("lines_sum")),
+        "delivered-files",
+    )
+    if finished_loads(spark, table_path):
+        log = loaded_files(spark, table_path)
+        delivered = stored(delivered.join(log, ["file_id", "lines", "lines_sum"], "left_anti"), "new-files")
+        if delivered.isEmpty():
+            return
+        rows = rows.join(delivered, "file_id", "left_semi")
+        # Files that arrived in part: only the loads that hold them are read.
+        begun = log.join(delivered, "file_id", "left_semi").select("load").distinct()
+        if loads := [r.load for r in begun.collect()]:
+            rows = rows.join(_rows_of(spark, table_path, loads).select(*KEY), KEY, "left_anti")
+    load = F.lit(f"load-{uuid.uuid4().hex}").alias("load")
+    (rows.dropDuplicates(KEY).select("*", load).to(T.StructType.fromDDL(ROWS))
+     .write.mode("append").partitionBy("year", "load").parquet(f"{table_path}/rows"))
+    delivered.select("*", load).write.mode("append").parquet(f"{table_path}/files")
+    spark.range(1).select(load, F.current_timestamp().alias("loaded_at")).coalesce(1).write.mode("append").parquet(f"{table_path}/loads")
 
 
 def upsert_current(spark: SparkSession, ledger: DataFrame, files: DataFrame, table_path: str) -> DataFrame:
-    """Batch form: merge ``ledger`` rows into the table and return the table."""
+    """Batch form: merge ``ledger`` rows into the table and return its current rows."""
     merge_batch(spark, ledger, files, table_path)
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
+    return read_current(spark, files, table_path)
 
 
 def land_by_arrival(
     spark: SparkSession, ledger: DataFrame, files: DataFrame, landing: str, table_path: str, checkpoint_location: str
 ) -> DataFrame:
-    """Feed stored ledger rows to the stream in order of arrival and return the table.
-
-    The rows of all files received in one year land together, and the stream then runs until
-    it has merged them, so the next year's files find the table as it was."""
-    when = files.select("file_id", F.year("received_at").alias("_period"))
-    periods = [r[0] for r in when.select("_period").distinct().orderBy("_period").collect()]
-    for period in periods:
-        rows = ledger.join(when.where(F.col("_period").eqNullSafe(period)), "file_id", "left_semi")
-        rows.select(ledger.columns).write.mode("append").parquet(landing)
-        stream_upsert(spark, spark.readStream.schema(ledger.schema).parquet(landing), files, table_path, checkpoint_location)
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
+    """Feed stored ledger rows to the stream in order of arrival and return the current rows.
+
+    Rows land in a folder for each year of arrival, and the stream takes one after the other,
+    so a later year's files find the table as the earlier ones left it."""
+    when = files.select("file_id", F.coalesce(F.year("received_at"), F.lit(0)).alias("arrival"))
+    # Few files for each year, and several tasks for a large one.
+    landed = ledger.join(when, "file_id").select(*ledger.columns, "arrival").hint("rebalance", "arrival")
+    landed.write.mode("append").partitionBy("arrival").parquet(landing)
+    years = spark.read.schema("arrival int").parquet(landing).distinct().collect()
+    for year in sorted(r.arrival for r in years):
+        arrivals = spark.readStream.schema(ledger.schema).parquet(f"{landing}/arrival={year}")
+        stream_upsert(spark, arrivals, files, table_path, f"{checkpoint_location}/{year}")
+    if not years:
+        merge_batch(spark, ledger, files, table_path)
+    return read_current(spark, files, table_path)
 
 
 def stream_upsert(
@@ -104,7 +124,8 @@ def stream_upsert(
     checkpoint_location: str,
 ) -> None:
     """Stream form: ``arrivals`` is a streaming DataFrame of raw ledger rows; every
-    micro-batch is merged into the table. Runs until the available input is processed."""
+    micro-batch is merged into the table. Runs until the available input is processed.
+    A micro-batch that a restart repeats adds nothing, as its files are in the log."""
     files = files.select("file_id", "year", "received_at", "supersedes")
 
     def merge(df: DataFrame, batch_id: int) -> None:
