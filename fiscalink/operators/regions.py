@@ -16,14 +16,22 @@ def region_report(linked: DataFrame) -> DataFrame:
     """Money by year for each city, province and the country. A ledger line linked to several
     codes counts once in every region that one of them lies in. ``linked``: rows with LINKED
     columns, each with a code and a line."""
-    levels = F.array(*[F.struct(F.lit(level).alias("level"), province.alias("province"), city.alias("city")) for level, province, city in (
-        ("city", F.col("province"), F.col("city")), ("province", F.col("province"), F.lit(None).cast("string")),
-        ("country", F.lit(None).cast("string"), F.lit(None).cast("string")))])
     region = ["year", "level", "province", "city"]
-    rows = linked.select("year", "code", *LINE, "revenue", "expenditure", F.explode(levels).alias("_at")).select("*", "_at.*").drop("_at")
-    codes = rows.select(*region, "code").distinct().groupBy(*region).agg(F.count("*").alias("codes"))
-    lines = rows.groupBy(*region, *LINE).agg(F.first("revenue").alias("revenue"), F.first("expenditure").alias("expenditure"))
-    sums = lines.groupBy(*region).agg(F.count("*").alias("ledger_lines"), F.sum("revenue").alias("revenue"), F.sum("expenditure").alias("expenditure"))
+    none = F.lit(None).cast("string")
+    level = lambda name, province, city: F.struct(F.lit(name).alias("level"), province.alias("province"), city.alias("city"))
+
+    def by_region(keys: list[str], *values: str) -> DataFrame:
+        """Each code or line once in every region that it lies in. Its rows are brought together
+        before they are repeated for the levels, so they are shuffled once."""
+        rows = linked.select(*keys, "province", "city", *values).repartition(*keys)
+        rows = rows.groupBy(*keys).agg(F.collect_set(F.struct("province", "city")).alias("_places"), *[F.first(v).alias(v) for v in values])
+        levels = F.flatten(F.transform("_places", lambda at: F.array(
+            level("city", at["province"], at["city"]), level("province", at["province"], none), level("country", none, none))))
+        return rows.select("year", *values, F.explode(F.array_distinct(levels)).alias("_at")).select("year", "_at.*", *values)
+
+    codes = by_region(["year", "code"]).groupBy(*region).agg(F.count("*").alias("codes"))
+    sums = by_region(["year", *LINE], "revenue", "expenditure").groupBy(*region).agg(
+        F.count("*").alias("ledger_lines"), F.sum("revenue").alias("revenue"), F.sum("expenditure").alias("expenditure"))
     out = join_keys(codes, sums, region, "inner", null_safe=["province", "city"])
     return out.withColumn("coverage", F.when(F.col("expenditure") != 0, F.col("revenue") / F.col("expenditure")))
 

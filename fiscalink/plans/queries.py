@@ -63,8 +63,9 @@ def _all_linked(t: Tables) -> DataFrame:
 
 def _coded_lines(t: Tables) -> DataFrame:
     """Every linked pair of a code and a ledger line, of all years and layouts B, C and D."""
-    frames = [_all_linked(t)] + [L.run_d(t, [YEAR_D])["linked"]]
-    return stored(union_all_by_name([f.where("code is not null and file_id is not null").select(*LINKED) for f in frames]), "coded-lines")
+    lines = lambda df: df.where("code is not null and file_id is not null").select(*LINKED)
+    # The linkage stores its own rows.
+    return union_all_by_name([lines(_all_linked(t)), stored(lines(L.run_d(t, [YEAR_D])["linked"]), "coded-lines")])
 
 
 def _blocked_all(t: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from fiscalink.operators.codes import code_pools, code_snapshot
 from fiscalink.operators.linkage import rows_with_codes, staged_codes
+from fiscalink.operators.regions import region_report
 from fiscalink.plans import layouts as L
 from fiscalink.plans import queries as Q
 from fiscalink.session import stored
@@ -61,3 +62,13 @@ def test_linkage_shuffles_ledger_rows_few_times(spark, data_dir, layout, year):
     # What an exchange moves stands between it and the next one; only ledger rows have an id.
     moved = [part for part in text.split("Exchange hashpartitioning")[1:] if "id_fiscal" in part.split("\n", 1)[1]]
     assert len(moved) <= joins + 1
+
+
+LINKED_SCHEMA = "year int, code long, province string, city string, file_id long, line_no long, revenue double, expenditure double"
+
+
+def test_region_report_shuffles_rows_before_repeating_them(spark, scratch):
+    spark.createDataFrame([(2003, 1, "p", "c", 1, 1, 1.0, 1.0)], LINKED_SCHEMA).write.parquet(f"{scratch}/lines")
+    text = plan_text(region_report(spark.read.parquet(f"{scratch}/lines")))
+    below = [part.rsplit("Exchange", 1)[1] for part in text.split("FileScan")[:-1]]
+    assert len(below) == 2 and all("Generate" not in part for part in below)
