@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.operators.relational import join_keys
-from fiscalink.session import stored
 
 LINE = ["file_id", "line_no"]
 LINKED = ["year", "code", "province", "city", *LINE, "revenue", "expenditure"]
@@ -40,13 +39,18 @@ def unit_errors(linked: DataFrame) -> DataFrame:
     """Lines whose money looks a thousand times too large for their code: dividing it brings it
     nearer, in ratio, to the median of the code's positive figures in all other years."""
     key = ["year", "code", *LINE]
-    rows = stored(linked.groupBy(*key).agg(F.first("revenue").alias("revenue"), F.first("expenditure").alias("expenditure")), "code-lines")
-    years = rows.select("code", "year").distinct()
-    others = rows.select("code", F.col("year").alias("_other"), "revenue", "expenditure")
+    # One shuffle, by code, serves all steps: the lines, their repetition for the code's other
+    # years, the medians and the join.
+    rows = linked.select(*key, "revenue", "expenditure").repartition("code")
+    rows = rows.groupBy(*key).agg(F.first("revenue").alias("revenue"), F.first("expenditure").alias("expenditure"))
+    years = F.collect_set("year").over(Window.partitionBy("code"))
+    others = rows.withColumn("_years", years).select("code", "revenue", "expenditure", F.explode(F.array_except("_years", F.array("year"))).alias("year"))
     # Exact medians; a code has one group of figures for each of its years.
-    usual = years.join(others, "code").where("year <> _other").groupBy("code", "year").agg(
+    usual = others.groupBy("code", "year").agg(
         *[F.percentile(F.when(F.col(m) > 0, F.col(m)), 0.5).alias(f"usual_{m}") for m in ("revenue", "expenditure")])
-    rows = rows.join(usual, ["code", "year"], "left")
+    usual = usual.groupBy("code").agg(F.collect_list(F.struct("year", "usual_revenue", "usual_expenditure")).alias("_usual"))
+    of_year = F.filter("_usual", lambda usual: usual["year"] == F.col("year"))
+    rows = rows.join(usual, "code", "left").withColumn("_usual", F.get(of_year, F.lit(0))).select("*", "_usual.usual_revenue", "_usual.usual_expenditure")
     suspect = lambda m: F.coalesce((F.col(m) > 0) & (F.col(m) > F.col(f"usual_{m}") * F.sqrt(F.lit(1000.0))), F.lit(False)).alias(f"{m}_suspect")
     out = rows.select(*key, "revenue", "usual_revenue", suspect("revenue"), "expenditure", "usual_expenditure", suspect("expenditure"))
     return out.where("revenue_suspect or expenditure_suspect")

@@ -7,7 +7,7 @@ import pytest
 
 from fiscalink.operators.codes import code_pools, code_snapshot
 from fiscalink.operators.linkage import rows_with_codes, staged_codes
-from fiscalink.operators.regions import region_report
+from fiscalink.operators.regions import region_report, unit_errors
 from fiscalink.plans import layouts as L
 from fiscalink.plans import queries as Q
 from fiscalink.session import stored
@@ -72,3 +72,10 @@ def test_region_report_shuffles_rows_before_repeating_them(spark, scratch):
     text = plan_text(region_report(spark.read.parquet(f"{scratch}/lines")))
     below = [part.rsplit("Exchange", 1)[1] for part in text.split("FileScan")[:-1]]
     assert len(below) == 2 and all("Generate" not in part for part in below)
+
+
+def test_unit_errors_shuffle_by_code_only(spark, scratch):
+    spark.createDataFrame([(2003, 1, "p", "c", 1, 1, 1.0, 1.0)], LINKED_SCHEMA).write.parquet(f"{scratch}/lines")
+    text = plan_text(unit_errors(spark.read.parquet(f"{scratch}/lines")))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", text)
+    assert 1 <= len(keys) <= 2 and all(re.fullmatch(r"code#\d+L", key) for key in keys)
