@@ -4,6 +4,7 @@ ledger rows shuffled once, never gathered into a single partition."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fiscalink.operators.codes import code_pools, code_snapshot
 from fiscalink.operators.linkage import rows_with_codes, staged_codes
@@ -79,3 +80,11 @@ def test_unit_errors_shuffle_by_code_only(spark, scratch):
     text = plan_text(unit_errors(spark.read.parquet(f"{scratch}/lines")))
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", text)
     assert 1 <= len(keys) <= 2 and all(re.fullmatch(r"code#\d+L", key) for key in keys)
+
+
+def test_panel_shuffles_lines_once(spark, scratch):
+    spark.createDataFrame([(2003, 1, "p", "c", 1, 1, 1.0, 1.0)], LINKED_SCHEMA).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    text = plan_text(L.county_panel(lines.withColumn("id_fiscal", F.lit(1)), lines))
+    # By line, then the sums by code.
+    assert text.count("Exchange hashpartitioning") == 2
