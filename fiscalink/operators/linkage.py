@@ -18,13 +18,16 @@ Because the pools depend only on the codes, this is the same as: *every ledger r
 takes all its matches from the first rule that has any*. The job therefore never
 builds seven shrinking remainders. It
 
-1. gathers the codes into two lookups, by whole county name (rules 2-6) and by shortened
-   name (rules 0 and 1), each with a list of codes for a name;
-2. joins every ledger row to both once, and picks from the two lists the codes of the first
-   rule that fits; a corrected name is looked up only where it differs from the name;
+1. gathers the codes into one lookup, with a list of codes for each start of a name; a code is
+   also listed under the names that are corrected to its own;
+2. joins every ledger row to it once, and picks from the list the codes of the first rule
+   that fits;
 3. keeps, of the copies of a row, those that the first rule with a hit matched (a window);
 4. adds the codes of rules 1-4 that no row took.
 
+Rows and codes are shuffled once, by the first two characters of province and name; steps 2
+and 3 happen where they then lie.
+
 Rows meet missing names and cities as equals.
 """
 
@@ -56,6 +59,8 @@ LINKED_COLUMNS = [
     "match_stage",
 ]
 PLACE = ["year", "province", "prov_code"]
+# Names that can meet begin alike, and so do the provinces that copies of a line can have.
+DEALT = ["year", "_at", "_start"]
 STAGES = {"municipal": 0, "autonomous": 1, "banner": 2, "homonym": 3, "lookalike": 4, "plain": 5}
 
 
@@ -65,75 +70,66 @@ def staged_codes(pools: DataFrame) -> DataFrame:
     return pools.select(*PLACE, "code", "city", "county", stage.alias("stage")).where("stage is not null")
 
 
-def _listed(codes: DataFrame, key: Column, name: str) -> DataFrame:
-    """One row per place and key, with the list of its codes as column ``name``."""
-    code = F.struct("stage", "code", "city", "county")
-    return codes.groupBy(*PLACE, key.alias("_key")).agg(F.collect_list(code).alias(name))
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` shuffled by the columns DEALT: the starts of the province and of ``_key``."""
+    starts = {"_at": name_prefix(F.col("province")), "_start": F.coalesce(name_prefix(F.col("_key")), F.lit(""))}
+    return df.withColumns(starts).repartition(*DEALT)
 
 
 def rows_with_codes(county_rows: DataFrame, codes: DataFrame, aliases: DataFrame, layout: str, last_stage: int = 6) -> DataFrame:
     """``county_rows`` with ``stage``, the rule that decides a row, and ``found``, the codes
     which that rule gives it (none: null or an empty list). ``codes``: see
-    :func:`staged_codes`. With a ``last_stage`` before 6, only the lookups of the rules up to
-    it are made, and rows that none of them decides are left out."""
-    name, target, city = F.col("name"), F.col("target"), F.col("city")
+    :func:`staged_codes`. With a ``last_stage`` before 6, only the rules up to it are tried,
+    and rows that none of them decides are left out."""
+    name, target, city, county = F.col("name"), F.col("target"), F.col("city"), F.col("county")
     muni = F.coalesce(F.col("province").rlike(MUNI), F.lit(False))
     rows = county_rows if layout == "C" else county_rows.withColumn("target", name)
     if last_stage == 0:
         rows = rows.where(muni)
 
-    county = F.col("county")
-    short = F.when(F.col("stage") == 0, strip_unit_suffix(county)).otherwise(name_prefix(county))
-    by_short = _listed(codes.where("stage < 2"), short, "_short")
-    by_name = _listed(codes.where("stage >= 2"), county, "_named")
-    rows = rows.withColumn("_key", F.when(muni, strip_unit_suffix(target)).otherwise(name_prefix(name)))
-    rows = join_keys(rows, by_short, [*PLACE, "_key"], "left", null_safe=["_key"])
-    if last_stage >= 2:
-        rows = join_keys(rows.withColumn("_key", name), by_name, [*PLACE, "_key"], "left", null_safe=False)
-
-    def corrected(rows: DataFrame, wanted: Column) -> DataFrame:
-        """With the codes of the corrected name as ``_aimed``. Rows that need no lookup of their
-        own carry a key that matches nothing but still spreads them by name."""
-        again = by_name.withColumn("_again", F.lit(True)).withColumnRenamed("_named", "_aimed")
-        rows = rows.withColumns({"_again": wanted & ~target.eqNullSafe(name), "_key": target})
-        rows = join_keys(rows, again, [*PLACE, "_key", "_again"], "left", null_safe=False)
-        return rows.withColumn("_aimed", F.when(F.col("_again"), F.col("_aimed")).otherwise(F.col("_named")))
-
-    if last_stage < 5:
-        pass
-    elif layout == "C":
-        rows = corrected(rows, F.lit(True))
-    else:
-        rows = rows.withColumn("_aimed", F.col("_named"))
-
-    def of(codes: str, stage: int, agrees=lambda code: F.lit(True)) -> Column:
-        return F.filter(codes, lambda code: (code["stage"] == stage) & agrees(code))
-
-    same_city = lambda code: code["city"].eqNullSafe(city)
-    same_prefix = lambda code: name_prefix(code["city"]).eqNullSafe(name_prefix(city))
-    rules = [(1, of("_short", 1)), (2, of("_named", 2)), (3, of("_named", 3, same_city)),
-             (4, of("_named", 4, same_prefix)), (5, of("_aimed", 5, same_prefix))]
-    stage, found = F.when(muni, 0), F.when(muni, F.col("_short"))
-    for number, hits in rules[:last_stage]:
-        stage, found = stage.when(F.size(hits) > 0, number), found.when(F.size(hits) > 0, hits)
-    last = of("_aimed", 5, same_city) if layout == "C" else of("_aimed", 5)
-    if last_stage == 6:
-        stage, found = stage.otherwise(6), found.otherwise(last)
-    rows = rows.withColumns({"stage": stage, "found": found}).where("stage is not null")
+    # ``_key`` is the name that a row must bear to get a code; rule 1 asks for its start only.
+    listed = codes.withColumn("_key", F.when(F.col("stage") == 0, strip_unit_suffix(county)).otherwise(county))
+    if last_stage >= 5:
+        # A plain code is also listed under the names that are corrected to its own.
+        corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
+        other = corr.distinct().where(~F.col("_a_name").eqNullSafe(F.col("_a_county")))
+        aimed = codes.where("stage = 5").join(other, county == F.col("_a_county")).withColumn("_key", F.col("_a_name"))
+        listed = listed.unionByName(aimed.select(*listed.columns))
+    code = F.struct("stage", "province", "prov_code", "code", "city", "county", "_key")
+    listed = _dealt(listed).groupBy(*DEALT).agg(F.collect_list(code).alias("_codes"))
+    # The one shuffle of the rows: the lookup and the choice among copies keep it.
+    rows = _dealt(rows.withColumn("_key", F.when(muni, strip_unit_suffix(target)).otherwise(name)))
+    rows = join_keys(rows, listed, DEALT, "left", null_safe=False)
+
+    def named(code: Column) -> Column:
+        place = (code["province"] == F.col("province")) & (code["prov_code"] == F.col("prov_code"))
+        return place & ((code["stage"] == 1) | code["_key"].eqNullSafe(F.col("_key")))
+
+    def fits(code: Column) -> Column:
+        stage, same_city = code["stage"], code["city"].eqNullSafe(city)
+        same_prefix = name_prefix(code["city"]).eqNullSafe(name_prefix(city))
+        plain = (stage == 5) & code["county"].eqNullSafe(target)
+        return (stage <= last_stage) & ((stage <= 2) | (stage == 3) & same_city | ((stage == 4) | plain) & same_prefix)
+
+    rows = rows.withColumn("_codes", F.filter("_codes", named)).withColumn("found", F.filter("_codes", fits))
+    # Layout C's last rule asks for more than rule 5 does, so it only lets rows through.
+    stage = F.when(muni, 0).otherwise(F.array_min(F.col("found.stage")))
+    rows = rows.withColumn("stage", F.coalesce(stage, F.lit(6)) if last_stage == 6 else stage).where("stage is not null")
 
     # A ledger line can have several copies (a province prefix shared by two provinces, or
     # several corrections in layout C); a rule that matches any copy claims the line.
-    per_id = Window.partitionBy("year", "file_id", BLK, "line_no")
+    per_id = Window.partitionBy(*DEALT, "file_id", BLK, "line_no")
     rows = rows.withColumn("_win", F.min(F.when(~muni, F.col("stage"))).over(per_id))
-    rows = rows.where(muni | (F.col("stage") == F.col("_win"))).drop("_win", "_short", "_aimed", "_key", "_again")
+    rows = rows.where(muni | (F.col("stage") == F.col("_win")))
+    rows = rows.withColumn("found", F.filter("found", lambda code: code["stage"] == F.col("stage")))
 
     if layout == "B" and last_stage == 6:
         # Corrections are looked up only for rows that reach the last rule.
-        corr = stored(aliases.select(F.col("name").alias("_a_name"), F.col("county").alias("_a_county")), "corrections")
         last_rule = F.col("stage") == 6
         rows = rows.join(corr, last_rule & name.eqNullSafe(F.col("_a_name")), "left")
         rows = rows.withColumn("target", F.coalesce(F.when(last_rule, F.col("_a_county")), name))
-        rows = corrected(rows, last_rule).withColumn("found", F.when(last_rule, of("_aimed", 5)).otherwise(F.col("found")))
+        plain = F.filter("_codes", lambda code: (code["stage"] == 5) & code["county"].eqNullSafe(F.col("target")))
+        rows = rows.withColumn("found", F.when(last_rule, plain).otherwise(F.col("found")))
     return rows.select(*county_rows.columns, *(["target"] if layout == "B" else []), "stage", "found")
 
 
@@ -143,11 +139,13 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
 
     ``county_rows``: year, id_fiscal, file_id, line_no, _blk, province, prov_code, city,
     name, county_type, revenue, expenditure, raw_name, and in layout C ``target`` (the
-    corrected name). ``pools``: the codes of those years with their pool.
+    corrected name). ``pools``: the codes of those years with their pool, stored, as several
+    steps read them.
     Returns the linked rows (LINKED_COLUMNS plus ``raw_name``), ordered by nothing."""
-    # Stored once: the pools aren't recomputed, and Spark chooses each join by true sizes.
     codes = staged_codes(pools)
-    codes = stored(codes if only is None else codes.where(F.col("stage") <= only), "staged-codes")
+    codes = codes if only is None else codes.where(F.col("stage") <= only)
+    # Most names are clean as delivered, and then kept once.
+    county_rows = county_rows.withColumn("raw_name", F.nullif(F.col("raw_name"), F.col("name")))
     rows = rows_with_codes(county_rows, codes, aliases, layout, 6 if only is None else only)
     if only is not None:
         rows, codes = rows.where(F.col("stage") == only), codes.where(F.col("stage") == only)
@@ -175,7 +173,7 @@ def link_counties(county_rows: DataFrame, pools: DataFrame, aliases: DataFrame,
         "revenue",
         "expenditure",
         F.col("stage").cast("int").alias("match_stage"),
-        "raw_name",
+        F.coalesce("raw_name", "name").alias("raw_name"),
     )
 
     taken = linked.where(F.col("stage").between(1, 4) & F.col("code").isNotNull()).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fiscalink.functions.names import keep_han
 from fiscalink.operators import audit, corrections, revisions, settled
 from fiscalink.operators import codes as codes_ops
-from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot
+from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot, stored_pools
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
 from fiscalink.operators.manifest import supersede_chain
@@ -53,7 +53,7 @@ def _run_year(t: Tables, year: int, only: int | None = None) -> DataFrame:
 def _linked_years(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Linked county rows of all layout-B and layout-C years, and the pooled codes of these years."""
     b, c = layout_years(t.ledger_files, "B"), layout_years(t.ledger_files, "C")
-    pools = stored(code_pools(code_snapshot(t.admin_codes, b + c)), "code-pools")
+    pools = stored_pools(t.admin_codes, b + c)
     return union_all_by_name([run(t, years, ON_CONFLICT, pools=pools) for run, years in ((L.run_b, b), (L.run_c, c)) if years]), pools
 
 

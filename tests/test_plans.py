@@ -43,9 +43,8 @@ def test_linkage_and_audit_plans(spark, data_dir):
 
 @pytest.mark.parametrize("layout,year", [("B", 2003), ("C", 2004)])
 def test_linkage_shuffles_ledger_rows_few_times(spark, data_dir, layout, year):
-    """Without any broadcast, as with lookups of any size, each ledger row moves for two
-    lookups by name, the corrected name and the choice among its copies, and in layout B for
-    the corrections."""
+    """Without any broadcast, as with lookups of any size, each ledger row moves once for all
+    rules and the choice among its copies, and in layout B again for the corrections."""
     t = Tables(spark, f"{data_dir}/sf0.01")
     codes = code_snapshot(t.admin_codes, [year])
     rows = L.county_rows_b(L.levels_b(t, [year]), codes) if layout == "B" else L.county_rows_c(L.levels_c(t, [year]), t.name_aliases, codes)
@@ -58,11 +57,12 @@ def test_linkage_shuffles_ledger_rows_few_times(spark, data_dir, layout, year):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     for node in FORBIDDEN:
         assert node not in text
-    joins = 4 if layout == "B" else 3
+    # One join is between codes and corrections.
+    joins = 3 if layout == "B" else 2
     assert text.count("SortMergeJoin") == joins
     # What an exchange moves stands between it and the next one; only ledger rows have an id.
     moved = [part for part in text.split("Exchange hashpartitioning")[1:] if "id_fiscal" in part.split("\n", 1)[1]]
-    assert len(moved) <= joins + 1
+    assert len(moved) == joins - 1
 
 
 LINKED_SCHEMA = "year int, code long, province string, city string, file_id long, line_no long, revenue double, expenditure double"
