@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fiscalink.functions.names import keep_han
 from fiscalink.operators import audit, corrections, revisions, settled
 from fiscalink.operators import codes as codes_ops
-from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_snapshot, stored_pools
+from fiscalink.operators.codes import clean_code_list, code_occurrence_split, code_pools, code_rows, code_snapshot, stored_pools
 from fiscalink.operators.hierarchy import LEDGER_COLUMNS, city_from_prefecture, coded_ledger_kind, heading_rows_dropped
 from fiscalink.operators.linkage import LINKED_COLUMNS
 from fiscalink.operators.manifest import supersede_chain
@@ -169,7 +169,7 @@ def coded_ledger_subtotal_split(spark, folder) -> DataFrame:
 
 def pooled_codes(spark, folder, year: int = YEAR_B) -> DataFrame:
     t = tables(spark, folder)
-    return code_pools(code_snapshot(t.admin_codes, [year]))
+    return code_pools(code_rows(t.admin_codes, [year]))
 
 
 def code_occurrence_split_layout_a(spark, folder, year: int = YEAR_A) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalink.operators.codes import code_pools, code_snapshot
+from fiscalink.operators.codes import code_pools, code_rows, code_snapshot
 from fiscalink.operators.linkage import rows_with_codes, staged_codes
 from fiscalink.operators.regions import region_report, unit_errors
 from fiscalink.plans import layouts as L
@@ -65,6 +65,11 @@ def test_linkage_shuffles_ledger_rows_few_times(spark, data_dir, layout, year):
     assert len(moved) == joins - 1
 
 
+def test_pools_shuffle_codes_once(spark, data_dir):
+    codes = Tables(spark, f"{data_dir}/sf0.001").admin_codes
+    assert plan_text(code_pools(code_rows(codes, [2003]))).count("Exchange hashpartitioning") == 1
+
+
 LINKED_SCHEMA = "year int, code long, province string, city string, file_id long, line_no long, revenue double, expenditure double"
 
 
