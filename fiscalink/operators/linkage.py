@@ -60,7 +60,8 @@ LINKED_COLUMNS = [
 ]
 PLACE = ["year", "province", "prov_code"]
 # Names that can meet begin alike, and so do the provinces that copies of a line can have.
-DEALT = ["year", "_at", "_start"]
+# The start of the name comes first, as it tells most rows apart when they are sorted.
+DEALT = ["_start", "_at", "year"]
 STAGES = {"municipal": 0, "autonomous": 1, "banner": 2, "homonym": 3, "lookalike": 4, "plain": 5}
 
 

@@ -41,7 +41,8 @@ def test_extract_prefecture(spark):
 
 @pytest.mark.parametrize(
     "cell,expected",
-    [("4", 4), (" 4 ", 4), ("4.0", 4), ("3.0", 3), ("", None), ("NA", None), ("4.5", None), ("x", None), (None, None), ("-2", -2)],
+    [("4", 4), (" 4 ", 4), ("4.0", 4), ("3.0", 3), ("", None), ("NA", None), ("4.5", None), ("x", None), (None, None), ("-2", -2),
+     ("-0", 0), ("1e2", 100), ("2147483647.5", None), ("2147483648", None), ("99999999999999999999", None), ("1e999", None)],
 )
 def test_parse_integer(spark, cell, expected):
     assert apply(spark, parse_integer, [cell]) == [expected]

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fiscalink.functions.names import NUMBER
 from fiscalink.operators.codes import code_pools, code_rows, code_snapshot
 from fiscalink.operators.linkage import rows_with_codes, staged_codes
 from fiscalink.operators.regions import region_report, unit_errors
@@ -33,6 +34,15 @@ def test_county_rows_plan(spark, data_dir):
     assert not re.findall(r"Exchange hashpartitioning\(file_id#\d+L, _blk#\d+L", text)
 
 
+@pytest.mark.parametrize("layout,year", [("B", 2003), ("C", 2004)])
+def test_types_are_parsed_once_before_lines_are_shuffled(spark, data_dir, layout, year):
+    """The level of a line is tested in many places, none of which may parse the type cell again."""
+    levels = (L.levels_b if layout == "B" else L.levels_c)(Tables(spark, f"{data_dir}/sf0.001"), [year])
+    above, below = plan_text(levels.where("level = 'county'")).split("Exchange hashpartitioning(year", 1)
+    assert NUMBER in below
+    assert NUMBER not in above
+
+
 def test_linkage_and_audit_plans(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     for df in (Q.layout_c_run(spark, folder), Q.match_stage_counts(spark, folder), Q.audit_repeated_rows(spark, folder)):
