@@ -19,7 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalink.llm.shared import connected_classes, stored
@@ -235,6 +235,16 @@ def _links_between(placed: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(cells, "cells").join(texts, "id").groupBy("key", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
+def shared_keys(texts: DataFrame) -> DataFrame:
+    """(id, key, n) for each of the ``keys`` of a text that others have too; n texts have it.
+
+    Most keys belong to one text. They cross the network once, to be counted where they lie.
+    A text has each key once, among dozens, so that even a key of very many texts holds a
+    small part of all rows."""
+    entries = texts.select("id", F.explode(F.array_distinct("keys")).alias("key"))
+    return entries.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, class_id) for every row: class_id is the smallest id of the documents that a
     chain of similar texts connects, the row's own id if there is no other.
@@ -251,11 +261,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     schema = f"id {rows.schema['id'].dataType.simpleString()}, text_hash string, keys array<bigint>"
     sketched = stored(rows.mapInPandas(_sketched, schema), "sketches")
     firsts = stored(sketched.where("id is not null").groupBy("text_hash")
-                    .agg(F.min("id").alias("first")), "first-texts")
-    entries = stored(sketched.join(firsts, (sketched["text_hash"] == firsts["text_hash"]) & (F.col("id") == F.col("first")))
-                     .select("id", F.explode(F.array_distinct("keys")).alias("key")).distinct(), "sketch-keys")
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(entries.join(stored(shared, "shared-keys"), "key"), "shared-entries")
+                    .agg(F.min("id").alias("first"), F.first("keys").alias("keys")), "first-texts")
+    shared = stored(shared_keys(firsts.select(F.col("first").alias("id"), "keys")), "shared-entries")
     weight = stored(shared.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
     # The text that shares most with others leads each of its keys.
     ranked = stored(shared.join(weight, "id").select("key", "id", F.struct(-F.col("weight"), "id").alias("rank")), "ranked-keys")

@@ -90,3 +90,18 @@ def test_short_texts_with_one_word_more_are_linked(spark):
     rows += [(500, " ".join(again)), (501, " ".join([*again, "same"]))]
     found = M.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert dict(tuple(r) for r in found) == want | {500: 500, 501: 500}
+
+
+def test_keys_are_shuffled_once_to_find_the_shared_ones(spark):
+    texts = spark.createDataFrame([(1, [5, 6, 6]), (2, [6, 7]), (3, [7, 6]), (4, [8, 8]), (5, []), (6, None)], "id bigint, keys array<bigint>")
+    found = M.shared_keys(texts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.select("id", "key", "n").collect())) == [(1, 6, 3), (2, 6, 3), (2, 7, 2), (3, 6, 3), (3, 7, 2)]
+
+
+def test_an_id_with_two_texts_is_one_document(spark):
+    pick = random.Random(8)
+    text, other = words(pick, 100), words(pick, 100)
+    rows = [(1, " ".join(text)), (1, " ".join(text[:-1])), (1, None), (2, " ".join(other)), (2, " ".join(other)), (3, " ".join(other[1:])), (None, " ".join(other)), (None, None)]
+    found = M.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1)] * 3 + [(2, 2)] * 2 + [(3, 2)] + [(None, None)] * 2
