op8_cover_trees: find a cover tree's distances for many centres at once

Symptom: The vector search took 25.3 s of Python CPU for 0.02 GB of vectors, 1,204 s a GB.
Evidence: In a profile of one block, building the two trees took 0.9 of 1.4 s. In vectors spread over many directions most points become centres, and each centre copied all remaining vectors and multiplied them by its own.
Fix: The distances of up to 256 possible centres to the remaining points come from one matrix product. The trees have the same nodes as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5421 -> 2994 s, shuffle 4.90 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.55 GB, longest task 96 -> 48 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 266 -> 222 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 QUERY_BLOCK, ROW_BLOCK = 2048, 4096
 SMALL = 16
+AHEAD = 256  # points whose distances to the others are found together
 
 
 @dataclass
@@ -41,20 +42,22 @@ def cover_tree(points: np.ndarray) -> Node:
         node = work.pop()
         if len(node.members) <= SMALL or node.radius <= 0:
             continue
-        rest, own, norm, centre = node.members, points[node.members], norms[node.members], node.centre
+        rest, ahead = node.members, 1
         while len(rest):
-            d = np.sqrt(np.maximum(norm + norms[centre] - 2 * (own @ points[centre]), 0))
+            some = rest[:ahead]  # each becomes a centre unless one before it covers it
+            d = np.sqrt(np.maximum(norms[some][:, None] + norms[rest] - 2 * (points[some] @ points[rest].T), 0))
             near = d <= node.radius / 2
-            near |= rest == centre
-            child = Node(centre, float(d[near].max()), rest[near])
-            node.children.append(child)
-            if len(child.members) == len(node.members):  # rounding only: equal points
-                node.children = []
-                break
-            if child.members.size > SMALL:
-                work.append(child)
-            rest, own, norm = rest[~near], own[~near], norm[~near]
-            centre = int(rest[0]) if len(rest) else 0
+            np.fill_diagonal(near, True)
+            free = np.ones(len(rest), bool)
+            for i in range(len(some)):
+                if free[i]:
+                    own = np.flatnonzero(near[i] & free)
+                    free[own] = False
+                    node.children.append(Node(int(some[i]), float(d[i, own].max()), rest[own]))
+            rest, ahead = rest[free], min(2 * ahead, AHEAD)
+        if len(node.children) == 1:  # rounding only: equal points
+            node.children = []
+        work += [x for x in node.children if len(x.members) > SMALL]
     return root
 
 

@@ -33,3 +33,21 @@ def test_radii_cover_all_members():
             work += node.children
         seen += 1
     assert seen > 50
+
+
+def test_distances_are_found_for_many_centres_at_once():
+    products = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            products.append(len(np.atleast_2d(self)))
+            return np.asarray(self) @ np.asarray(other)
+
+    x = np.random.default_rng(6).normal(size=(2000, 64))  # spread evenly: most points are centres
+    x[500:510] = x[3]
+    tree = S.cover_tree(x.view(Counted))
+    assert len(tree.children) > 1900 and len(products) < 30
+    centres = np.array([c.centre for c in tree.children])
+    apart = np.linalg.norm(x[centres][:, None] - x[centres], axis=2) + np.diag(np.full(len(centres), np.inf))
+    assert apart.min() > tree.radius / 2
+    assert next(c for c in tree.children if c.centre == 3).members.tolist() == [3, *range(500, 510)]
