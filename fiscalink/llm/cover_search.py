op8_cover_trees: rank the best rows of many queries together

Symptom: After cheaper trees, the vector search still took 14.9 s of Python CPU for 0.02 GB of vectors, 710 s a GB.
Evidence: In a profile of one block of clustered vectors, 3.1 of 6.4 s went into sorting each query's best rows by itself, once for every pair of leaves, and 2.0 s into collecting the same values of child nodes again for every pair.
Fix: The best rows are a table with a line for each query, and one sort updates all queries that meet a leaf. A node collects its children's values once. Fewer large arrays are made for the bounds.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5421 -> 2994 s, shuffle 4.90 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.55 GB, longest task 96 -> 48 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 266 -> 222 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,22 @@ class Node:
     members: np.ndarray
     children: list[Node] = field(default_factory=list)
 
+    @cached_property
+    def parts(self) -> Parts:
+        return Parts(self.children or [self])
+
+
+class Parts:
+    """A node's children, or itself if it has none, with their values as arrays."""
+
+    def __init__(self, nodes: list[Node]):
+        self.nodes = nodes
+        self.centres, self.radii = np.array([x.centre for x in nodes]), np.array([x.radius for x in nodes])
+        self.leaf = np.array([not x.children for x in nodes])
+        self.members = np.concatenate([x.members for x in nodes])
+        sizes = np.array([len(x.members) for x in nodes])
+        self.starts, self.owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(nodes)), sizes)
+
 
 def cover_tree(points: np.ndarray) -> Node:
     """Each node's children cover its points with half its radius, and their centres lie
@@ -62,26 +79,32 @@ def cover_tree(points: np.ndarray) -> Node:
 
 
 class Best:
-    """Each query's k highest scores so far, ties to the smaller id."""
+    """Each query's k highest scores so far, ties to the smaller id. A place without a row is -1."""
 
     def __init__(self, query_ids: np.ndarray, row_ids: np.ndarray, k: int):
         self.query_ids, self.row_ids, self.k = query_ids, row_ids, k
-        self.scores = [np.zeros(0)] * len(query_ids)
-        self.rows = [np.zeros(0, np.int64)] * len(query_ids)
-        self.worst = np.full(len(query_ids), -np.inf)
+        self.scores = np.full((len(query_ids), k), -np.inf)
+        self.rows = np.full((len(query_ids), k), -1)
 
     def add(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
-        least = self.worst[queries]
+        least = self.scores[queries, -1]
         if len(rows) > self.k + 1:  # one may be the query itself
             least = np.maximum(least, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
-        for i, q in enumerate(queries):
-            at = np.flatnonzero(scores[i] >= least[i])
-            at = at[self.row_ids[rows[at]] != self.query_ids[q]]
-            s, r = np.append(self.scores[q], scores[i, at]), np.append(self.rows[q], rows[at])
-            order = np.lexsort((self.row_ids[r], -s))[: self.k]
-            self.scores[q], self.rows[q] = s[order], r[order]
-            if len(order) == self.k:
-                self.worst[q] = s[order[-1]]
+        i, j = np.nonzero(scores >= least[:, None])
+        other = self.row_ids[rows[j]] != self.query_ids[queries[i]]
+        i, j = i[other], j[other]
+        if not len(i):
+            return
+        held, at = np.nonzero(self.rows[queries] >= 0)
+        whose = np.concatenate([held, i])
+        s = np.concatenate([self.scores[queries[held], at], scores[i, j]])
+        r = np.concatenate([self.rows[queries[held], at], rows[j]])
+        order = np.lexsort((self.row_ids[r], -s, whose))
+        whose = whose[order]
+        place = np.arange(len(order)) - np.searchsorted(whose, whose)
+        top = place < self.k
+        to = queries[whose[top]], place[top]
+        self.scores[to], self.rows[to] = s[order[top]], r[order[top]]
 
 
 def search_block(queries: np.ndarray, rows: np.ndarray, best: Best) -> None:
@@ -91,20 +114,22 @@ def search_block(queries: np.ndarray, rows: np.ndarray, best: Best) -> None:
     work = [(cover_tree(queries), cover_tree(rows))]
     while work:
         q, r = work.pop()
-        mine, theirs = q.children or [q], r.children or [r]
-        p, c = np.array([x.centre for x in mine]), np.array([x.centre for x in theirs])
-        s, t = np.array([x.radius for x in mine])[:, None], np.array([x.radius for x in theirs])
-        most = queries[p] @ rows[c].T + size[0][p][:, None] * t + s * size[1][c] + s * t + slack
-        worst = np.array([best.worst[x.members].min() for x in mine])[:, None]
-        open_, ends = most >= worst, (np.array([not x.children for x in mine]), np.array([not x.children for x in theirs]))
-        last = open_ & ends[0][:, None] & ends[1]
+        mine, theirs = q.parts, r.parts
+        most = queries[mine.centres] @ rows[theirs.centres].T
+        if theirs.radii.any():
+            most += np.outer(size[0][mine.centres] + mine.radii, theirs.radii)
+        if mine.radii.any():
+            most += np.outer(mine.radii, size[1][theirs.centres])
+        worst = np.minimum.reduceat(best.scores[mine.members, -1], mine.starts)
+        open_ = most >= worst[:, None] - slack
+        last = open_ & mine.leaf[:, None] & theirs.leaf
         if last.any():  # nodes without children are scored at once
-            own = np.concatenate([mine[i].members for i in np.flatnonzero(last.any(1))])
-            other = np.concatenate([theirs[j].members for j in np.flatnonzero(last.any(0))])
+            own = mine.members[last.any(1)[mine.owner]]
+            other = theirs.members[last.any(0)[theirs.owner]]
             best.add(own, other, queries[own] @ rows[other].T)
-        i, j = np.nonzero(open_ & ~(ends[0][:, None] & ends[1]))
+        i, j = np.nonzero(open_ & ~last)
         for k in np.argsort(most[i, j], kind="stable"):  # the most promising pair comes off first
-            work.append((mine[i[k]], theirs[j[k]]))
+            work.append((mine.nodes[i[k]], theirs.nodes[j[k]]))
 
 
 def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20,
@@ -137,8 +162,8 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20,
             return pd.DataFrame({c: [] for c in schema.names})
         best = Best(a, b, k)
         search_block(x, y, best)
-        return pd.DataFrame({"query_id": np.repeat(a, [len(r) for r in best.rows]), "id": b[np.concatenate(best.rows)],
-                             "score": np.concatenate(best.scores)})
+        i, place = np.nonzero(best.rows >= 0)
+        return pd.DataFrame({"query_id": a[i], "id": b[best.rows[i, place]], "score": best.scores[i, place]})
 
     found = pairs.withColumn("size", F.size("v")).groupBy("size", "q", "r").applyInPandas(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -51,3 +51,18 @@ def test_distances_are_found_for_many_centres_at_once():
     apart = np.linalg.norm(x[centres][:, None] - x[centres], axis=2) + np.diag(np.full(len(centres), np.inf))
     assert apart.min() > tree.radius / 2
     assert next(c for c in tree.children if c.centre == 3).members.tolist() == [3, *range(500, 510)]
+
+
+def test_best_rows_of_all_queries_are_kept_together(monkeypatch):
+    sorts, lexsort = [], np.lexsort
+    monkeypatch.setattr(S.np, "lexsort", lambda keys: sorts.append(1) or lexsort(keys))
+    rng = np.random.default_rng(9)
+    scores = rng.integers(0, 9, (50, 40)).astype(float)  # many ties
+    query_ids, row_ids = np.arange(50) * 2, rng.permutation(40)
+    best = S.Best(query_ids, row_ids, 5)
+    for part in np.split(np.arange(40), [2, 30]):  # the first part has fewer rows than are wanted
+        best.add(np.arange(50), part, scores[:, part])
+    assert len(sorts) == 3
+    for q in range(50):
+        want = sorted((-scores[q, r], row_ids[r]) for r in range(40) if row_ids[r] != query_ids[q])[:5]
+        assert [(-s, row_ids[r]) for s, r in zip(best.scores[q], best.rows[q])] == want
