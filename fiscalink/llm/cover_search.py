op8_cover_trees: prepare vectors once

Symptom: The vector search took 5.9 s of JVM CPU for 0.02 GB of vectors, 281 s a GB, and shuffled 51 MB.
Evidence: Rows and queries were each read, checked and shuffled to drop repeats twice: first to count them for the number of blocks, then for the search.
Fix: Both are stored once after that step; the count and the search read what is stored.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 262 -> 213 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 5421 -> 2994 s, shuffle 4.90 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.55 GB, longest task 96 -> 48 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 266 -> 222 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fiscalink.llm.shared import stored
+
 QUERY_BLOCK, ROW_BLOCK = 2048, 4096
 SMALL = 16
 AHEAD = 256  # points whose distances to the others are found together
@@ -146,7 +148,7 @@ def top_inner_products(rows: DataFrame, queries: DataFrame, k: int = 20,
         return (df.select(F.col(id_col).alias("id"), v.alias("v")).where("id is not null and size(v) > 0")
                 .where(~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))).distinct())
 
-    rows, queries = usable(rows), usable(queries)
+    rows, queries = stored(usable(rows), "rows"), stored(usable(queries), "queries")
     n_rows, n_queries = (max(1, math.ceil(x.count() / size)) for x, size in ((rows, ROW_BLOCK), (queries, QUERY_BLOCK)))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -66,3 +66,9 @@ def test_best_rows_of_all_queries_are_kept_together(monkeypatch):
     for q in range(50):
         want = sorted((-scores[q, r], row_ids[r]) for r in range(40) if row_ids[r] != query_ids[q])[:5]
         assert [(-s, row_ids[r]) for s, r in zip(best.scores[q], best.rows[q])] == want
+
+
+def test_vectors_are_prepared_once(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id bigint, embedding array<double>")
+    plan = S.top_inner_products(df, df.where("vec_id < 5"), 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # into blocks, and to rank each query's rows
